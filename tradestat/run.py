@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestat.plans import reports
-from tradestat.sources.tables import trade_records
+from tradestat.plans import files, loading, reports
+from tradestat.session import new_work_folder
+from tradestat.sources import lines
+from tradestat.sources.tables import trade_records, trade_text
 
 
 def country_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +52,71 @@ def priciest_commodity_per_year_unit(spark: SparkSession, folder: str) -> DataFr
 
 def transactions_per_year_flow(spark: SparkSession, folder: str) -> DataFrame:
     return reports.transactions_per_year_flow(trade_records(spark, folder))
+
+
+# --- jobs over delivered files ------------------------------------------------
+
+
+def parse_trade_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.parse_trade_lines(trade_text(spark, folder))
+
+
+def strict_trade_read(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.strict_read(trade_text(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "quarantine")
+    loading.split_good_and_bad(spark, trade_text(spark, folder), f"{work}/clean", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").select("file_name", "byte_offset", "line", "reason")
+
+
+def load_trade_table(spark: SparkSession, folder: str) -> DataFrame:
+    table = new_work_folder(spark, "trade_table")
+    loading.load_trade_files(spark, trade_text(spark, folder), table)
+    return loading.read_loaded_table(spark, table)
+
+
+def _report_job(spark: SparkSession, folder: str, report: files.Report) -> DataFrame:
+    output = new_work_folder(spark, report.name)
+    return files.run_report_job(spark, trade_text(spark, folder), report, output)
+
+
+def country_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.COUNTRY_COUNT)
+
+
+def year_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.YEAR_COUNT)
+
+
+def commodity_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.COMMODITY_PRICE)
+
+
+def export_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.EXPORT_PRICE)
+
+
+def unit_max_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.UNIT_MAX_PRICE)
+
+
+def year_flow_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _report_job(spark, folder, files.YEAR_FLOW_COUNT)
+
+
+def top_commodity_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "top_commodity")
+    return files.top_commodity_job(spark, trade_text(spark, folder), f"{work}/stage", f"{work}/report")
+
+
+def stage_commodity_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "stage_commodity_flow_totals")
+    return files.stage_commodity_flow_totals(spark, trade_text(spark, folder), f"{work}/stage")
+
+
+def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "all_reports")
+    result = files.run_all_reports(spark, trade_text(spark, folder), f"{work}/reports", f"{work}/parsed")
+    return spark.createDataFrame(result.rows, "report string, n_rows bigint")
