@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradestat.plans import files, loading, reports
+from tradestat.operators import revisions
+from tradestat.plans import analytics, files, loading, quality, report_lines, reports, statistics
+from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
-from tradestat.sources import lines
-from tradestat.sources.tables import trade_records, trade_text
+from tradestat.sources import lines, versions
+from tradestat.sources.tables import trade_records, trade_revisions, trade_text
 
 
 def country_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +122,129 @@ def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "all_reports")
     result = files.run_all_reports(spark, trade_text(spark, folder), f"{work}/reports", f"{work}/parsed")
     return spark.createDataFrame(result.rows, "report string, n_rows bigint")
+
+
+# --- analytics over the trade table ------------------------------------------
+
+
+def transactions_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.transactions_per_country(trade_records(spark, folder))
+
+
+def trade_value_per_country_year_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.trade_value_per_country_year_flow(trade_records(spark, folder))
+
+
+def trade_balance_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.trade_balance_per_country_year(trade_records(spark, folder))
+
+
+def top_k_commodities_per_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_k_commodities_per_flow(trade_records(spark, folder))
+
+
+def top_k_exporters_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_k_exporters_per_year(trade_records(spark, folder))
+
+
+def leading_export_commodity_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.leading_export_commodity_per_country_year(trade_records(spark, folder))
+
+
+def unit_value_per_commodity_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unit_value_per_commodity_year_unit(trade_records(spark, folder))
+
+
+def value_change_per_flow_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.value_change_per_flow_year(trade_records(spark, folder))
+
+
+def category_share_of_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_share_of_exports(trade_records(spark, folder))
+
+
+def counts_rollup_year_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.counts_rollup_year_flow(trade_records(spark, folder))
+
+
+def cumulative_exports_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_exports_per_country(trade_records(spark, folder))
+
+
+def flow_mix_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.flow_mix_per_year(trade_records(spark, folder))
+
+
+def distinct_commodities_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_commodities_per_country_year(trade_records(spark, folder))
+
+
+def approx_distinct_commodities_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_commodities_per_country_year(trade_records(spark, folder))
+
+
+def approx_median_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_median_price_per_year_unit(trade_records(spark, folder))
+
+
+def median_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.median_price_per_year_unit(trade_records(spark, folder))
+
+
+def trimmed_mean_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.trimmed_mean_price_per_year_unit(trade_records(spark, folder))
+
+
+def heavy_hitter_commodities_per_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.heavy_hitter_commodities_per_flow(trade_records(spark, folder))
+
+
+def stratified_trade_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.stratified_trade_sample(trade_records(spark, folder))
+
+
+# --- data quality ---------------------------------------------------------------
+
+
+def subtotal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.subtotal_reconciliation(trade_records(spark, folder))
+
+
+def code_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.code_description_conflicts(trade_records(spark, folder))
+
+
+def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.country_name_variants(trade_records(spark, folder))
+
+
+def country_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.country_year_coverage(trade_records(spark, folder))
+
+
+def conflicting_key_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_key_figures(trade_records(spark, folder))
+
+
+def dedup_trade_records(spark: SparkSession, folder: str) -> DataFrame:
+    table = new_work_folder(spark, "dedup_trade_records")
+    quality.dedup_trade_records(trade_records(spark, folder)).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
+
+
+def merge_trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    table = new_work_folder(spark, "merged_trade_table")
+    merged = revisions.merge_revisions(trade_records(spark, folder), trade_revisions(spark, folder))
+    versions.publish(spark, merged, table)
+    return versions.read_current(spark, table, TRADE_SCHEMA)
+
+
+# --- report text lines ----------------------------------------------------------
+
+
+def export_price_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return report_lines.export_price_report_lines(trade_records(spark, folder))
+
+
+def year_flow_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return report_lines.year_flow_report_lines(trade_records(spark, folder))
