@@ -100,6 +100,22 @@ def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
+def write_validated(validated: DataFrame, table_root: str) -> None:
+    """Write validated lines: good ones to ``data``, bad ones to ``quarantine``.
+
+    Both tables are partitioned by file (``data`` by year first) and written
+    with dynamic partition overwrite, so writing the same files again
+    replaces their partitions with identical rows instead of adding copies.
+    """
+    data, quarantine, _ = _paths(table_root)
+    good_rows(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "year", "file_name"
+    ).parquet(data)
+    validated.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason").write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(quarantine)
+
+
 def load_trade_files(spark: SparkSession, lines: DataFrame, table_root: str) -> int:
     """Load the not yet loaded files of ``lines`` into the table at ``table_root``.
 
@@ -107,17 +123,12 @@ def load_trade_files(spark: SparkSession, lines: DataFrame, table_root: str) ->
     their reason to ``quarantine`` (partitioned by file), and the loaded file
     names to the ledger. Returns the number of files loaded by this run.
     """
-    data, quarantine, ledger = _paths(table_root)
+    _, _, ledger = _paths(table_root)
     done = loaded_files(spark, table_root).select("file_name")
     pending = lines.join(done, "file_name", "left_anti")
     validated = validate_trade_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good_rows(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year", "file_name"
-        ).parquet(data)
-        validated.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason").write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(quarantine)
+        write_validated(validated, table_root)
         new_files = pending.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
         new_files = new_files.checkpoint(eager=True)
         n_files = new_files.count()

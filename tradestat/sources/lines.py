@@ -72,14 +72,15 @@ def _number_error(text: dict[str, Column], typed: dict[str, Column]) -> Column:
     )
 
 
-def parse_trade_lines(lines: DataFrame) -> DataFrame:
+def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept lines as typed trade rows with ``file_name`` and ``byte_offset``.
 
     Lenient: invalid numbers become NULL and every kept line gives one row.
+    Columns named in ``keep`` (such as ``arrived_at``) are carried along.
     """
     _, text = _fields(F.col("line"))
     typed = _typed(text)
-    return kept_lines(lines).select(*LINE_ID, *[typed[c].alias(c) for c in TRADE_COLUMNS])
+    return kept_lines(lines).select(*LINE_ID, *[typed[c].alias(c) for c in TRADE_COLUMNS], *keep)
 
 
 def validate_trade_lines(lines: DataFrame) -> DataFrame:
