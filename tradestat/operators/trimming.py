@@ -4,13 +4,20 @@ Each round takes the group's current values, computes their mean ``m`` and
 population standard deviation ``s``, and removes every value with
 ``|v - m| > 3 s``; rounds repeat until one removes nothing.
 
+Groups whose size is checked to be at most ``IN_MEMORY_LIMIT`` values run
+all rounds inside one task (``applyInPandas``), which is one shuffle in all.
+Larger groups, such as one holding a third of the table, take the
+distributed path below.
+
 Removing the values outside ``[m - 3s, m + 3s]`` round after round leaves
 exactly the values inside the intersection of all those intervals, so the
 state of a group is one interval ``[lo, hi]`` plus its latest statistics.
 The values stay where they are: each round is one aggregation over the
-source joined with the small state table (one row per group, checkpointed
-every round so the lineage stays short). Rounds run until no group changes.
-No group's values are ever collected.
+source joined with the small state table (one row per group). The state
+is written to a Parquet table in the shared work folder every round and read
+back, which cuts the lineage and gives the planner the state's real size (a
+checkpoint would carry over size estimates that grow with every join).
+Rounds run until no group changes. No group's values are ever collected.
 """
 
 from __future__ import annotations
@@ -18,17 +25,106 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradestat.functions.numbers import finite
+from tradestat.session import new_work_folder
+
+#: Largest group trimmed in one task: 10^6 doubles, 8 MB of values.
+IN_MEMORY_LIMIT = 1_000_000
+
+
+def trim_values(values: np.ndarray, width: float = 3.0) -> tuple[float, float, int, int, int]:
+    """The rule applied to one group's values held in memory.
+
+    Returns (mean, population sd, kept, removed, rounds that removed something).
+    """
+    current = values
+    rounds = 0
+    while True:
+        m = float(current.mean())
+        s = float(current.std())
+        keep = np.abs(current - m) <= width * s
+        if keep.all():
+            return m, s, int(current.size), int(values.size - current.size), rounds
+        current = current[keep]
+        rounds += 1
+
+
+def _trim_group(keys: list[str], width: float):
+    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
+        m, s, kept, removed, rounds = trim_values(pdf["_v"].to_numpy(dtype="float64"), width)
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row.update(
+            trimmed_mean=[m], final_sd=[s], n_kept=[kept], n_removed=[removed], n_rounds=[rounds]
+        )
+        return pd.DataFrame(row)
+
+    return trim
 
 
 def trimmed_mean(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    width: float = 3.0,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
+) -> DataFrame:
+    """Per group: ``trimmed_mean``, ``final_sd``, ``n_kept``, ``n_removed``, ``n_rounds``.
+
+    Groups of at most ``in_memory_limit`` values (counted first, so the bound
+    is checked, not assumed) run all their rounds in one task with
+    ``applyInPandas``; larger groups run round by round across the cluster.
+    """
+    keys = list(keys)
+    values = df.select(*keys, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    small = sizes.where(F.col("_size") <= in_memory_limit).drop("_size")
+    large = sizes.where(F.col("_size") > in_memory_limit).drop("_size")
+    in_memory = _null_safe_semi(values, small, "left_semi")
+    schema = T.StructType(
+        [values.schema[k] for k in keys]
+        + [
+            T.StructField("trimmed_mean", T.DoubleType(), True),
+            T.StructField("final_sd", T.DoubleType(), True),
+            T.StructField("n_kept", T.LongType(), True),
+            T.StructField("n_removed", T.LongType(), True),
+            T.StructField("n_rounds", T.IntegerType(), True),
+        ]
+    )
+    result = in_memory.groupBy(*keys).applyInPandas(_trim_group(keys, width), schema)
+    if not large.isEmpty():
+        distributed = trimmed_mean_distributed(_null_safe_semi(values, large, "left_semi"), keys, "_v", width)
+        result = result.unionByName(distributed)
+    return result
+
+
+def _null_safe_semi(values: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in groups.columns])
+    cond = reduce(lambda x, y: x & y, [values[k].eqNullSafe(g[f"_g_{k}"]) for k in groups.columns])
+    return values.join(g, cond, how)
+
+
+def trimmed_mean_distributed(
     df: DataFrame, keys: Sequence[str], value: str, width: float = 3.0, max_rounds: int = 10_000
 ) -> DataFrame:
-    """Per group: ``trimmed_mean``, ``final_sd``, ``n_kept``, ``n_removed``, ``n_rounds``."""
+    """The same rule, one distributed aggregation per round, for groups of any size."""
     keys = list(keys)
+    spark = df.sparkSession
+    work = new_work_folder(spark, "trimmed_mean")
+    rounds_written = 0
+
+    def persist_state(frame: DataFrame) -> DataFrame:
+        nonlocal rounds_written
+        path = f"{work}/state-{rounds_written:05d}"
+        rounds_written += 1
+        frame.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     values = df.select(*keys, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
 
     def stats(current: DataFrame) -> DataFrame:
@@ -52,8 +148,8 @@ def trimmed_mean(
             F.lit(0).alias("n_rounds"),
             F.lit(False).alias("done"),
         )
-        .checkpoint(eager=True)
     )
+    state = persist_state(state)
 
     for _ in range(max_rounds):
         active = state.where(~F.col("done")).select(*[F.col(k).alias(f"_a_{k}") for k in keys], "lo", "hi")
@@ -75,7 +171,8 @@ def trimmed_mean(
             F.when(changed, F.least(F.col("hi"), F.col("_m") + w * F.col("_s"))).otherwise(F.col("hi")).alias("hi"),
             F.when(changed, F.col("n_rounds") + 1).otherwise(F.col("n_rounds")).alias("n_rounds"),
             (F.col("done") | ~changed).alias("done"),
-        ).checkpoint(eager=True)
+        )
+        state = persist_state(state)
         if state.where(~F.col("done")).isEmpty():
             break
 
