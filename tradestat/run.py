@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.operators import revisions
-from tradestat.plans import analytics, files, loading, quality, report_lines, reports, statistics
+from tradestat.plans import analytics, files, loading, models, quality, report_lines, reports, statistics
 from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
 from tradestat.sources import lines, versions
@@ -248,3 +248,18 @@ def export_price_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_flow_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return report_lines.year_flow_report_lines(trade_records(spark, folder))
+
+
+# --- learning tasks -------------------------------------------------------------
+
+
+def commodity_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.commodity_category_classifier(trade_records(spark, folder))
+
+
+def export_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.export_value_forecast(trade_records(spark, folder))
+
+
+def country_export_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.country_export_profile_clusters(trade_records(spark, folder))
