@@ -1,13 +1,16 @@
 """Winners and top-k rows per group.
 
-Each uses ``row_number`` over a window and keeps the first ``k``; Spark plans
-this as a partial ``WindowGroupLimit`` before the shuffle, so every input
-partition sends at most ``k`` rows per group however skewed the groups are.
+``top_per_group`` uses ``row_number`` over a window and keeps the first ``k``;
+Spark plans this as a partial ``WindowGroupLimit`` before the shuffle, so
+every input partition sends at most ``k`` rows per group however skewed the
+groups are. ``holders_of_max`` finds the single top row without sorting the
+input at all, for winners over raw (not yet aggregated) rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,3 +35,25 @@ def top_per_group(
     if rank_col:
         return ranked.withColumnRenamed("_rank", rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
     return ranked.drop("_rank")
+
+
+def holders_of_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    measure: str,
+    ties: Sequence[Column],
+) -> DataFrame:
+    """The row holding the largest ``measure`` per group, ties broken by ``ties``.
+
+    Two phases instead of a sort of every row: a hash aggregate finds each
+    group's maximum (partial before the shuffle), the rows equal to it are
+    picked by a join on the group keys (NULL equal to NULL), which adaptive
+    execution broadcasts once it has measured the table of maxima, and only
+    those candidates are ranked by ``ties``. Rows with a NULL measure never win.
+    """
+    keys = list(keys)
+    best = df.groupBy(*keys).agg(F.max(measure).alias("_best"))
+    b = best.select(*[F.col(k).alias(f"_best_{k}") for k in keys], "_best")
+    same_group = reduce(lambda x, y: x & y, [df[k].eqNullSafe(b[f"_best_{k}"]) for k in keys])
+    candidates = df.join(b, same_group & (df[measure] == b["_best"])).select(*df.columns)
+    return top_per_group(candidates, keys, ties)

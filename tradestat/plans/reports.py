@@ -7,8 +7,9 @@ constant states the same report in SQL over a ``trade_records`` view; the
 tests run it on DuckDB and compare.
 
 Plan shape: scan with pruned columns and pushed filters, partial aggregate,
-one exchange on the group keys, final aggregate. Winners add a partial
-``WindowGroupLimit`` before their second exchange.
+one exchange on the group keys, final aggregate. Winners over aggregates add
+a partial ``WindowGroupLimit`` before their second exchange; the priciest
+row per group is found by a maximum and a join back, without sorting rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradestat.functions.numbers import finite
 from tradestat.operators.aggregates import exact_mean, finite_max
-from tradestat.operators.ranking import top_per_group
+from tradestat.operators.ranking import holders_of_max, top_per_group
 
 DEFAULT_COUNTRY = "Brazil"
 DEFAULT_FLOW = "Export"
@@ -142,14 +143,11 @@ def priciest_commodity_per_year_unit(trades: DataFrame) -> DataFrame:
     priced = trades.select(
         "year", "unit", "commodity_code", "commodity", finite(F.col("price")).alias("max_price")
     ).where(F.col("max_price").isNotNull())
-    return top_per_group(
+    return holders_of_max(
         priced,
         ["year", "unit"],
-        [
-            F.col("max_price").desc(),
-            F.col("commodity_code").asc_nulls_last(),
-            F.col("commodity").asc_nulls_last(),
-        ],
+        "max_price",
+        [F.col("commodity_code").asc_nulls_last(), F.col("commodity").asc_nulls_last()],
     ).select("year", "unit", "commodity_code", "commodity", "max_price")
 
 
