@@ -73,9 +73,10 @@ def test_split_good_and_bad_covers_every_kept_line(spark, lines, work):
 def test_load_is_exactly_once(spark, lines, work):
     table = f"{work}/table"
     first_files = lines.where("file_name = 'f1.csv'")
-    # a run stopped after its data commit but before recording the files
+    # a run stopped after writing its rows but before recording its files
     validated = loading.validate_trade_lines(first_files)
-    loading.write_validated(validated, table)
+    loading.write_validated(validated, table, "load-stopped")
+    assert loading.read_loaded_table(spark, table).count() == 0
     assert loading.load_trade_files(spark, first_files, table) == 1
     assert loading.load_trade_files(spark, lines, table) == 2
     assert loading.load_trade_files(spark, lines, table) == 0

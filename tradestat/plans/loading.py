@@ -7,21 +7,25 @@
 * ``load_trade_files``: incremental, exactly-once load of delivered files
   into a year-partitioned Parquet table.
 
-Exactly once, across stops and reruns: the table is partitioned by
-``(year, file_name)`` and written with dynamic partition overwrite, so
-writing a file again replaces exactly that file's partitions with the same
-rows. A ledger of loaded file names, appended after the data commit, lets a
-rerun skip finished files. A stop before the ledger append only means the
-next run rewrites those files' partitions, with the same content.
+Exactly once, across stops and reruns: every load writes its rows under its
+own ``load_id`` (the table is partitioned by year, then load), and then
+appends ``(file_name, load_id)`` entries to a ledger. The ledger is the
+commit: readers keep only rows whose file and load it records, and a rerun
+skips the files it records. A load stopped before its ledger entries leaves
+only invisible rows, and its files load again, once, on the next run. The
+partition count grows with years times loads, not with files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradestat.operators.ranking import top_per_group
 from tradestat.schema import LINE_ID, PARSED_SCHEMA, TRADE_COLUMNS
 from tradestat.sources.fs import exists
 from tradestat.sources.lines import number_errors, parse_trade_lines, validate_trade_lines
@@ -38,6 +42,7 @@ QUARANTINE_SCHEMA = T.StructType(
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
+        T.StructField("load_id", T.StringType(), True),
         T.StructField("loaded_at", T.TimestampType(), True),
     ]
 )
@@ -93,62 +98,91 @@ def _paths(table_root: str) -> tuple[str, str, str]:
 
 
 def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
-    """File names the ledger of ``table_root`` records as loaded."""
+    """Ledger entries ``(file_name, load_id, loaded_at)`` of committed loads, one per file."""
     _, _, ledger = _paths(table_root)
     if not exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    return top_per_group(entries, ["file_name"], [F.col("loaded_at").asc(), F.col("load_id").asc()])
 
 
-def write_validated(validated: DataFrame, table_root: str) -> None:
-    """Write validated lines: good ones to ``data``, bad ones to ``quarantine``.
+def write_validated(validated: DataFrame, table_root: str, load_id: str, replace: bool = False) -> None:
+    """Write one load's validated lines: good ones to ``data``, bad ones to ``quarantine``.
 
-    Both tables are partitioned by file (``data`` by year first) and written
-    with dynamic partition overwrite, so writing the same files again
-    replaces their partitions with identical rows instead of adding copies.
+    Good rows are partitioned by ``year`` and then ``load_id``, bad ones by
+    ``load_id``; each load writes its own partitions, so loads never touch
+    each other's files. With ``replace`` the load's partitions are
+    overwritten (a replayed streaming batch rewrites, never adds).
     """
     data, quarantine, _ = _paths(table_root)
-    good_rows(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "year", "file_name"
-    ).parquet(data)
-    validated.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(quarantine)
+    tagged = validated.withColumn("load_id", F.lit(load_id))
+    mode = "overwrite" if replace else "append"
+    good_rows(tagged).withColumn("load_id", F.lit(load_id)).write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("year", "load_id").parquet(data)
+    tagged.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason", "load_id").write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("load_id").parquet(quarantine)
+
+
+def record_loaded(spark: SparkSession, files: DataFrame, table_root: str, load_id: str) -> int:
+    """Append the ledger entries that make a load's files visible; returns their number."""
+    _, _, ledger = _paths(table_root)
+    entries = (
+        files.select("file_name")
+        .distinct()
+        .withColumn("load_id", F.lit(load_id))
+        .withColumn("loaded_at", F.current_timestamp())
+        .checkpoint(eager=True)
+    )
+    n_files = entries.count()
+    if n_files:
+        entries.write.mode("append").parquet(ledger)
+    return n_files
 
 
 def load_trade_files(spark: SparkSession, lines: DataFrame, table_root: str) -> int:
     """Load the not yet loaded files of ``lines`` into the table at ``table_root``.
 
-    Good lines go to ``data`` (partitioned by year, then file), bad lines with
-    their reason to ``quarantine`` (partitioned by file), and the loaded file
-    names to the ledger. Returns the number of files loaded by this run.
+    Exactly once across stops and reruns: this run writes its rows under a
+    fresh ``load_id`` and only then records its files in the ledger. Readers
+    see rows whose (file_name, load_id) the ledger holds, so the rows of a
+    run stopped before its ledger entries stay invisible, and the next run
+    loads those files again. Returns the number of files loaded by this run.
     """
-    _, _, ledger = _paths(table_root)
+    load_id = f"load-{uuid.uuid4().hex[:16]}"
     done = loaded_files(spark, table_root).select("file_name")
     pending = lines.join(done, "file_name", "left_anti")
     validated = validate_trade_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_validated(validated, table_root)
-        new_files = pending.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp())
-        new_files = new_files.checkpoint(eager=True)
-        n_files = new_files.count()
-        if n_files:
-            new_files.write.mode("append").parquet(ledger)
+        write_validated(validated, table_root, load_id)
+        return record_loaded(spark, validated, table_root, load_id)
     finally:
         validated.unpersist()
-    return n_files
+
+
+def _visible(spark: SparkSession, df: DataFrame, table_root: str) -> DataFrame:
+    committed = loaded_files(spark, table_root).select(
+        F.col("file_name").alias("_f"), F.col("load_id").alias("_l")
+    )
+    cond = (df["file_name"] == committed["_f"]) & (df["load_id"] == committed["_l"])
+    return df.join(committed, cond, "left_semi")
 
 
 def read_loaded_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The typed rows of a loaded table, in the column order of parsed lines."""
+    """The typed rows of committed loads, in the column order of parsed lines."""
     data, _, _ = _paths(table_root)
     if not exists(spark, data):
         return spark.createDataFrame([], PARSED_SCHEMA)
-    return spark.read.schema(PARSED_SCHEMA).parquet(data).select(*PARSED_SCHEMA.fieldNames())
+    schema = T.StructType(list(PARSED_SCHEMA.fields) + [T.StructField("load_id", T.StringType(), True)])
+    rows = spark.read.schema(schema).parquet(data)
+    return _visible(spark, rows, table_root).select(*PARSED_SCHEMA.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     _, quarantine, _ = _paths(table_root)
     if not exists(spark, quarantine):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select(*QUARANTINE_SCHEMA.fieldNames())
+    schema = T.StructType(list(QUARANTINE_SCHEMA.fields) + [T.StructField("load_id", T.StringType(), True)])
+    rows = spark.read.schema(schema).parquet(quarantine)
+    return _visible(spark, rows, table_root).select(*QUARANTINE_SCHEMA.fieldNames())

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradestat.operators.revisions import apply_latest
 from tradestat.plans import reports
-from tradestat.plans.loading import read_loaded_table, write_validated
+from tradestat.plans.loading import read_loaded_table, record_loaded, write_validated
 from tradestat.schema import NATURAL_KEY, PARSED_SCHEMA, TRADE_COLUMNS, TRADE_TYPES
 from tradestat.sources.lines import parse_trade_lines, validate_trade_lines
 from tradestat.streaming.changelog import changelog_sink, current
@@ -107,9 +107,11 @@ def max_price_per_year_unit_result(spark: SparkSession, output: str) -> DataFram
 
 def _ingest_batch(table_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"batch-{batch_id:012d}"
         validated = validate_trade_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_validated(validated, table_root)
+            write_validated(validated, table_root, load_id, replace=True)
+            record_loaded(batch.sparkSession, validated, table_root, load_id)
         finally:
             validated.unpersist()
 
@@ -121,7 +123,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each batch of arriving files to the year-partitioned table, bad lines to quarantine.
 
-    A replayed batch rewrites the same files' partitions, so no line is doubled.
+    A batch writes under the load id ``batch-<batch id>``, replacing that
+    load's partitions, then records its files in the ledger; a batch replayed
+    after a restart has the same id and files, so no line is doubled.
     """
     lines = delivered_lines(spark, landing, files_per_batch)
     return _start(lines, _ingest_batch(table_root), checkpoint, "append", trigger, "ingest_trade_files")
