@@ -97,3 +97,18 @@ def test_strict_read(spark):
     assert strict_read(lines_frame(spark, good)).count() == 3
     with pytest.raises(InvalidNumberError, match="bad_price"):
         strict_read(lines_frame(spark, good + ["Brazil;2016;1;X;Export;abc;1;U;5;C"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parse_and_quarantine_match_sql(spark, data_dir, scale):
+    import os
+
+    from tests.helpers import assert_same_rows, duck
+    from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, QUARANTINE_SQL
+    from tradestat.sources.tables import trade_text
+
+    folder = os.path.join(data_dir, scale)
+    con = duck(folder)
+    lines = trade_text(spark, folder)
+    assert_same_rows(parse_trade_lines(lines).collect(), con.execute(PARSE_TRADE_LINES_SQL).fetchall())
+    assert_same_rows(quarantined_lines(lines).collect(), con.execute(QUARANTINE_SQL).fetchall())

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tradestat.plans import reports
 from tradestat.sources.fs import require_absent
-from tradestat.sources.lines import parse_trade_lines
+from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines
 from tradestat.sources.report_text import Layout, write_report
 from tradestat.sources.staging import completed_attempt, new_attempt, read_stage, write_stage
 
@@ -214,3 +214,37 @@ def run_all_reports(
             errors[report.name] = f"{type(exc).__name__}: {exc}"
             rows.append((report.name, 0))
     return AllReportsResult(ok=not errors, rows=rows, errors=errors)
+
+
+def _over_parsed(select: str) -> str:
+    return f"WITH parsed AS ({PARSE_TRADE_LINES_SQL}) {select}"
+
+
+#: The file jobs' reports in SQL over a ``trade_text`` view, with default parameters.
+COUNTRY_COUNT_FROM_FILES_SQL = _over_parsed(
+    "SELECT country, count(*) AS n_transactions FROM parsed WHERE country = 'Brazil' GROUP BY country"
+)
+YEAR_COUNT_FROM_FILES_SQL = _over_parsed("SELECT year, count(*) AS n_transactions FROM parsed GROUP BY year")
+COMMODITY_PRICE_FROM_FILES_SQL = _over_parsed(
+    "SELECT year, commodity, avg(price) AS avg_price FROM parsed GROUP BY year, commodity"
+)
+EXPORT_PRICE_FROM_FILES_SQL = _over_parsed(
+    "SELECT category, year, unit, avg(price) AS avg_price FROM parsed "
+    "WHERE country = 'Brazil' AND flow = 'Export' GROUP BY category, year, unit"
+)
+UNIT_MAX_PRICE_FROM_FILES_SQL = _over_parsed(
+    "SELECT year, unit, max(price) AS max_price FROM parsed GROUP BY year, unit"
+)
+YEAR_FLOW_COUNT_FROM_FILES_SQL = _over_parsed(
+    "SELECT year, flow, count(*) AS n_transactions FROM parsed GROUP BY year, flow"
+)
+STAGE_COMMODITY_FLOW_TOTALS_SQL = _over_parsed(
+    "SELECT commodity_code, flow, CAST(sum(amount) AS BIGINT) AS total_amount FROM parsed "
+    "WHERE year = 2016 GROUP BY commodity_code, flow"
+)
+TOP_COMMODITY_FROM_FILES_SQL = _over_parsed(
+    "SELECT flow, commodity_code, total_amount FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY flow ORDER BY total_amount DESC, commodity_code ASC NULLS LAST) AS rn"
+    " FROM (SELECT flow, commodity_code, CAST(sum(amount) AS BIGINT) AS total_amount FROM parsed"
+    "       WHERE year = 2016 GROUP BY flow, commodity_code) t WHERE total_amount IS NOT NULL) r WHERE rn = 1"
+)

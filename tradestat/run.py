@@ -11,12 +11,14 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradestat.operators import revisions
+from tradestat.functions import numbers
+from tradestat.operators import basic, revisions
 from tradestat.plans import analytics, files, loading, models, quality, report_lines, reports, statistics
 from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
-from tradestat.sources import lines, versions
+from tradestat.sources import lines, report_text, staging, versions
 from tradestat.sources.tables import trade_records, trade_revisions, trade_text
 
 
@@ -263,3 +265,152 @@ def export_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_export_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.country_export_profile_clusters(trade_records(spark, folder))
+
+
+# --- building blocks over the tables --------------------------------------------
+
+
+def read_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines read into typed trade rows (lenient)."""
+    return lines.parse_trade_lines(trade_text(spark, folder)).select(*TRADE_SCHEMA.fieldNames())
+
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2 written as text and read back line by line."""
+    output = new_work_folder(spark, "write_report")
+    report = reports.transactions_per_year(trade_records(spark, folder))
+    report_text.write_report(spark, report, files.YEAR_COUNT.layout, output)
+    return report_text.read_report_lines(spark, output)
+
+
+def write_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-(code, flow) totals written as a tab-separated staging folder, read back."""
+    stage = new_work_folder(spark, "write_stage")
+    staging.write_stage(reports.commodity_flow_totals(trade_records(spark, folder)), stage)
+    return staging.read_stage(spark, stage, files.STAGE_SCHEMA)
+
+
+def read_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """A staging folder written from the delivered files, read back typed."""
+    stage = new_work_folder(spark, "read_stage")
+    files.stage_commodity_flow_totals(spark, trade_text(spark, folder), stage)
+    return staging.read_stage(spark, stage, files.STAGE_SCHEMA)
+
+
+def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.drop_header_rows(trade_text(spark, folder))
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.project_columns(trade_records(spark, folder), ["year", "flow", "price"])
+
+
+def filter_country(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.filter_country(trade_records(spark, folder), reports.DEFAULT_COUNTRY)
+
+
+def filter_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.filter_flow(trade_records(spark, folder), reports.DEFAULT_FLOW)
+
+
+def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.filter_year(trade_records(spark, folder), reports.DEFAULT_YEAR)
+
+
+def filter_groups(spark: SparkSession, folder: str) -> DataFrame:
+    counts = basic.count_by(trade_records(spark, folder), ["country"])
+    return basic.filter_groups(counts, "country", reports.DEFAULT_COUNTRY)
+
+
+def count_by(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.count_by(trade_records(spark, folder), ["year", "flow"])
+
+
+def sum_by(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.sum_by(trade_records(spark, folder), ["commodity_code", "flow"], "amount")
+
+
+def avg_by(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.avg_by(trade_records(spark, folder), ["year", "commodity"], "price")
+
+
+def max_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.max_by_key(trade_records(spark, folder), ["year", "unit"], "price")
+
+
+def group_by_composite(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.group_by_composite(
+        trade_records(spark, folder),
+        ["category", "year", "unit"],
+        [F.count(F.lit(1)).alias("n_rows"), F.max("price").alias("max_price")],
+    )
+
+
+def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    totals = reports.commodity_flow_totals(trade_records(spark, folder))
+    return reports.top_from_totals(totals).select("flow", "commodity_code", "total_amount")
+
+
+def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return basic.sort_by_key(reports.transactions_per_year_flow(trade_records(spark, folder)), ["year", "flow"])
+
+
+def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    kept = lines.kept_lines(trade_text(spark, folder))
+    return basic.split_fields(kept, "line", ";", TRADE_SCHEMA.fieldNames())
+
+
+def parse_double(spark: SparkSession, folder: str) -> DataFrame:
+    fields = split_fields(spark, folder)
+    return fields.select(F.col("price").alias("price_text"), numbers.parse_decimal(F.col("price")).alias("price"))
+
+
+def parse_long(spark: SparkSession, folder: str) -> DataFrame:
+    fields = split_fields(spark, folder)
+    return fields.select(F.col("amount").alias("amount_text"), numbers.parse_integer(F.col("amount")).alias("amount"))
+
+
+def format_key(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.transactions_per_year_flow(trade_records(spark, folder))
+    return report.select(basic.format_key([F.col("year"), F.col("flow")], "  ").alias("key"))
+
+
+def format_value(spark: SparkSession, folder: str) -> DataFrame:
+    report = reports.avg_price_per_year(trade_records(spark, folder))
+    return report.select("year", basic.format_value(F.col("avg_price"), is_double=True).alias("value"))
+
+
+# SQL statements of the building-block queries above, over views named after the tables.
+PROJECT_COLUMNS_SQL = "SELECT year, flow, price FROM trade_records"
+FILTER_COUNTRY_SQL = "SELECT * FROM trade_records WHERE country = 'Brazil'"
+FILTER_FLOW_SQL = "SELECT * FROM trade_records WHERE flow = 'Export'"
+FILTER_YEAR_SQL = "SELECT * FROM trade_records WHERE year = 2016"
+FILTER_GROUPS_SQL = (
+    "SELECT country, count(*) AS n_transactions FROM trade_records WHERE country = 'Brazil' GROUP BY country"
+)
+COUNT_BY_SQL = "SELECT year, flow, count(*) AS n_transactions FROM trade_records GROUP BY year, flow"
+SUM_BY_SQL = (
+    "SELECT commodity_code, flow, CAST(sum(amount) AS BIGINT) AS total_amount FROM trade_records "
+    "GROUP BY commodity_code, flow"
+)
+AVG_BY_SQL = "SELECT year, commodity, avg(price) AS avg_price FROM trade_records GROUP BY year, commodity"
+MAX_BY_KEY_SQL = "SELECT year, unit, max(price) AS max_price FROM trade_records GROUP BY year, unit"
+GROUP_BY_COMPOSITE_SQL = (
+    "SELECT category, year, unit, count(*) AS n_rows, max(price) AS max_price FROM trade_records "
+    "GROUP BY category, year, unit"
+)
+SORT_BY_KEY_SQL = "SELECT year, flow, count(*) AS n_transactions FROM trade_records GROUP BY year, flow"
+FORMAT_KEY_SQL = (
+    "SELECT coalesce(CAST(year AS VARCHAR), '') || '  ' || coalesce(flow, '') AS key "
+    "FROM trade_records GROUP BY year, flow"
+)
+READ_TRADES_SQL = (
+    "SELECT country, year, commodity_code, commodity, flow, price, weight, unit, amount, category "
+    f"FROM ({lines.PARSE_TRADE_LINES_SQL}) p"
+)
+SPLIT_FIELDS_SQL = r"""
+SELECT f[1] AS country, f[2] AS year, f[3] AS commodity_code, f[4] AS commodity, f[5] AS flow,
+       f[6] AS price, f[7] AS weight, f[8] AS unit, f[9] AS amount, f[10] AS category
+FROM (SELECT string_split(line, ';') AS f FROM trade_text
+      WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')) s
+"""

@@ -41,6 +41,11 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_kept(F.col("line")))
 
 
+def drop_header_rows(lines: DataFrame) -> DataFrame:
+    """Drop every header line, wherever it sits in its file; keep all others."""
+    return lines.where(~F.coalesce(F.col("line").startswith(HEADER_PREFIX), F.lit(False)))
+
+
 def _fields(line: Column) -> tuple[Column, dict[str, Column]]:
     parts = F.split(line, ";", -1)
     text = {name: empty_to_null(F.get(parts, i)) for i, name in enumerate(TRADE_COLUMNS)}
@@ -109,3 +114,50 @@ def number_errors(lines: DataFrame) -> DataFrame:
         .select(*LINE_ID, "line", _number_error(text, typed).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+#: The lenient parse in SQL over a ``trade_text`` view (1-based list indexing).
+PARSE_TRADE_LINES_SQL = r"""
+WITH kept AS (
+  SELECT file_name, byte_offset, string_split(line, ';') AS f
+  FROM trade_text
+  WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')
+), t AS (
+  SELECT file_name, byte_offset,
+         nullif(f[1], '') AS country, nullif(f[2], '') AS year_text,
+         nullif(f[3], '') AS commodity_code, nullif(f[4], '') AS commodity,
+         nullif(f[5], '') AS flow, nullif(f[6], '') AS price_text,
+         nullif(f[7], '') AS weight, nullif(f[8], '') AS unit,
+         nullif(f[9], '') AS amount_text, nullif(f[10], '') AS category
+  FROM kept)
+SELECT file_name, byte_offset, country,
+       CASE WHEN regexp_full_match(year_text, '\s*[+-]?[0-9]+\s*')
+            THEN TRY_CAST(regexp_extract(year_text, '[+-]?[0-9]+') AS INTEGER) END AS year,
+       commodity_code, commodity, flow,
+       CASE WHEN regexp_full_match(price_text, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+            THEN TRY_CAST(regexp_extract(price_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS DOUBLE)
+       END AS price,
+       weight, unit,
+       CASE WHEN regexp_full_match(amount_text, '\s*[+-]?[0-9]+\s*')
+            THEN TRY_CAST(regexp_extract(amount_text, '[+-]?[0-9]+') AS BIGINT) END AS amount,
+       category
+FROM t
+"""
+
+#: The bad kept lines and their reasons, in SQL over a ``trade_text`` view.
+QUARANTINE_SQL = rf"""
+WITH parsed AS ({PARSE_TRADE_LINES_SQL}),
+fields AS (
+  SELECT file_name, byte_offset, line, string_split(line, ';') AS f FROM trade_text
+  WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area'))
+SELECT x.file_name, x.byte_offset, x.line,
+       CASE WHEN len(x.f) <> 10 THEN 'field_count'
+            WHEN nullif(x.f[2], '') IS NOT NULL AND p.year IS NULL THEN 'bad_year'
+            WHEN nullif(x.f[6], '') IS NOT NULL AND p.price IS NULL THEN 'bad_price'
+            WHEN nullif(x.f[9], '') IS NOT NULL AND p.amount IS NULL THEN 'bad_amount' END AS reason
+FROM fields x JOIN parsed p ON x.file_name = p.file_name AND x.byte_offset = p.byte_offset
+WHERE len(x.f) <> 10
+   OR (nullif(x.f[2], '') IS NOT NULL AND p.year IS NULL)
+   OR (nullif(x.f[6], '') IS NOT NULL AND p.price IS NULL)
+   OR (nullif(x.f[9], '') IS NOT NULL AND p.amount IS NULL)
+"""
