@@ -141,14 +141,18 @@ def leading_export_commodity_per_country_year(trades: DataFrame) -> DataFrame:
         .groupBy("country", "year", "commodity_code")
         .agg(exact_sum(F.col("price")).alias("export_value"))
         .where(F.col("export_value").isNotNull())
-        .withColumn("_total", F.sum("export_value").over(Window.partitionBy("country", "year")))
     )
+    # the (country, year) totals come from their own aggregate and a join on
+    # the keys, so no task has to hold every code of a large country-year
+    totals = values.groupBy("country", "year").agg(exact_sum(F.col("export_value")).alias("_total"))
     top = top_per_group(
         values,
         ["country", "year"],
         [F.col("export_value").desc(), F.col("commodity_code").asc_nulls_last()],
     )
-    return top.select(
+    t = totals.select(F.col("country").alias("_c"), F.col("year").alias("_y"), "_total")
+    joined = top.join(t, top["country"].eqNullSafe(t["_c"]) & top["year"].eqNullSafe(t["_y"]))
+    return joined.select(
         "country",
         "year",
         "commodity_code",
