@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from tradestat.functions.names import normal_name_of
 from tradestat.operators.heavy_hitters import heavy_hitters
-from tradestat.operators.quantiles import exact_quantiles
+from tradestat.operators.quantiles import exact_quantiles, quantiles_by_group
 from tradestat.operators.ranking import top_per_group
 from tradestat.operators.revisions import merge_revisions
 from tradestat.operators.trimming import trim_values, trimmed_mean, trimmed_mean_distributed
@@ -60,6 +60,15 @@ def test_exact_quantiles(spark, partitions):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("limit", [0, 500, 10**6])
+def test_quantiles_by_group_paths_agree(spark, limit):
+    rows = skewed_values(9)
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    got = quantiles_by_group(df, ["g"], "v", probs, "n", in_memory_limit=limit).collect()
+    assert_same_rows(got, exact_quantiles(df, ["g"], "v", probs, "n").collect())
+
+
 def test_trim_values_rule():
     values = np.array([1.0] * 50 + [2.0] * 50 + [1000.0])
     m, s, kept, removed, rounds = trim_values(values)

@@ -1,8 +1,10 @@
-"""Exact quantiles per group without gathering a group in one task.
+"""Exact quantiles per group without gathering a large group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which breaks when one group holds a third of all rows.
-Here the work is spread by value instead:
+aggregation buffer. ``quantiles_by_group`` counts the groups first and uses
+it only for groups of at most ``IN_MEMORY_LIMIT`` values (a checked bound);
+larger groups, such as one holding a third of all rows, go through
+``exact_quantiles``, which spreads the work by value:
 
 1. Rows collapse to ``(group, value, copies)`` with map-side combining.
 2. Those rows are range-partitioned on ``(group, value)``, so a large group is
@@ -123,3 +125,44 @@ def exact_quantiles(
 
 def _null_safe_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_s_{k}"]) for k in keys])
+
+
+#: Largest group whose quantiles one aggregation buffer may hold: 10^6 values.
+IN_MEMORY_LIMIT = 1_000_000
+
+
+def quantiles_by_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    count_col: str = "n",
+    in_memory_limit: int = IN_MEMORY_LIMIT,
+) -> DataFrame:
+    """Exact quantiles per group: one buffer for groups of checked small size,
+    range partitioning for the rest. Same definition and output as ``exact_quantiles``."""
+    keys = list(keys)
+    v = F.col(value)
+    values = df.where(v.isNotNull() & ~F.isnan(v)).select(*keys, value)
+    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    small = sizes.where(F.col("_size") <= in_memory_limit).drop("_size")
+    large = sizes.where(F.col("_size") > in_memory_limit).drop("_size")
+
+    def restrict(groups: DataFrame) -> DataFrame:
+        g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys])
+        cond = reduce(lambda x, y: x & y, [values[k].eqNullSafe(g[f"_g_{k}"]) for k in keys])
+        return values.join(g, cond, "left_semi")
+
+    names = list(probs)
+    in_memory = (
+        restrict(small)
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias(count_col),
+            F.percentile(v, [float(probs[n]) for n in names]).alias("_qs"),
+        )
+        .select(*keys, count_col, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    )
+    if large.isEmpty():
+        return in_memory
+    return in_memory.unionByName(exact_quantiles(restrict(large), keys, value, probs, count_col))

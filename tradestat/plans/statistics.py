@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestat.operators.heavy_hitters import heavy_hitters
-from tradestat.operators.quantiles import exact_quantiles
+from tradestat.operators.quantiles import quantiles_by_group
 from tradestat.operators.trimming import trimmed_mean
 from tradestat.plans.reports import DEFAULT_YEAR
 
 
 def median_price_per_year_unit(trades: DataFrame) -> DataFrame:
     """Exact quartiles and median of price per (year, unit), linear interpolation."""
-    return exact_quantiles(
+    return quantiles_by_group(
         trades,
         ["year", "unit"],
         "price",
