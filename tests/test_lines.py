@@ -112,3 +112,25 @@ def test_parse_and_quarantine_match_sql(spark, data_dir, scale):
     lines = trade_text(spark, folder)
     assert_same_rows(parse_trade_lines(lines).collect(), con.execute(PARSE_TRADE_LINES_SQL).fetchall())
     assert_same_rows(quarantined_lines(lines).collect(), con.execute(QUARANTINE_SQL).fetchall())
+
+
+def test_read_delivered_files(spark, tmp_path):
+    from tests.helpers import TEN_ROWS, assert_same_rows
+    from tradestat.sources.delivered import read_delivered_files
+
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    # made-up delivered files: a BOM before the header, CR line ends in one file
+    (folder / "a.csv").write_bytes(("﻿" + "\n".join(TEN_ROWS[:6]) + "\n").encode("utf-8"))
+    (folder / "b.csv").write_bytes(("\r\n".join(TEN_ROWS[6:]) + "\r\n").encode("utf-8"))
+    lines = read_delivered_files(spark, str(folder))
+    got = parse_trade_lines(lines).drop("byte_offset").collect()
+    # the reader drops the byte-order mark at the start of a file, so that header is recognised
+    expected_lines = TEN_ROWS[:6] + [r + "\r" for r in TEN_ROWS[6:]]
+    names = ["a.csv"] * 6 + ["b.csv"] * (len(TEN_ROWS) - 6)
+    frames = [lines_frame(spark, [line], file_name=name) for line, name in zip(expected_lines, names)]
+    expected = frames[0]
+    for f in frames[1:]:
+        expected = expected.unionByName(f)
+    assert_same_rows(got, parse_trade_lines(expected).drop("byte_offset").collect())
+    assert {r["arrived_at"] is not None for r in lines.collect()} == {True}
