@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradestat.operators.aggregates import exact_sum, is_subtotal
 from tradestat.operators.ranking import top_per_group
-from tradestat.plans.reports import DEFAULT_YEAR, commodity_flow_totals, top_from_totals
+from tradestat.plans.reports import DEFAULT_YEAR, commodity_flow_totals
 from tradestat.schema import EXPORT, IMPORT, RE_EXPORT, RE_IMPORT
 
 _DETAIL_SQL = "(category IS NULL OR category <> 'all_commodities')"
