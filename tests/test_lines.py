@@ -134,3 +134,28 @@ def test_read_delivered_files(spark, tmp_path):
         expected = expected.unionByName(f)
     assert_same_rows(got, parse_trade_lines(expected).drop("byte_offset").collect())
     assert {r["arrived_at"] is not None for r in lines.collect()} == {True}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trade_rows_round_trip_through_text(spark, data_dir, tmp_path, scale):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tests.helpers import assert_same_rows
+    from tradestat.schema import TRADE_COLUMNS
+    from tradestat.sources.delivered import read_delivered_files, write_delivered_files
+    from tradestat.sources.tables import trade_records
+
+    trades = trade_records(spark, os.path.join(data_dir, scale))
+    # rows whose text can be written without quoting: no ';', no newline, no empty strings
+    text_cols = ["country", "commodity_code", "commodity", "flow", "weight", "unit", "category"]
+    writable = trades
+    for c in text_cols:
+        writable = writable.where(F.col(c).isNull() | (~F.col(c).contains(";") & ~F.col(c).contains("\n") & (F.col(c) != "")))
+    writable = writable.where(F.col("country").isNull() | ~F.col("country").startswith("country_or_area"))
+    path = str(tmp_path / "files")
+    write_delivered_files(writable, path)
+    back = parse_trade_lines(read_delivered_files(spark, path)).select(*TRADE_COLUMNS)
+    assert_same_rows(back.collect(), writable.collect())
+    assert writable.count() > 0.9 * trades.count()
