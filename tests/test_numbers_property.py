@@ -12,7 +12,7 @@ INTEGER = re.compile(f"{WS}*([+-]?[0-9]+){WS}*")
 DECIMAL = re.compile(f"{WS}*([+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?){WS}*")
 
 
-def reference_integer(text, bits):
+def expected_integer(text, bits):
     if text is None or text == "":
         return None
     m = INTEGER.fullmatch(text)
@@ -22,7 +22,7 @@ def reference_integer(text, bits):
     return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
 
 
-def reference_decimal(text):
+def expected_decimal(text):
     if text is None or text == "":
         return None
     m = DECIMAL.fullmatch(text)
@@ -56,7 +56,7 @@ def test_number_rules(spark, values):
         is_invalid(t, parse_decimal(t)).alias("bad_d"),
     ).collect()
     for r in rows:
-        assert r["i"] == reference_integer(r["t"], 32), r["t"]
-        assert r["l"] == reference_integer(r["t"], 64), r["t"]
-        assert r["d"] == reference_decimal(r["t"]), r["t"]
-        assert r["bad_d"] == (r["t"] not in (None, "") and reference_decimal(r["t"]) is None), r["t"]
+        assert r["i"] == expected_integer(r["t"], 32), r["t"]
+        assert r["l"] == expected_integer(r["t"], 64), r["t"]
+        assert r["d"] == expected_decimal(r["t"]), r["t"]
+        assert r["bad_d"] == (r["t"] not in (None, "") and expected_decimal(r["t"]) is None), r["t"]

@@ -1,7 +1,7 @@
 """Learning tasks over the trade table: categories, forecasts and country profiles.
 
 All three train on Spark: MLlib pipelines and SQL regression aggregates, so
-training is a distributed aggregation and nothing is collected to the driver
+training is a distributed aggregation and nothing is collected to the Spark driver
 but the fitted model (a fixed-size matrix) and the cluster centres.
 """
 
