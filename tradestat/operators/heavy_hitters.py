@@ -11,7 +11,9 @@ most ``S / (k + 1)``, ``S`` being the partition's total weight for the group
 The partitions' counters and totals are added up by a Spark aggregation, so
 the merged estimate of an item is below its true weight ``t`` by at most
 ``T / (k + 1)``, ``T`` being the group's total. Memory per task is bounded by
-``k`` counters per group, and the input is read once.
+``k`` counters per group, and the input is read once. The bound needs
+non-negative weights; a partition that meets a negative weight for a group
+keeps that group's sums exact instead.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ def _summaries(group: str, item: str, weight: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict = {}
         totals: dict = {}
+        exact: set = set()
         for batch in batches:
             batch = batch[batch[weight].notna()]
             if batch.empty:
@@ -44,10 +47,13 @@ def _summaries(group: str, item: str, weight: str, k: int):
             for g, part in batch.groupby(group, dropna=False, sort=False):
                 key = None if pd.isna(g) else g
                 totals[key] = totals.get(key, 0) + int(part[weight].sum())
+                if (part[weight] < 0).any():
+                    # the error bound needs non-negative weights: keep this group exact here
+                    exact.add(key)
                 sums = part.groupby(item, dropna=False, sort=False)[weight].sum()
                 current = counters.get(key)
                 merged = sums if current is None else current.add(sums, fill_value=0)
-                counters[key] = _reduce(merged, k)
+                counters[key] = merged if key in exact else _reduce(merged, k)
         rows = []
         for key, series in counters.items():
             for it, value in series.items():
