@@ -125,20 +125,17 @@ def write_validated(validated: DataFrame, table_root: str, load_id: str, replace
     ).partitionBy("load_id").parquet(quarantine)
 
 
-def record_loaded(spark: SparkSession, files: DataFrame, table_root: str, load_id: str) -> int:
-    """Append the ledger entries that make a load's files visible; returns their number."""
+def record_loaded(files: DataFrame, table_root: str, load_id: str) -> None:
+    """Append the ledger entries that make a load's files visible."""
     _, _, ledger = _paths(table_root)
-    entries = (
+    (
         files.select("file_name")
         .distinct()
         .withColumn("load_id", F.lit(load_id))
         .withColumn("loaded_at", F.current_timestamp())
-        .checkpoint(eager=True)
+        .write.mode("append")
+        .parquet(ledger)
     )
-    n_files = entries.count()
-    if n_files:
-        entries.write.mode("append").parquet(ledger)
-    return n_files
 
 
 def load_trade_files(spark: SparkSession, lines: DataFrame, table_root: str) -> int:
@@ -156,9 +153,10 @@ def load_trade_files(spark: SparkSession, lines: DataFrame, table_root: str) ->
     validated = validate_trade_lines(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_validated(validated, table_root, load_id)
-        return record_loaded(spark, validated, table_root, load_id)
+        record_loaded(validated, table_root, load_id)
     finally:
         validated.unpersist()
+    return loaded_files(spark, table_root).where(F.col("load_id") == F.lit(load_id)).count()
 
 
 def _visible(spark: SparkSession, df: DataFrame, table_root: str) -> DataFrame:

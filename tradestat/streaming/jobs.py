@@ -111,7 +111,7 @@ def _ingest_batch(table_root: str):
         validated = validate_trade_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_validated(validated, table_root, load_id, replace=True)
-            record_loaded(batch.sparkSession, validated, table_root, load_id)
+            record_loaded(validated, table_root, load_id)
         finally:
             validated.unpersist()
 
