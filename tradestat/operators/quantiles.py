@@ -45,8 +45,6 @@ def exact_quantiles(
     receives the number of values of the group.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
 
     counts = (
@@ -54,11 +52,11 @@ def exact_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    placed = (
-        counts.repartitionByRange(n_parts, *[F.col(k) for k in keys], v)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data; coalescing merges neighbours, so ids stay in value order.
+    range_cols = [F.col(k) for k in keys] + [v]
+    spread = counts.repartitionByRange(partitions, *range_cols) if partitions else counts.repartitionByRange(*range_cols)
+    placed = spread.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
     in_block = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = placed.withColumn("_hi", F.sum("_c").over(in_block)).withColumn("_lo", F.col("_hi") - F.col("_c"))
