@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 # Integer text: optional sign and decimal digits.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-INTEGER_CORE = r"[+-]?[0-9]+"
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-DECIMAL_CORE = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -26,16 +24,22 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+#: The white space allowed around a number (the characters of ``\s``).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def _core(text: Column) -> Column:
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
     """Integer text to ``type_name``; NULL when empty, malformed or out of range."""
-    core = F.regexp_extract(text, INTEGER_CORE, 0)
-    return F.when(text.rlike(INTEGER_TEXT), core.try_cast(type_name))
+    return F.when(text.rlike(INTEGER_TEXT), _core(text).try_cast(type_name))
 
 
 def parse_decimal(text: Column) -> Column:
     """Decimal text to double; NULL when empty or malformed."""
-    core = F.regexp_extract(text, DECIMAL_CORE, 0)
-    return F.when(text.rlike(DECIMAL_TEXT), core.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_TEXT), _core(text).try_cast("double"))
 
 
 def is_invalid(text: Column, parsed: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tradestat.plans import reports
 from tradestat.sources.fs import require_absent
 from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines
-from tradestat.sources.report_text import Layout, write_report
+from tradestat.sources.report_text import Layout, read_report_lines, write_report
 from tradestat.sources.staging import completed_attempt, new_attempt, read_stage, write_stage
 
 STAGE_SCHEMA = T.StructType(
@@ -207,9 +207,9 @@ def run_all_reports(
     errors: dict[str, str] = {}
     for report in ALL_REPORTS:
         try:
-            result = _compute(report, parsed, params).checkpoint(eager=True)
-            write_report(spark, result, report.layout, targets[report.name])
-            rows.append((report.name, result.count()))
+            write_report(spark, _compute(report, parsed, params), report.layout, targets[report.name])
+            # one line per report row, so the written lines give the row count
+            rows.append((report.name, read_report_lines(spark, targets[report.name]).count()))
         except Exception as exc:
             errors[report.name] = f"{type(exc).__name__}: {exc}"
             rows.append((report.name, 0))

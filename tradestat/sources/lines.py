@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestat.functions.numbers import empty_to_null, is_invalid, parse_decimal, parse_integer
+from tradestat.functions.numbers import WHITE_SPACE, empty_to_null, is_invalid, parse_decimal, parse_integer
 from tradestat.schema import HEADER_PREFIX, LINE_ID, TRADE_COLUMNS
 
 N_FIELDS = len(TRADE_COLUMNS)
@@ -34,7 +34,7 @@ FIELD_COUNT, BAD_YEAR, BAD_PRICE, BAD_AMOUNT = "field_count", "bad_year", "bad_p
 
 def is_kept(line: Column) -> Column:
     """Not blank and not a header line."""
-    return ~line.rlike(r"^\s*$") & ~line.startswith(HEADER_PREFIX)
+    return (F.trim(line, F.lit(WHITE_SPACE)) != F.lit("")) & ~line.startswith(HEADER_PREFIX)
 
 
 def kept_lines(lines: DataFrame) -> DataFrame:
