@@ -220,3 +220,31 @@ def test_country_name_variants(spark):
     row = got[0]
     assert row["normal_name"] == normal_name_of("Sãoterra") and row["n_spellings"] == 3 and row["n_rows"] == 4
     assert row["spellings"] == sorted(["Sãoterra", "Sãoterra", "sãoterra "])
+
+
+def test_revision_impact_matches_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    records, revisions = trade_records(spark, folder), trade_revisions(spark, folder)
+    got = analytics.revision_impact_per_country_year(records, revisions).collect()
+
+    def balance(rows):
+        out = {}
+        for r in rows:
+            cat, flow, price = r[9], r[4], r[5]
+            if cat == "all_commodities" or flow not in ("Export", "Re-Export", "Import", "Re-Import"):
+                continue
+            side = 0 if flow in ("Export", "Re-Export") else 1
+            entry = out.setdefault((r[0], r[1]), [0.0, 0.0])
+            if price is not None:
+                entry[side] += price
+        return out
+
+    before = balance([tuple(r) for r in records.collect()])
+    after = balance(brute_merge(records.collect(), revisions.collect()))
+    expected = []
+    for key in set(before) | set(after):
+        b, a = before.get(key, [0.0, 0.0]), after.get(key, [0.0, 0.0])
+        if a[0] != b[0] or a[1] != b[1] or (key in before) != (key in after):
+            expected.append((key[0], key[1], b[0], a[0], b[1], a[1], a[0] - b[0], a[1] - b[1]))
+    assert_same_rows(got, expected)
+    assert len(expected) > 0

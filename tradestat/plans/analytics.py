@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tradestat.operators.aggregates import exact_sum, is_subtotal
 from tradestat.operators.ranking import top_per_group
+from tradestat.operators.revisions import merge_revisions
 from tradestat.plans.reports import DEFAULT_YEAR, commodity_flow_totals
 from tradestat.schema import EXPORT, IMPORT, RE_EXPORT, RE_IMPORT
 
@@ -362,3 +363,39 @@ def approx_median_price_per_year_unit(trades: DataFrame, accuracy: int = MEDIAN_
         F.percentile_approx("price", 0.5, accuracy).alias("median_estimate"),
         F.count(F.lit(1)).alias("n_prices"),
     )
+
+
+def revision_impact_per_country_year(trades: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How the corrections feed changes each country's yearly export and import value.
+
+    Compares the trade balance (detail rows, exports Export and Re-Export,
+    imports Import and Re-Import) before and after applying the latest
+    revision per key. One row per (country, year) whose export or import
+    value changes, or that appears or disappears; values of an absent side
+    are 0.0.
+    """
+    before = trade_balance_per_country_year(trades).select(
+        F.col("country").alias("_bc"), F.col("year").alias("_by"),
+        F.col("export_value").alias("export_before"), F.col("import_value").alias("import_before"),
+    )
+    after = trade_balance_per_country_year(merge_revisions(trades, revisions)).select(
+        F.col("country").alias("_ac"), F.col("year").alias("_ay"),
+        F.col("export_value").alias("export_after"), F.col("import_value").alias("import_after"),
+    )
+    same = before["_bc"].eqNullSafe(after["_ac"]) & before["_by"].eqNullSafe(after["_ay"])
+    both = before.join(after, same, "full_outer")
+    zero = F.lit(0.0)
+    out = both.select(
+        F.when(F.col("_by").isNotNull(), F.col("_bc")).otherwise(F.col("_ac")).alias("country"),
+        F.coalesce(F.col("_by"), F.col("_ay")).alias("year"),
+        F.coalesce(F.col("export_before"), zero).alias("export_before"),
+        F.coalesce(F.col("export_after"), zero).alias("export_after"),
+        F.coalesce(F.col("import_before"), zero).alias("import_before"),
+        F.coalesce(F.col("import_after"), zero).alias("import_after"),
+        (F.col("_by").isNull() | F.col("_ay").isNull()).alias("_presence_changed"),
+    )
+    out = out.withColumn("export_change", F.col("export_after") - F.col("export_before")).withColumn(
+        "import_change", F.col("import_after") - F.col("import_before")
+    )
+    changed = (F.col("export_change") != 0) | (F.col("import_change") != 0) | F.col("_presence_changed")
+    return out.where(changed).drop("_presence_changed")

@@ -414,3 +414,7 @@ SELECT f[1] AS country, f[2] AS year, f[3] AS commodity_code, f[4] AS commodity,
 FROM (SELECT string_split(line, ';') AS f FROM trade_text
       WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')) s
 """
+
+
+def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revision_impact_per_country_year(trade_records(spark, folder), trade_revisions(spark, folder))
