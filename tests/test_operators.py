@@ -248,3 +248,25 @@ def test_revision_impact_matches_brute_force(spark, data_dir):
             expected.append((key[0], key[1], b[0], a[0], b[1], a[1], a[0] - b[0], a[1] - b[1]))
     assert_same_rows(got, expected)
     assert len(expected) > 0
+
+
+def test_unit_value_outliers_match_brute_force(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    trades = trade_records(spark, folder)
+    got = quality.unit_value_outliers_per_commodity(trades).collect()
+    groups = {}
+    rows = [r for r in trades.collect() if r["price"] is not None and r["amount"] is not None and r["amount"] > 0]
+    for r in rows:
+        groups.setdefault((r["commodity_code"], r["year"], r["unit"]), []).append(r["price"] / r["amount"])
+    expected = []
+    for r in rows:
+        values = groups[(r["commodity_code"], r["year"], r["unit"])]
+        if len(values) < 3:
+            continue
+        median = float(np.median(values))
+        ratio = (r["price"] / r["amount"]) / median if median > 0 else None
+        if ratio is not None and (ratio > 10 or ratio < 0.1):
+            expected.append((r["country"], r["year"], r["commodity_code"], r["flow"], r["unit"], r["price"],
+                             r["amount"], r["price"] / r["amount"], median, ratio, len(values)))
+    assert_same_rows(got, expected)
+    assert len(expected) > 0

@@ -9,12 +9,15 @@ a country's years), after an aggregation has collapsed the rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestat.functions.names import normal_name
 from tradestat.functions.numbers import finite
 from tradestat.operators.aggregates import exact_sum, is_subtotal
+from tradestat.operators.quantiles import quantiles_by_group
 from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS
 
 
@@ -155,3 +158,30 @@ SELECT country, year, commodity_code, flow, CAST(sum(c) AS BIGINT) AS n_rows, co
 FROM (SELECT {", ".join(TRADE_COLUMNS)}, count(*) AS c FROM trade_records GROUP BY ALL) d
 GROUP BY country, year, commodity_code, flow HAVING count(*) >= 2
 """
+
+
+def unit_value_outliers_per_commodity(trades: DataFrame, factor: float = 10.0, min_rows: int = 3) -> DataFrame:
+    """Rows whose unit value lies ``factor`` times above or below their group's median.
+
+    Unit value is price per unit of amount, over rows with a price and an
+    amount above 0. Groups are (commodity_code, year, unit) with at least
+    ``min_rows`` such rows; the median is exact (see
+    ``tradestat.operators.quantiles``) and joined back on the group keys.
+    A typical sign of a misplaced decimal point or a wrong unit.
+    """
+    keys = ["commodity_code", "year", "unit"]
+    priced = trades.where(
+        F.col("price").isNotNull() & ~F.isnan("price") & (F.col("amount") > 0)
+    ).withColumn("unit_value", F.col("price") / F.col("amount"))
+    medians = quantiles_by_group(priced, keys, "unit_value", {"median_unit_value": 0.5}, count_col="group_rows")
+    m = medians.where(F.col("group_rows") >= min_rows).select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], "median_unit_value", "group_rows"
+    )
+    same = reduce(lambda a, b: a & b, [priced[k].eqNullSafe(m[f"_m_{k}"]) for k in keys])
+    joined = priced.join(m, same)
+    ratio = F.col("unit_value") / F.col("median_unit_value")
+    outlying = (F.col("median_unit_value") > 0) & ((ratio > F.lit(factor)) | (ratio < F.lit(1.0 / factor)))
+    return joined.where(outlying).select(
+        "country", "year", "commodity_code", "flow", "unit", "price", "amount",
+        "unit_value", "median_unit_value", ratio.alias("ratio"), "group_rows",
+    )

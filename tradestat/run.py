@@ -418,3 +418,7 @@ FROM (SELECT string_split(line, ';') AS f FROM trade_text
 
 def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.revision_impact_per_country_year(trade_records(spark, folder), trade_revisions(spark, folder))
+
+
+def unit_value_outliers_per_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unit_value_outliers_per_commodity(trade_records(spark, folder))
