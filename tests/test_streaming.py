@@ -112,3 +112,26 @@ def test_revision_stream_ignores_late_older_revisions(spark, work):
     batch = merge_revisions(base, spark.createDataFrame(newer + older, REVISIONS_SCHEMA)).collect()
     assert_same_rows(got, batch)
     assert sorted((r["country"] or "-", r["price"]) for r in got) == [("A", 9.0), ("B", 2.0), ("C", 4.0)]
+
+
+def test_replayed_ingest_batch_adds_nothing(spark, work):
+    from tradestat.streaming.jobs import _ingest_batch
+
+    batch = lines_frame(spark, TEN_ROWS + ["Chile;2016;1;X;Export;abc;1;U;5;C"], "a.csv")
+    write = _ingest_batch(f"{work}/table")
+    write(batch, 0)
+    first = jobs.ingested_table(spark, f"{work}/table").collect()
+    write(batch, 0)
+    assert_same_rows(jobs.ingested_table(spark, f"{work}/table").collect(), first)
+    assert len(first) == 10 and loading.read_quarantine(spark, f"{work}/table").count() == 1
+
+
+def test_changelog_replay_keeps_one_value(spark, work):
+    from tradestat.streaming.changelog import changelog_sink
+
+    sink = changelog_sink(f"{work}/log")
+    batch = spark.createDataFrame([(2016, "Export", 3)], jobs.YEAR_FLOW_COUNTS)
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(spark.createDataFrame([(2016, "Export", 5)], jobs.YEAR_FLOW_COUNTS), 1)
+    assert_same_rows(jobs.year_flow_counts_result(spark, f"{work}/log").collect(), [(2016, "Export", 5)])

@@ -106,22 +106,20 @@ def loaded_files(spark: SparkSession, table_root: str) -> DataFrame:
     return top_per_group(entries, ["file_name"], [F.col("loaded_at").asc(), F.col("load_id").asc()])
 
 
-def write_validated(validated: DataFrame, table_root: str, load_id: str, replace: bool = False) -> None:
-    """Write one load's validated lines: good ones to ``data``, bad ones to ``quarantine``.
+def write_validated(validated: DataFrame, table_root: str, load_id: str) -> None:
+    """Append one load's validated lines: good ones to ``data``, bad ones to ``quarantine``.
 
     Good rows are partitioned by ``year`` and then ``load_id``, bad ones by
-    ``load_id``; each load writes its own partitions, so loads never touch
-    each other's files. With ``replace`` the load's partitions are
-    overwritten (a replayed streaming batch rewrites, never adds).
+    ``load_id``; each load only adds its own new partitions and never
+    rewrites or removes existing files.
     """
     data, quarantine, _ = _paths(table_root)
     tagged = validated.withColumn("load_id", F.lit(load_id))
-    mode = "overwrite" if replace else "append"
-    good_rows(tagged).withColumn("load_id", F.lit(load_id)).write.mode(mode).option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("year", "load_id").parquet(data)
-    tagged.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason", "load_id").write.mode(mode).option(
-        "partitionOverwriteMode", "dynamic"
+    good_rows(tagged).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
+        "year", "load_id"
+    ).parquet(data)
+    tagged.where(F.col("reason").isNotNull()).select(*LINE_ID, "line", "reason", "load_id").write.mode(
+        "append"
     ).partitionBy("load_id").parquet(quarantine)
 
 

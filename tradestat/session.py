@@ -22,7 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     # streaming state (seen records, latest revisions) grows with the data:
     # keep it in RocksDB on local disk rather than on the JVM heap

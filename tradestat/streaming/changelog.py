@@ -1,11 +1,11 @@
 """Publishing streaming results as a changelog table.
 
 A stateful query in update mode emits, per micro-batch, the groups whose
-value changed. ``changelog_sink`` writes those rows into the partition
-``batch_id=<id>`` of a Parquet table, replacing that partition, so a batch
-replayed after a restart rewrites the same rows instead of adding copies.
-``current`` reads the latest row per key: the published result after the
-last completed batch.
+value changed. ``changelog_sink`` appends those rows to the partition
+``batch_id=<id>`` of a Parquet table. A batch replayed after a restart
+carries the same rows under the same id, so an extra copy changes nothing:
+``current`` reads the latest row per key (highest batch id), the published
+result after the last completed batch. Nothing is ever rewritten or removed.
 """
 
 from __future__ import annotations
@@ -22,13 +22,9 @@ from tradestat.sources.fs import exists
 
 def changelog_sink(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(path)
 
     return write
 

@@ -21,6 +21,8 @@ files are cut into batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,10 +109,10 @@ def max_price_per_year_unit_result(spark: SparkSession, output: str) -> DataFram
 
 def _ingest_batch(table_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id:012d}"
+        load_id = f"batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         validated = validate_trade_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_validated(validated, table_root, load_id, replace=True)
+            write_validated(validated, table_root, load_id)
             record_loaded(validated, table_root, load_id)
         finally:
             validated.unpersist()
@@ -123,9 +125,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each batch of arriving files to the year-partitioned table, bad lines to quarantine.
 
-    A batch writes under the load id ``batch-<batch id>``, replacing that
-    load's partitions, then records its files in the ledger; a batch replayed
-    after a restart has the same id and files, so no line is doubled.
+    A batch writes under a fresh load id and then records its files in the
+    ledger. Readers use each file's first recorded load, so a batch replayed
+    after a restart (same files, new load id) adds no visible line twice.
     """
     lines = delivered_lines(spark, landing, files_per_batch)
     return _start(lines, _ingest_batch(table_root), checkpoint, "append", trigger, "ingest_trade_files")
