@@ -17,6 +17,7 @@ all nine reports from it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,29 +191,38 @@ def run_all_reports(
     country: str | None = reports.DEFAULT_COUNTRY,
     flow: str | None = reports.DEFAULT_FLOW,
     year: int = reports.DEFAULT_YEAR,
+    max_parallel: int = 4,
 ) -> AllReportsResult:
     """Write all nine reports below ``output_root``, parsing the files once.
 
     The parsed rows go to a columnar table at ``parsed_path``; every report
-    then scans only the columns it needs. Fails before writing when any
-    report folder exists. A report that fails is recorded and the others
-    still run; ``ok`` is False when any failed.
+    then scans only the columns it needs, up to ``max_parallel`` reports at
+    a time as concurrent Spark jobs. Fails before writing when any report
+    folder exists. A report that fails is recorded and the others still run;
+    ``ok`` is False when any failed.
     """
     targets = {r.name: f"{output_root.rstrip('/')}/{r.name}" for r in ALL_REPORTS}
     require_absent(spark, *targets.values())
     parse_trade_lines(lines).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     params = {"country": country, "flow": flow, "year": year}
+
+    def write_one(report: Report) -> int:
+        write_report(spark, _compute(report, parsed, params), report.layout, targets[report.name])
+        # one line per report row, so the written lines give the row count
+        return read_report_lines(spark, targets[report.name]).count()
+
     rows: list[tuple[str, int]] = []
     errors: dict[str, str] = {}
-    for report in ALL_REPORTS:
-        try:
-            write_report(spark, _compute(report, parsed, params), report.layout, targets[report.name])
-            # one line per report row, so the written lines give the row count
-            rows.append((report.name, read_report_lines(spark, targets[report.name]).count()))
-        except Exception as exc:
-            errors[report.name] = f"{type(exc).__name__}: {exc}"
-            rows.append((report.name, 0))
+    # independent reports run as concurrent Spark jobs, sharing the cluster
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = [(report, pool.submit(write_one, report)) for report in ALL_REPORTS]
+        for report, future in futures:
+            try:
+                rows.append((report.name, future.result()))
+            except Exception as exc:
+                errors[report.name] = f"{type(exc).__name__}: {exc}"
+                rows.append((report.name, 0))
     return AllReportsResult(ok=not errors, rows=rows, errors=errors)
 
 
