@@ -159,3 +159,17 @@ def test_trade_rows_round_trip_through_text(spark, data_dir, tmp_path, scale):
     back = parse_trade_lines(read_delivered_files(spark, path)).select(*TRADE_COLUMNS)
     assert_same_rows(back.collect(), writable.collect())
     assert writable.count() > 0.9 * trades.count()
+
+
+def test_drop_header_rows_matches_brute_force(spark, data_dir):
+    import os
+
+    from tradestat.sources.lines import drop_header_rows
+    from tradestat.sources.tables import trade_text
+
+    lines = trade_text(spark, os.path.join(data_dir, "odd"))
+    kept = {(r["file_name"], r["byte_offset"]) for r in drop_header_rows(lines).collect()}
+    expected = {
+        (r["file_name"], r["byte_offset"]) for r in lines.collect() if not r["line"].startswith("country_or_area")
+    }
+    assert kept == expected and len(kept) < lines.count()

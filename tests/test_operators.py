@@ -270,3 +270,25 @@ def test_unit_value_outliers_match_brute_force(spark, data_dir):
                              r["amount"], r["price"] / r["amount"], median, ratio, len(values)))
     assert_same_rows(got, expected)
     assert len(expected) > 0
+
+
+def test_country_name_variants_match_brute_force(spark, data_dir):
+    import unicodedata
+
+    trades = trade_records(spark, os.path.join(data_dir, "odd"))
+    got = quality.country_name_variants(trades).collect()
+    rows_by_name = {}
+    for r in trades.select("country").collect():
+        if r["country"] is not None:
+            rows_by_name[r["country"]] = rows_by_name.get(r["country"], 0) + 1
+    groups = {}
+    for name, n in rows_by_name.items():
+        key = unicodedata.normalize("NFC", name).strip().lower()
+        groups.setdefault(key, []).append((name, n))
+    expected = [
+        (key, len(items), sorted(n for n, _ in items), sum(c for _, c in items))
+        for key, items in groups.items()
+        if len(items) >= 2
+    ]
+    assert_same_rows([(r[0], r[1], sorted(r[2]), r[3]) for r in got], expected)
+    assert len(expected) > 0
