@@ -292,3 +292,24 @@ def test_country_name_variants_match_brute_force(spark, data_dir):
     ]
     assert_same_rows([(r[0], r[1], sorted(r[2]), r[3]) for r in got], expected)
     assert len(expected) > 0
+
+
+def test_nan_is_missing_and_infinity_is_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from tradestat.operators.aggregates import exact_mean, exact_sum, finite_max
+
+    inf, nan = float("inf"), float("nan")
+    df = spark.createDataFrame(
+        [("a", 1.0), ("a", nan), ("a", 3.0), ("b", inf), ("b", 1.0), ("c", nan), ("d", None)], "g string, v double"
+    )
+    got = {
+        r["g"]: r
+        for r in df.groupBy("g")
+        .agg(exact_sum(F.col("v")).alias("s"), exact_mean(F.col("v")).alias("m"), finite_max(F.col("v")).alias("x"))
+        .collect()
+    }
+    assert (got["a"]["s"], got["a"]["m"], got["a"]["x"]) == (4.0, 2.0, 3.0)
+    assert (got["b"]["s"], got["b"]["m"], got["b"]["x"]) == (inf, inf, inf)
+    assert (got["c"]["s"], got["c"]["m"], got["c"]["x"]) == (None, None, None)
+    assert (got["d"]["s"], got["d"]["m"], got["d"]["x"]) == (None, None, None)

@@ -50,3 +50,8 @@ def is_invalid(text: Column, parsed: Column) -> Column:
 def finite(value: Column) -> Column:
     """The value, with NaN and infinities turned into NULL."""
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+def not_nan(value: Column) -> Column:
+    """The value, with NaN turned into NULL (NaN counts as a missing price)."""
+    return F.when(~F.isnan(value), value)

@@ -4,7 +4,9 @@ Prices are doubles. Summing doubles in row order loses precision once a total
 passes 2^53 and makes the result depend on partitioning, so value totals and
 means go through ``decimal(38, 10)``: the sum is exact (up to 10^28) and a
 mean is the exact sum divided by the count, rounded once to a double.
-NaN and infinite prices count as NULL, as they do for maxima.
+NaN counts as a missing price everywhere. A group holding an infinite price
+has no exact decimal sum; it falls back to double arithmetic, which gives
+the infinite (or NaN) result IEEE arithmetic defines.
 """
 
 from __future__ import annotations
@@ -13,28 +15,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradestat.functions.numbers import finite
+from tradestat.functions.numbers import not_nan
 
 EXACT = T.DecimalType(38, 10)
 
 
+def _has_infinity(value: Column) -> Column:
+    return F.coalesce(F.max(F.abs(value) == F.lit(float("inf"))), F.lit(False))
+
+
 def exact_sum(value: Column) -> Column:
-    """Sum of the non-NULL values, exact; NULL when there are none."""
-    return F.sum(value.try_cast(EXACT)).cast("double")
+    """Sum of the non-NULL, non-NaN values, exact; NULL when there are none."""
+    kept = not_nan(value)
+    return F.when(_has_infinity(kept), F.sum(kept)).otherwise(F.sum(kept.try_cast(EXACT)).cast("double"))
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of the non-NULL values, rounded once; NULL when there are none."""
-    return F.avg(value.try_cast(EXACT)).cast("double")
+    """Mean of the non-NULL, non-NaN values, rounded once; NULL when there are none."""
+    kept = not_nan(value)
+    return F.when(_has_infinity(kept), F.avg(kept)).otherwise(F.avg(kept.try_cast(EXACT)).cast("double"))
 
 
 def finite_max(value: Column) -> Column:
     """Largest value, NaN counting as NULL."""
-    return F.max(finite(value))
+    return F.max(not_nan(value))
 
 
 def finite_min(value: Column) -> Column:
-    return F.min(finite(value))
+    """Smallest value, NaN counting as NULL."""
+    return F.min(not_nan(value))
 
 
 def is_subtotal(category: Column) -> Column:

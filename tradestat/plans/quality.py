@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradestat.functions.names import normal_name
-from tradestat.functions.numbers import finite
-from tradestat.operators.aggregates import exact_sum, is_subtotal
+from tradestat.operators.aggregates import exact_sum, finite_max, finite_min, is_subtotal
 from tradestat.operators.quantiles import quantiles_by_group
 from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS
 
@@ -145,8 +144,8 @@ def conflicting_key_figures(trades: DataFrame) -> DataFrame:
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),
-            F.min(finite(F.col("price"))).alias("min_price"),
-            F.max(finite(F.col("price"))).alias("max_price"),
+            finite_min(F.col("price")).alias("min_price"),
+            finite_max(F.col("price")).alias("max_price"),
         )
         .where(F.col("n_distinct") >= 2)
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradestat.functions.numbers import finite
+from tradestat.functions.numbers import not_nan
 from tradestat.operators.aggregates import exact_mean, finite_max
 from tradestat.operators.ranking import holders_of_max, top_per_group
 
@@ -141,7 +141,7 @@ def priciest_commodity_per_year_unit(trades: DataFrame) -> DataFrame:
     Ties go to the smaller commodity_code, then the smaller commodity, NULLs last.
     """
     priced = trades.select(
-        "year", "unit", "commodity_code", "commodity", finite(F.col("price")).alias("max_price")
+        "year", "unit", "commodity_code", "commodity", not_nan(F.col("price")).alias("max_price")
     ).where(F.col("max_price").isNotNull())
     return holders_of_max(
         priced,
