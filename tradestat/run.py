@@ -123,6 +123,8 @@ def stage_commodity_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_folder(spark, "all_reports")
     result = files.run_all_reports(spark, trade_text(spark, folder), f"{work}/reports", f"{work}/parsed")
+    if not result.ok:
+        raise RuntimeError(f"reports failed: {result.errors}")
     return spark.createDataFrame(result.rows, "report string, n_rows bigint")
 
 
