@@ -30,7 +30,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the queries")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(available()))
+        width = max(len(n) for n in available())
+        for name in available():
+            doc = (getattr(run, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:<{width}}  {doc}")
         return 0
     if args.query not in available() or not args.folder:
         parser.error("give a query from --list and a folder")

@@ -23,38 +23,47 @@ from tradestat.sources.tables import trade_records, trade_revisions, trade_text
 
 
 def country_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of one reporting country (default Brazil); no row when it has none."""
     return reports.country_transaction_count(trade_records(spark, folder))
 
 
 def transactions_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per year."""
     return reports.transactions_per_year(trade_records(spark, folder))
 
 
 def top_commodity_per_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """For one year (default 2016), the code with the largest summed amount per flow."""
     return reports.top_commodity_per_flow(trade_records(spark, folder))
 
 
 def avg_price_per_year_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per (year, commodity description)."""
     return reports.avg_price_per_year_commodity(trade_records(spark, folder))
 
 
 def avg_price_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price over all rows of each year."""
     return reports.avg_price_per_year(trade_records(spark, folder))
 
 
 def avg_price_per_category_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per (category, year, unit) for one country and flow (default Brazil, Export)."""
     return reports.avg_price_per_category_year_unit(trade_records(spark, folder))
 
 
 def max_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest price per (year, unit)."""
     return reports.max_price_per_year_unit(trade_records(spark, folder))
 
 
 def priciest_commodity_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """The commodity holding the highest price per (year, unit)."""
     return reports.priciest_commodity_per_year_unit(trade_records(spark, folder))
 
 
 def transactions_per_year_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (year, flow)."""
     return reports.transactions_per_year_flow(trade_records(spark, folder))
 
 
@@ -62,20 +71,24 @@ def transactions_per_year_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_trade_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines parsed leniently into typed rows with file name and byte offset."""
     return lines.parse_trade_lines(trade_text(spark, folder))
 
 
 def strict_trade_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines parsed strictly: the first invalid number fails the read."""
     return loading.strict_read(trade_text(spark, folder))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad delivered lines with their reason, after writing good ones to a clean table."""
     work = new_work_folder(spark, "quarantine")
     loading.split_good_and_bad(spark, trade_text(spark, folder), f"{work}/clean", f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine").select("file_name", "byte_offset", "line", "reason")
 
 
 def load_trade_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files loaded exactly once into a year-partitioned table; returns its rows."""
     table = new_work_folder(spark, "trade_table")
     loading.load_trade_files(spark, trade_text(spark, folder), table)
     return loading.read_loaded_table(spark, table)
@@ -87,40 +100,49 @@ def _report_job(spark: SparkSession, folder: str, report: files.Report) -> DataF
 
 
 def country_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.COUNTRY_COUNT)
 
 
 def year_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.YEAR_COUNT)
 
 
 def commodity_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.COMMODITY_PRICE)
 
 
 def export_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 5 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.EXPORT_PRICE)
 
 
 def unit_max_price_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 6 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.UNIT_MAX_PRICE)
 
 
 def year_flow_count_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 7 from the delivered files, written as text; returns its rows."""
     return _report_job(spark, folder, files.YEAR_FLOW_COUNT)
 
 
 def top_commodity_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3 from the delivered files in two stages through a staging folder; returns its rows."""
     work = new_work_folder(spark, "top_commodity")
     return files.top_commodity_job(spark, trade_text(spark, folder), f"{work}/stage", f"{work}/report")
 
 
 def stage_commodity_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage 1 of report 3: per-(code, flow) totals written as a staging folder and read back."""
     work = new_work_folder(spark, "stage_commodity_flow_totals")
     return files.stage_commodity_flow_totals(spark, trade_text(spark, folder), f"{work}/stage")
 
 
 def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All nine reports from one parse of the delivered files; returns each report's row count."""
     work = new_work_folder(spark, "all_reports")
     result = files.run_all_reports(spark, trade_text(spark, folder), f"{work}/reports", f"{work}/parsed")
     if not result.ok:
@@ -132,82 +154,102 @@ def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per country text."""
     return analytics.transactions_per_country(trade_records(spark, folder))
 
 
 def trade_value_per_country_year_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Total value and rows per (country, year, flow), subtotals left out."""
     return analytics.trade_value_per_country_year_flow(trade_records(spark, folder))
 
 
 def trade_balance_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Export value, import value and balance per (country, year)."""
     return analytics.trade_balance_per_country_year(trade_records(spark, folder))
 
 
 def top_k_commodities_per_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """For one year, the three codes with the largest summed amount per flow."""
     return analytics.top_k_commodities_per_flow(trade_records(spark, folder))
 
 
 def top_k_exporters_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """For each year, the ten countries with the largest export value."""
     return analytics.top_k_exporters_per_year(trade_records(spark, folder))
 
 
 def leading_export_commodity_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The code with the largest export value per (country, year), with its share."""
     return analytics.leading_export_commodity_per_country_year(trade_records(spark, folder))
 
 
 def unit_value_per_commodity_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed value over summed amount per (code, year, unit)."""
     return analytics.unit_value_per_commodity_year_unit(trade_records(spark, folder))
 
 
 def value_change_per_flow_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total value per (flow, year) and its change from the year before."""
     return analytics.value_change_per_flow_year(trade_records(spark, folder))
 
 
 def category_share_of_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of its (country, year) export value."""
     return analytics.category_share_of_exports(trade_records(spark, folder))
 
 
 def counts_rollup_year_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per (year, flow), per year and in total."""
     return analytics.counts_rollup_year_flow(trade_records(spark, folder))
 
 
 def cumulative_exports_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Export value per (country, year) with its running total."""
     return analytics.cumulative_exports_per_country(trade_records(spark, folder))
 
 
 def flow_mix_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per year split by flow, with the export share."""
     return analytics.flow_mix_per_year(trade_records(spark, folder))
 
 
 def distinct_commodities_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct codes per (country, year, flow)."""
     return analytics.distinct_commodities_per_country_year(trade_records(spark, folder))
 
 
 def approx_distinct_commodities_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct codes per (country, year, flow), within 5%."""
     return analytics.approx_distinct_commodities_per_country_year(trade_records(spark, folder))
 
 
 def approx_median_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median price per (year, unit), within 1% in rank."""
     return analytics.approx_median_price_per_year_unit(trade_records(spark, folder))
 
 
 def median_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles and median price per (year, unit)."""
     return statistics.median_price_per_year_unit(trade_records(spark, folder))
 
 
 def trimmed_mean_price_per_year_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per (year, unit) after repeated three-sigma trimming."""
     return statistics.trimmed_mean_price_per_year_unit(trade_records(spark, folder))
 
 
 def heavy_hitter_commodities_per_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """For one year, codes holding at least 1% of their flow's summed amount, in one pass."""
     return statistics.heavy_hitter_commodities_per_flow(trade_records(spark, folder))
 
 
 def stratified_trade_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A 1% Bernoulli sample of the rows, the same fraction in every (year, flow)."""
     return statistics.stratified_trade_sample(trade_records(spark, folder))
 
 
 def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in each (country, year)'s export and import value from the corrections feed."""
     return analytics.revision_impact_per_country_year(trade_records(spark, folder), trade_revisions(spark, folder))
 
 
@@ -215,32 +257,39 @@ def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFr
 
 
 def subtotal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored subtotals against the sum of the detail per (country, year, flow)."""
     return quality.subtotal_reconciliation(trade_records(spark, folder))
 
 
 def code_description_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes with two or more description texts."""
     return quality.code_description_conflicts(trade_records(spark, folder))
 
 
 def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Country spellings that differ only in case, outer white space or Unicode form."""
     return quality.country_name_variants(trade_records(spark, folder))
 
 
 def country_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: first and last year and the missing years between."""
     return quality.country_year_coverage(trade_records(spark, folder))
 
 
 def conflicting_key_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural keys whose rows carry more than one distinct figure."""
     return quality.conflicting_key_figures(trade_records(spark, folder))
 
 
 def dedup_trade_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows with copy counts, written as a table; returns its rows."""
     table = new_work_folder(spark, "dedup_trade_records")
     quality.dedup_trade_records(trade_records(spark, folder)).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 
 def merge_trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade table with the latest revision per key applied, published atomically."""
     table = new_work_folder(spark, "merged_trade_table")
     merged = revisions.merge_revisions(trade_records(spark, folder), trade_revisions(spark, folder))
     versions.publish(spark, merged, table)
@@ -248,6 +297,7 @@ def merge_trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unit_value_outliers_per_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose unit value is ten times off their group's median."""
     return quality.unit_value_outliers_per_commodity(trade_records(spark, folder))
 
 
@@ -255,10 +305,12 @@ def unit_value_outliers_per_commodity(spark: SparkSession, folder: str) -> DataF
 
 
 def export_price_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of report 5."""
     return report_lines.export_price_report_lines(trade_records(spark, folder))
 
 
 def year_flow_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of report 7."""
     return report_lines.year_flow_report_lines(trade_records(spark, folder))
 
 
@@ -266,14 +318,17 @@ def year_flow_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commodity_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Category predicted from the description, with train, test and unlabelled splits."""
     return models.commodity_category_classifier(trade_records(spark, folder))
 
 
 def export_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's export value for the year after its last, from a linear trend."""
     return models.export_value_forecast(trade_records(spark, folder))
 
 
 def country_export_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries in five clusters by the category mix of their exports."""
     return models.country_export_profile_clusters(trade_records(spark, folder))
 
 
@@ -281,12 +336,12 @@ def country_export_profile_clusters(spark: SparkSession, folder: str) -> DataFra
 
 
 def read_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines read into typed trade rows (lenient)."""
+    """Delivered lines read into typed trade rows."""
     return lines.parse_trade_lines(trade_text(spark, folder)).select(*TRADE_SCHEMA.fieldNames())
 
 
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report 2 written as text and read back line by line."""
+    """Report 2 written as a text file and read back line by line."""
     output = new_work_folder(spark, "write_report")
     report = reports.transactions_per_year(trade_records(spark, folder))
     report_text.write_report(spark, report, files.YEAR_COUNT.layout, output)
@@ -294,7 +349,7 @@ def write_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-(code, flow) totals written as a tab-separated staging folder, read back."""
+    """Per-(code, flow) totals written as a tab-separated staging folder and read back."""
     stage = new_work_folder(spark, "write_stage")
     staging.write_stage(reports.commodity_flow_totals(trade_records(spark, folder)), stage)
     return staging.read_stage(spark, stage, files.STAGE_SCHEMA)
@@ -308,47 +363,58 @@ def read_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines without their header lines."""
     return lines.drop_header_rows(trade_text(spark, folder))
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Year, flow and price of every row."""
     return basic.project_columns(trade_records(spark, folder), ["year", "flow", "price"])
 
 
 def filter_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of country Brazil, matched exactly."""
     return basic.filter_country(trade_records(spark, folder), reports.DEFAULT_COUNTRY)
 
 
 def filter_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of flow Export, matched exactly."""
     return basic.filter_flow(trade_records(spark, folder), reports.DEFAULT_FLOW)
 
 
 def filter_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of year 2016."""
     return basic.filter_year(trade_records(spark, folder), reports.DEFAULT_YEAR)
 
 
 def filter_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per country, keeping the group Brazil."""
     counts = basic.count_by(trade_records(spark, folder), ["country"])
     return basic.filter_groups(counts, "country", reports.DEFAULT_COUNTRY)
 
 
 def count_by(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (year, flow)."""
     return basic.count_by(trade_records(spark, folder), ["year", "flow"])
 
 
 def sum_by(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed amount per (code, flow)."""
     return basic.sum_by(trade_records(spark, folder), ["commodity_code", "flow"], "amount")
 
 
 def avg_by(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact mean price per (year, commodity)."""
     return basic.avg_by(trade_records(spark, folder), ["year", "commodity"], "price")
 
 
 def max_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest price per (year, unit)."""
     return basic.max_by_key(trade_records(spark, folder), ["year", "unit"], "price")
 
 
 def group_by_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and highest price per (category, year, unit)."""
     return basic.group_by_composite(
         trade_records(spark, folder),
         ["category", "year", "unit"],
@@ -357,35 +423,42 @@ def group_by_composite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """The top code per flow by summed amount in 2016."""
     totals = reports.commodity_flow_totals(trade_records(spark, folder))
     return reports.top_from_totals(totals).select("flow", "commodity_code", "total_amount")
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (year, flow) in key order."""
     return basic.sort_by_key(reports.transactions_per_year_flow(trade_records(spark, folder)), ["year", "flow"])
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept delivered lines split into their ten text fields."""
     kept = lines.kept_lines(trade_text(spark, folder))
     return basic.split_fields(kept, "line", ";", TRADE_SCHEMA.fieldNames())
 
 
 def parse_double(spark: SparkSession, folder: str) -> DataFrame:
+    """Price text of every kept line and the double it parses to."""
     fields = split_fields(spark, folder)
     return fields.select(F.col("price").alias("price_text"), numbers.parse_decimal(F.col("price")).alias("price"))
 
 
 def parse_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount text of every kept line and the integer it parses to."""
     fields = split_fields(spark, folder)
     return fields.select(F.col("amount").alias("amount_text"), numbers.parse_integer(F.col("amount")).alias("amount"))
 
 
 def format_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 7 keys printed as text."""
     report = reports.transactions_per_year_flow(trade_records(spark, folder))
     return report.select(basic.format_key([F.col("year"), F.col("flow")], "  ").alias("key"))
 
 
 def format_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4b means printed as Java-style text."""
     report = reports.avg_price_per_year(trade_records(spark, folder))
     return report.select("year", basic.format_value(F.col("avg_price"), is_double=True).alias("value"))
 
