@@ -31,9 +31,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.list or not args.query:
         width = max(len(n) for n in available())
-        for name in available():
-            doc = (getattr(run, name).__doc__ or "").strip().split("\n")[0]
-            print(f"{name:<{width}}  {doc}")
+        try:
+            for name in available():
+                doc = (getattr(run, name).__doc__ or "").strip().split("\n")[0]
+                print(f"{name:<{width}}  {doc}")
+        except BrokenPipeError:
+            pass
         return 0
     if args.query not in available() or not args.folder:
         parser.error("give a query from --list and a folder")
