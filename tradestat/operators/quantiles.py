@@ -1,10 +1,10 @@
 """Exact quantiles per group without gathering a large group in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer. ``quantiles_by_group`` counts the groups first and uses
-it only for groups of at most ``IN_MEMORY_LIMIT`` values (a checked bound);
-larger groups, such as one holding a third of all rows, go through
-``exact_quantiles``, which spreads the work by value:
+Holding a group's values in one place only works for small groups.
+``quantiles_by_group`` counts the groups first and sorts the values of a
+group in one buffer only for groups of at most ``IN_MEMORY_LIMIT`` values
+(a checked bound); larger groups, such as one holding a third of all rows,
+go through ``exact_quantiles``, which spreads the work by value:
 
 1. Rows collapse to ``(group, value, copies)`` with map-side combining.
 2. Those rows are range-partitioned on ``(group, value)``, so a large group is
@@ -129,6 +129,16 @@ def _null_safe_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 IN_MEMORY_LIMIT = 1_000_000
 
 
+def _interpolate(xs, n, p: float):
+    """x(j) + (h - j) * (x(j+1) - x(j)) with h = p * (n - 1), j = floor(h), over sorted ``xs``."""
+    h = F.lit(float(p)) * (n - 1)
+    j = F.floor(h).cast("int")
+    frac = h - j
+    x0 = F.element_at(xs, j + 1)
+    x1 = F.element_at(xs, F.least(j + 2, n.cast("int")))
+    return F.when(frac == 0, x0).otherwise(x0 + frac * (x1 - x0))
+
+
 def quantiles_by_group(
     df: DataFrame,
     keys: Sequence[str],
@@ -151,15 +161,11 @@ def quantiles_by_group(
         cond = reduce(lambda x, y: x & y, [values[k].eqNullSafe(g[f"_g_{k}"]) for k in keys])
         return values.join(g, cond, "left_semi")
 
-    names = list(probs)
-    in_memory = (
-        restrict(small)
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias(count_col),
-            F.percentile(v, [float(probs[n]) for n in names]).alias("_qs"),
-        )
-        .select(*keys, count_col, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    sorted_values = restrict(small).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_col), F.array_sort(F.collect_list(v)).alias("_xs")
+    )
+    in_memory = sorted_values.select(
+        *keys, count_col, *[_interpolate(F.col("_xs"), F.col(count_col), p).alias(n) for n, p in probs.items()]
     )
     if large.isEmpty():
         return in_memory
