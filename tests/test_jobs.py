@@ -97,3 +97,13 @@ def test_publish_versions(spark, work):
     assert versions.read_current(spark, root, TRADE_SCHEMA).count() == 1
     assert versions.publish(spark, two, root) == 3
     assert versions.read_current(spark, root, TRADE_SCHEMA).count() == 2
+
+
+def test_full_load_matches_sql(spark, data_dir, work):
+    from tests.helpers import duck
+    from tradestat.sources.tables import trade_text
+
+    folder = os.path.join(data_dir, "odd")
+    loading.load_trade_files(spark, trade_text(spark, folder), f"{work}/t")
+    expected = duck(folder).execute(loading.LOADED_LINES_SQL).fetchall()
+    assert_same_rows(loading.read_loaded_table(spark, f"{work}/t").collect(), expected)

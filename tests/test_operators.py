@@ -169,6 +169,10 @@ def test_merge_revisions(spark, data_dir, scale):
     assert_same_rows(got, brute_merge(records.collect(), revisions.collect()))
     again = merge_revisions(merge_revisions(records, revisions), revisions).collect()
     assert_same_rows(again, got)
+    from tests.helpers import duck
+    from tradestat.operators.revisions import MERGE_REVISIONS_SQL
+
+    assert_same_rows(got, duck(folder).execute(MERGE_REVISIONS_SQL).fetchall())
 
 
 def test_approx_distinct_within_bound(spark, data_dir):

@@ -121,6 +121,8 @@ WITH_SQL = [
     (quality.dedup_trade_records, quality.DEDUP_TRADE_RECORDS_SQL),
     (quality.conflicting_key_figures, quality.CONFLICTING_KEY_FIGURES_SQL),
     (report_lines.year_flow_report_lines, report_lines.YEAR_FLOW_REPORT_LINES_SQL),
+    (quality.country_name_variants, quality.COUNTRY_NAME_VARIANTS_SQL),
+    (quality.unit_value_outliers_per_commodity, quality.UNIT_VALUE_OUTLIERS_PER_COMMODITY_SQL),
 ]
 
 

@@ -48,3 +48,25 @@ def apply_latest(trades: DataFrame, latest: DataFrame) -> DataFrame:
 def merge_revisions(trades: DataFrame, revisions: DataFrame) -> DataFrame:
     """The trade table with every key's latest revision applied."""
     return apply_latest(trades, latest_revisions(revisions))
+
+
+#: The merged table in SQL over ``trade_records`` and ``trade_revisions`` views.
+MERGE_REVISIONS_SQL = """
+WITH unique_revisions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY revision_id) AS copy FROM trade_revisions) r
+  WHERE copy = 1),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY country, year, commodity_code, flow
+                                              ORDER BY revised_at DESC, revision_id DESC) AS rn
+                 FROM unique_revisions) r
+  WHERE rn = 1)
+SELECT t.country, t.year, t.commodity_code, t.commodity, t.flow, t.price, t.weight, t.unit, t.amount, t.category
+FROM trade_records t
+WHERE NOT EXISTS (SELECT 1 FROM latest l
+                  WHERE l.country IS NOT DISTINCT FROM t.country AND l.year IS NOT DISTINCT FROM t.year
+                    AND l.commodity_code IS NOT DISTINCT FROM t.commodity_code
+                    AND l.flow IS NOT DISTINCT FROM t.flow)
+UNION ALL
+SELECT country, year, commodity_code, commodity, flow, price, weight, unit, amount, category
+FROM latest WHERE action = 'upsert'
+"""

@@ -28,7 +28,13 @@ from pyspark.sql import types as T
 from tradestat.operators.ranking import top_per_group
 from tradestat.schema import LINE_ID, PARSED_SCHEMA, TRADE_COLUMNS
 from tradestat.sources.fs import exists
-from tradestat.sources.lines import number_errors, parse_trade_lines, validate_trade_lines
+from tradestat.sources.lines import (
+    PARSE_TRADE_LINES_SQL,
+    QUARANTINE_SQL,
+    number_errors,
+    parse_trade_lines,
+    validate_trade_lines,
+)
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -182,3 +188,12 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     schema = T.StructType(list(QUARANTINE_SCHEMA.fields) + [T.StructField("load_id", T.StringType(), True)])
     rows = spark.read.schema(schema).parquet(quarantine)
     return _visible(spark, rows, table_root).select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+#: The rows a complete load holds, in SQL over a ``trade_text`` view: parsed
+#: lines that are not bad.
+LOADED_LINES_SQL = f"""
+WITH parsed AS ({PARSE_TRADE_LINES_SQL}), bad AS ({QUARANTINE_SQL})
+SELECT p.* FROM parsed p
+WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.file_name = p.file_name AND b.byte_offset = p.byte_offset)
+"""

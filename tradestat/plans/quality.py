@@ -184,3 +184,32 @@ def unit_value_outliers_per_commodity(trades: DataFrame, factor: float = 10.0, m
         "country", "year", "commodity_code", "flow", "unit", "price", "amount",
         "unit_value", "median_unit_value", ratio.alias("ratio"), "group_rows",
     )
+
+
+COUNTRY_NAME_VARIANTS_SQL = r"""
+WITH s AS (SELECT country, count(*) AS n FROM trade_records WHERE country IS NOT NULL GROUP BY country),
+f AS (SELECT lower(regexp_replace(nfc_normalize(country), '^\s+|\s+$', '', 'g')) AS normal_name, country, n FROM s)
+SELECT normal_name, count(*) AS n_spellings, list_sort(list(country)) AS spellings, CAST(sum(n) AS BIGINT) AS n_rows
+FROM f GROUP BY normal_name HAVING count(*) >= 2
+"""
+
+UNIT_VALUE_OUTLIERS_PER_COMMODITY_SQL = """
+WITH q AS (SELECT *, price / amount AS unit_value FROM trade_records
+           WHERE price IS NOT NULL AND NOT isnan(price) AND amount > 0),
+g AS (SELECT commodity_code, year, unit, list_sort(list(unit_value)) AS xs, count(*) AS group_rows
+      FROM q GROUP BY commodity_code, year, unit),
+m AS (SELECT commodity_code, year, unit, group_rows,
+             CASE WHEN 0.5 * (group_rows - 1) = floor(0.5 * (group_rows - 1))
+                  THEN xs[CAST(floor(0.5 * (group_rows - 1)) AS BIGINT) + 1]
+                  ELSE xs[CAST(floor(0.5 * (group_rows - 1)) AS BIGINT) + 1]
+                       + (0.5 * (group_rows - 1) - floor(0.5 * (group_rows - 1)))
+                         * (xs[CAST(floor(0.5 * (group_rows - 1)) AS BIGINT) + 2]
+                            - xs[CAST(floor(0.5 * (group_rows - 1)) AS BIGINT) + 1]) END AS median_unit_value
+      FROM g)
+SELECT q.country, q.year, q.commodity_code, q.flow, q.unit, q.price, q.amount, q.unit_value,
+       m.median_unit_value, q.unit_value / m.median_unit_value AS ratio, m.group_rows
+FROM q JOIN m ON q.commodity_code IS NOT DISTINCT FROM m.commodity_code AND q.year IS NOT DISTINCT FROM m.year
+             AND q.unit IS NOT DISTINCT FROM m.unit
+WHERE m.group_rows >= 3 AND m.median_unit_value > 0
+  AND (q.unit_value / m.median_unit_value > 10 OR q.unit_value / m.median_unit_value < 0.1)
+"""

@@ -497,3 +497,24 @@ SELECT f[1] AS country, f[2] AS year, f[3] AS commodity_code, f[4] AS commodity,
 FROM (SELECT string_split(line, ';') AS f FROM trade_text
       WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')) s
 """
+PARSE_DOUBLE_SQL = rf"""
+SELECT price_text, CASE WHEN regexp_full_match(price_text,
+         '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+       THEN TRY_CAST(trim(price_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END AS price
+FROM (SELECT string_split(line, ';')[6] AS price_text FROM trade_text
+      WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')) s
+"""
+PARSE_LONG_SQL = rf"""
+SELECT amount_text, CASE WHEN regexp_full_match(amount_text, '\s*[+-]?[0-9]+\s*')
+       THEN TRY_CAST(trim(amount_text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS amount
+FROM (SELECT string_split(line, ';')[9] AS amount_text FROM trade_text
+      WHERE NOT regexp_full_match(line, '\s*') AND NOT starts_with(line, 'country_or_area')) s
+"""
+WRITE_REPORT_SQL = (
+    "SELECT coalesce(CAST(year AS VARCHAR), '') || chr(9) || CAST(count(*) AS VARCHAR) AS line "
+    "FROM trade_records GROUP BY year"
+)
+WRITE_STAGE_SQL = (
+    "SELECT commodity_code, flow, CAST(sum(amount) AS BIGINT) AS total_amount FROM trade_records "
+    "WHERE year = 2016 GROUP BY commodity_code, flow"
+)

@@ -33,7 +33,7 @@ from tradestat.operators.revisions import apply_latest
 from tradestat.plans import reports
 from tradestat.plans.loading import read_loaded_table, record_loaded, write_validated
 from tradestat.schema import NATURAL_KEY, PARSED_SCHEMA, TRADE_COLUMNS, TRADE_TYPES
-from tradestat.sources.lines import parse_trade_lines, validate_trade_lines
+from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines, validate_trade_lines
 from tradestat.streaming.changelog import changelog_sink, current
 from tradestat.streaming.sources import delivered_lines, revision_feed
 
@@ -200,3 +200,16 @@ def latest_revisions_result(spark: SparkSession, output: str) -> DataFrame:
 def revised_trade_table(spark: SparkSession, base: DataFrame, output: str) -> DataFrame:
     """The trade table as of the last applied batch: base rows merged with the latest revisions."""
     return apply_latest(base, latest_revisions_result(spark, output))
+
+
+#: Distinct records with their first occurrence, in SQL over a ``trade_text`` view.
+FIRST_OCCURRENCES_SQL = f"""
+WITH parsed AS ({PARSE_TRADE_LINES_SQL}),
+timed AS (SELECT p.*, t.arrived_at FROM parsed p
+          JOIN trade_text t ON t.file_name = p.file_name AND t.byte_offset = p.byte_offset)
+SELECT file_name, byte_offset, country, year, commodity_code, commodity, flow, price, weight, unit, amount, category
+FROM (SELECT *, row_number() OVER (PARTITION BY country, year, commodity_code, commodity, flow, price,
+                                                weight, unit, amount, category
+                                   ORDER BY arrived_at, file_name, byte_offset) AS rn FROM timed) r
+WHERE rn = 1
+"""
