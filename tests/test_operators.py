@@ -252,6 +252,9 @@ def test_revision_impact_matches_brute_force(spark, data_dir):
             expected.append((key[0], key[1], b[0], a[0], b[1], a[1], a[0] - b[0], a[1] - b[1]))
     assert_same_rows(got, expected)
     assert len(expected) > 0
+    from tests.helpers import duck
+
+    assert_same_rows(got, duck(folder).execute(analytics.REVISION_IMPACT_PER_COUNTRY_YEAR_SQL).fetchall())
 
 
 def test_unit_value_outliers_match_brute_force(spark, data_dir):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradestat.operators.aggregates import exact_sum, is_subtotal
 from tradestat.operators.ranking import top_per_group
-from tradestat.operators.revisions import merge_revisions
+from tradestat.operators.revisions import MERGE_REVISIONS_SQL, merge_revisions
 from tradestat.plans.reports import DEFAULT_YEAR, commodity_flow_totals
 from tradestat.schema import EXPORT, IMPORT, RE_EXPORT, RE_IMPORT
 
@@ -399,3 +399,26 @@ def revision_impact_per_country_year(trades: DataFrame, revisions: DataFrame) ->
     )
     changed = (F.col("export_change") != 0) | (F.col("import_change") != 0) | F.col("_presence_changed")
     return out.where(changed).drop("_presence_changed")
+
+
+def _balance_sql(table: str) -> str:
+    return TRADE_BALANCE_PER_COUNTRY_YEAR_SQL.replace("FROM trade_records", f"FROM {table}")
+
+
+REVISION_IMPACT_PER_COUNTRY_YEAR_SQL = f"""
+WITH merged AS ({MERGE_REVISIONS_SQL}),
+before AS ({_balance_sql("trade_records")}),
+after AS ({_balance_sql("merged")}),
+both_sides AS (
+  SELECT CASE WHEN b.year IS NOT NULL THEN b.country ELSE a.country END AS country,
+         coalesce(b.year, a.year) AS year,
+         coalesce(b.export_value, 0.0) AS export_before, coalesce(a.export_value, 0.0) AS export_after,
+         coalesce(b.import_value, 0.0) AS import_before, coalesce(a.import_value, 0.0) AS import_after,
+         (b.year IS NULL OR a.year IS NULL) AS presence_changed
+  FROM before b FULL OUTER JOIN after a
+    ON b.country IS NOT DISTINCT FROM a.country AND b.year IS NOT DISTINCT FROM a.year)
+SELECT country, year, export_before, export_after, import_before, import_after,
+       export_after - export_before AS export_change, import_after - import_before AS import_change
+FROM both_sides
+WHERE export_after - export_before <> 0 OR import_after - import_before <> 0 OR presence_changed
+"""

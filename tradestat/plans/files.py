@@ -258,3 +258,24 @@ TOP_COMMODITY_FROM_FILES_SQL = _over_parsed(
     " FROM (SELECT flow, commodity_code, CAST(sum(amount) AS BIGINT) AS total_amount FROM parsed"
     "       WHERE year = 2016 GROUP BY flow, commodity_code) t WHERE total_amount IS NOT NULL) r WHERE rn = 1"
 )
+
+
+#: Row counts of the nine reports over the parsed lines, with default parameters.
+ALL_REPORTS_RUN_SQL = _over_parsed(
+    """
+SELECT 'country_count' AS report, count(*) AS n_rows
+  FROM (SELECT country FROM parsed WHERE country = 'Brazil' GROUP BY country) r
+UNION ALL SELECT 'year_count', count(*) FROM (SELECT year FROM parsed GROUP BY year) r
+UNION ALL SELECT 'top_commodity', count(*) FROM (
+  SELECT flow FROM parsed WHERE year = 2016 AND amount IS NOT NULL GROUP BY flow) r
+UNION ALL SELECT 'commodity_price', count(*) FROM (SELECT year, commodity FROM parsed GROUP BY year, commodity) r
+UNION ALL SELECT 'year_price', count(*) FROM (SELECT year FROM parsed GROUP BY year) r
+UNION ALL SELECT 'export_price', count(*) FROM (
+  SELECT category, year, unit FROM parsed WHERE country = 'Brazil' AND flow = 'Export'
+  GROUP BY category, year, unit) r
+UNION ALL SELECT 'unit_max_price', count(*) FROM (SELECT year, unit FROM parsed GROUP BY year, unit) r
+UNION ALL SELECT 'priciest_commodity', count(*) FROM (
+  SELECT year, unit FROM parsed WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY year, unit) r
+UNION ALL SELECT 'year_flow_count', count(*) FROM (SELECT year, flow FROM parsed GROUP BY year, flow) r
+"""
+)
