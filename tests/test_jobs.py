@@ -107,3 +107,19 @@ def test_full_load_matches_sql(spark, data_dir, work):
     loading.load_trade_files(spark, trade_text(spark, folder), f"{work}/t")
     expected = duck(folder).execute(loading.LOADED_LINES_SQL).fetchall()
     assert_same_rows(loading.read_loaded_table(spark, f"{work}/t").collect(), expected)
+
+
+def test_late_file_report_changes(spark):
+    # made-up deliveries: main years 2010, 2012, then a late 2005 file, then 2013
+    def rows(year, n, flow="Export"):
+        return [f"A;{year};1;X;{flow};5;1;U;1;C"] * n
+
+    a = lines_frame(spark, rows(2010, 3), "a.csv", "2017-01-01 00:00:00")
+    b = lines_frame(spark, rows(2012, 2) + rows(2010, 1), "b.csv", "2017-02-01 00:00:00")
+    late = lines_frame(spark, rows(2005, 2) + rows(2005, 1, "Import") + rows(2011, 1), "late.csv", "2017-03-01 00:00:00")
+    d = lines_frame(spark, rows(2013, 1), "d.csv", "2017-04-01 00:00:00")
+    got = files.late_file_report_changes(a.unionByName(b).unionByName(late).unionByName(d)).collect()
+    assert_same_rows(
+        got,
+        [("late.csv", 2005, 2005, "Export", 2), ("late.csv", 2005, 2005, "Import", 1), ("late.csv", 2005, 2011, "Export", 1)],
+    )

@@ -20,9 +20,11 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradestat.operators.ranking import top_per_group
 from tradestat.plans import reports
 from tradestat.sources.fs import require_absent
 from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines
@@ -279,3 +281,50 @@ UNION ALL SELECT 'priciest_commodity', count(*) FROM (
 UNION ALL SELECT 'year_flow_count', count(*) FROM (SELECT year, flow FROM parsed GROUP BY year, flow) r
 """
 )
+
+
+def late_file_report_changes(lines: DataFrame) -> DataFrame:
+    """Rows each late-arriving file adds to report 7 (rows per year and flow).
+
+    A file's main year is the year most of its parsed lines carry (ties to
+    the earlier year). A file is late when some file that arrived before it
+    (earlier ``arrived_at``, ties by name) has a later main year. For every
+    late file, one row per (year, flow) its lines touch: the rows it adds.
+    Per-file work is one aggregation; the ordering windows run over a table
+    with one row per file.
+    """
+    parsed = parse_trade_lines(lines, keep=("arrived_at",))
+    per_year = parsed.groupBy("file_name", "year").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("arrived_at").alias("arrived_at")
+    )
+    main = top_per_group(
+        per_year.where(F.col("year").isNotNull()),
+        ["file_name"],
+        [F.col("_n").desc(), F.col("year").asc()],
+    ).select("file_name", F.col("year").alias("main_year"), "arrived_at")
+    earlier = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files_in_order = main.withColumn("_latest_before", F.max("main_year").over(earlier))
+    late = files_in_order.where(F.col("main_year") < F.col("_latest_before")).select(
+        "file_name", "main_year", "arrived_at"
+    )
+    added = parsed.groupBy("file_name", "year", "flow").agg(F.count(F.lit(1)).alias("n_added"))
+    return added.join(late, "file_name").select("file_name", "main_year", "year", "flow", "n_added")
+
+
+LATE_FILE_REPORT_CHANGES_SQL = _over_parsed(
+    """
+, per_year AS (SELECT p.file_name, p.year, count(*) AS n FROM parsed p WHERE p.year IS NOT NULL GROUP BY 1, 2),
+arrivals AS (SELECT file_name, min(arrived_at) AS arrived_at FROM trade_text GROUP BY file_name),
+main AS (SELECT file_name, year AS main_year FROM (
+           SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY n DESC, year) AS rn FROM per_year) r
+         WHERE rn = 1),
+ordered AS (SELECT m.file_name, m.main_year, a.arrived_at,
+                   max(m.main_year) OVER (ORDER BY a.arrived_at, m.file_name
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+            FROM main m JOIN arrivals a ON a.file_name = m.file_name),
+late AS (SELECT * FROM ordered WHERE main_year < latest_before)
+SELECT l.file_name, l.main_year, p.year, p.flow, count(*) AS n_added
+FROM parsed p JOIN late l ON l.file_name = p.file_name
+GROUP BY l.file_name, l.main_year, p.year, p.flow
+"""
+)

@@ -150,6 +150,11 @@ def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(result.rows, "report string, n_rows bigint")
 
 
+def late_file_report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each late-arriving delivered file adds to report 7, per (year, flow)."""
+    return files.late_file_report_changes(trade_text(spark, folder))
+
+
 # --- analytics over the trade table ------------------------------------------
 
 
