@@ -60,3 +60,22 @@ def test_number_rules(spark, values):
         assert r["l"] == expected_integer(r["t"], 64), r["t"]
         assert r["d"] == expected_decimal(r["t"]), r["t"]
         assert r["bad_d"] == (r["t"] not in (None, "") and expected_decimal(r["t"]) is None), r["t"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.floats(allow_nan=False, allow_infinity=False))
+def test_java_double_text_rules(x):
+    from tradestat.functions.text import java_double_repr
+
+    text = java_double_repr(x)
+    assert float(text) == x
+    mantissa, _, exponent = text.partition("E")
+    digits = mantissa.lstrip("-").replace(".", "").lstrip("0").rstrip("0") or "0"
+    shortest = repr(abs(x)).split("e")[0].replace(".", "").lstrip("0").rstrip("0") or "0"
+    assert len(digits) <= max(len(shortest), 1)
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    assert fraction != ""
+    if x != 0 and 1e-3 <= abs(x) < 1e7:
+        assert exponent == ""
+    elif x != 0:
+        assert exponent != "" and len(whole) == 1 and whole != "0"
