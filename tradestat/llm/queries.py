@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.llm.exact_copies import exact_copies
 from tradestat.llm.mixing import mixed
+from tradestat.llm.quality import quality_verdicts
 from tradestat.sources.tables import read_table
 
 
@@ -17,3 +18,8 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that a mix of all sources to their target weights takes of it."""
     return mixed(read_table(spark, folder, "documents")).drop("source")
+
+
+def quality_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its measures and whether it reads like the language it is in."""
+    return quality_verdicts(read_table(spark, folder, "documents"))
