@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradestat.llm.exact_copies import exact_copies
+from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed
 from tradestat.llm.quality import quality_verdicts
+from tradestat.llm.url_filter import url_verdicts
 from tradestat.sources.tables import read_table
 
 
@@ -23,3 +25,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its measures and whether it reads like the language it is in."""
     return quality_verdicts(read_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the known licence that it is and those that its lines name."""
+    return licence_scan(read_table(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, whether its URL is allowed or blocked and by which rule."""
+    return url_verdicts(read_table(spark, folder, "pages"))
