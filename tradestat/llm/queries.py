@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradestat.llm.exact_copies import exact_copies
 from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed
+from tradestat.llm.near_copies import near_copies
+from tradestat.llm.packing import packed
 from tradestat.llm.quality import quality_verdicts
 from tradestat.llm.url_filter import url_verdicts
 from tradestat.sources.tables import read_table
@@ -35,3 +37,13 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, whether its URL is allowed or blocked and by which rule."""
     return url_verdicts(read_table(spark, folder, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of near copies it belongs to, by pairs of words."""
+    return near_copies(read_table(spark, folder, "documents"), size=2)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences."""
+    return packed(read_table(spark, folder, "documents"))
