@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradestat.llm.exact_copies import exact_copies
 from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed
 from tradestat.llm.near_copies import near_copies
 from tradestat.llm.packing import packed
+from tradestat.llm.personal_data import personal_data
 from tradestat.llm.quality import quality_verdicts
+from tradestat.llm.repeated_passages import repeated_passages
 from tradestat.llm.url_filter import url_verdicts
 from tradestat.sources.tables import read_table
 
@@ -47,3 +50,15 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences."""
     return packed(read_table(spark, folder, "documents"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words repeat passages of earlier ones, and the digest of what is left."""
+    found = repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where personal data stands in its text."""
+    found = personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("exact").cast("binary"), 256).alias("base_sha256"), "spans")
