@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ STEPS = 400
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, nth long"
 _JOINTS = re.compile(r"(?<=\S)(?= \S)")
 _WIDE_SPACE = re.compile(r"\s\s|^\s|\s$")
-_BATCH_CHARS = 4 << 20
+_BATCH_CHARS = 2 << 20
+#: Distinct parts of texts that a task remembers at most.
+MOST_PARTS = 600_000
 
 
 def default_tokenizer() -> str:
@@ -41,32 +44,59 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_ids(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each with ``END`` after it, and the bounds of the texts among them.
+class Encoder:
+    """Token ids of texts, with each distinct part of a text encoded once.
 
-    A byte-level vocabulary never joins characters across a single space after a
-    word, so texts are cut there and each distinct part is encoded once.
+    A byte-level vocabulary never joins characters across a single space between
+    two words, so texts are cut there. Parts are numbered; a word stands for
+    itself after a space, and a tuple for its text as it is.
     """
-    number: dict[str | None, int] = {None: 0}
-    parts, counts = [], []
-    for text in texts:
-        if _WIDE_SPACE.search(text):
-            own = _JOINTS.split(text)
-        else:
-            own = text.split(" ")
-            own[1:] = [" " + x for x in own[1:]]
-        parts += [number.setdefault(x, len(number)) for x in own]
-        parts.append(0)
-        counts.append(len(own) + 1)
-    encoded = [[END], *(x.ids for x in tokenizer.encode_batch_fast(list(number)[1:], add_special_tokens=False))]
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, lengths.sum())
-    parts = np.array(parts, np.int64)
-    size = lengths[parts]
-    ends = np.cumsum(size)
-    first = (np.cumsum(lengths) - lengths)[parts] - (ends - size)
-    ids = flat[np.repeat(first, size) + np.arange(ends[-1] if len(ends) else 0)]
-    return ids, np.concatenate([[0], np.concatenate([[0], ends])[np.cumsum(counts, dtype=np.int64)]])
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.parts = _Numbers({None: 0})
+        self.ids = np.array([END], np.uint32)
+        self.ends = np.array([0, 1], np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with ``END`` after it, and the bounds of the texts among them."""
+        if len(self.parts) > MOST_PARTS:
+            self.clear()
+        parts, counts = [], []
+        for text in texts:
+            before = len(parts)
+            if _WIDE_SPACE.search(text):
+                parts.extend(self.parts[(x,)] for x in _JOINTS.split(text))
+            else:
+                first, *others = text.split(" ")
+                parts.append(self.parts[(first,)])
+                parts.extend(map(self.parts.__getitem__, others))
+            parts.append(0)
+            counts.append(len(parts) - before)
+        self._encode_new()
+        parts = np.array(parts, np.int64)
+        size = self.ends[parts + 1] - self.ends[parts]
+        ends = np.cumsum(size)
+        ids = self.ids[np.repeat(self.ends[parts] - (ends - size), size) + np.arange(ends[-1])]
+        return ids, np.concatenate([[0], ends[np.cumsum(counts) - 1]])
+
+    def _encode_new(self) -> None:
+        new = [x[0] if isinstance(x, tuple) else f" {x}" for x in islice(self.parts, len(self.ends) - 1, None)]
+        if new:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))])
+
+
+class _Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: object) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
@@ -76,10 +106,11 @@ def _pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
+        encoder = Encoder(tokenizer)
         seen, part = np.zeros(window + 1, np.int64), TaskContext.get().partitionId()
 
         def rows(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
-            tokens, bounds = token_ids(texts, tokenizer)
+            tokens, bounds = encoder.encode(texts)
             out = []
             for doc_id, low, high in zip(ids, bounds.tolist(), bounds[1:].tolist()):
                 for start in range(low, high, window):
