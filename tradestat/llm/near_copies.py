@@ -9,7 +9,7 @@ common phrase alone gives few. Sketches of the union estimate the similarity of
 the candidates, and the whole sets confirm it.
 
 A list of thousands of near copies would give millions of pairs. So the members
-of long lists are first compared with one of them only; what lies in one
+of long lists are first compared with a few of them only; what lies in one
 component then needs no further comparison, and only members of different
 components are paired.
 """
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tradestat.llm.components import components
 from tradestat.llm.storage import written
 from tradestat.llm.words import find_words, hash_runs, hash_words, lower_ascii, text_slices
+from tradestat.operators.ranking import top_per_group
 
 #: Hash values in a sketch, and consecutive ones that make a list. At a similarity of 0.8 two sets
 #: miss each other with a probability of about 0.8 ** SKETCH; sets of up to SKETCH shingles never do.
@@ -37,6 +38,8 @@ RUN = 4
 SHORT_RUNS = {3: 15, 2: 5}
 #: Classes in a list that are all compared with each other at once.
 SHORT_LIST = 8
+#: Members of a longer list that the others are compared with first.
+CENTRES = 8
 #: By how much a sketch may underestimate the similarity: four standard deviations.
 SLACK = 0.2
 
@@ -141,12 +144,12 @@ def _class_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -
         return a.join(b, "key").where(_similar_sizes(percent) & on).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
     short, long = lists.where(F.col("length") <= SHORT_LIST), lists.where(F.col("length") > SHORT_LIST)
-    # a text that others were copied from shares the most runs with all of them, so it is the best one to compare with
-    reach = long.groupBy("node").agg(F.sum("length").alias("reach"))
-    centres = (
-        long.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node", "n")).alias("top")).select("key", "top.node", "top.n")
-    )
-    first = pairs(short, short, F.col("a") < F.col("b")).union(pairs(centres, long, F.lit(True))).distinct()
+    # texts that others were copied from share the most runs with all of them, so they are the best to compare with
+    reach = long.groupBy("node").agg(F.sum("length").alias("reach"), F.max(F.struct("length", "key")).alias("longest"))
+    ranked = long.join(reach, "node")
+    centres = top_per_group(ranked, ["key"], [F.desc("reach"), F.col("node")], CENTRES).select("key", "node", "n")
+    members = ranked.where(F.col("key") == F.col("longest.key")).select("key", "node", "n")
+    first = pairs(short, short, F.col("a") < F.col("b")).union(pairs(centres, members, F.lit(True))).distinct()
     links = _alike(first, classes, docs, size, percent)
     roots = components(links)
     placed = long.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
