@@ -21,7 +21,7 @@ def test_java_double_repr():
         (1e7, "1.0E7"),
         (9999999.999, "9999999.999"),
         (0.0, "0.0"),
-        (-0.0, "-0.0"),
+        (-0.0, "0.0"),
         (1e23, "1.0E23"),
         (2.0e7, "2.0E7"),
         (625000106.25, "6.2500010625E8"),

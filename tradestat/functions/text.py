@@ -21,13 +21,13 @@ from pyspark.sql import types as T
 
 
 def java_double_repr(x: float) -> str:
-    """Java-style text of one double (shortest round-trip digits)."""
+    """Java-style text of one double (shortest round-trip digits); negative zero prints as zero."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
         return "Infinity" if x > 0 else "-Infinity"
     if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+        return "0.0"
     sign = "-" if x < 0 else ""
     _, digits, exponent = Decimal(repr(abs(x))).as_tuple()
     text = "".join(str(d) for d in digits).rstrip("0") or "0"

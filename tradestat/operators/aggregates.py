@@ -1,12 +1,11 @@
 """Aggregate expressions with exact arithmetic on prices.
 
 Prices are doubles. Summing doubles in row order loses precision once a total
-passes 2^53 and makes the result depend on partitioning, so value totals and
-means go through ``decimal(38, 10)``: the sum is exact (up to 10^28) and a
-mean is the exact sum divided by the count, rounded once to a double.
-NaN counts as a missing price everywhere. A group holding an infinite price
-has no exact decimal sum; it falls back to double arithmetic, which gives
-the infinite (or NaN) result IEEE arithmetic defines.
+passes 2^53 and makes the result depend on partitioning, so totals go through
+``decimal(38, 10)`` wherever every value of the group is exact in it, as whole
+numbers and amounts with a few decimals below 10^28 are. A group with another
+value (very large, very small or infinite), or with a total beyond the decimal
+range, is summed as doubles, so that no value is lost. NaN counts as missing.
 """
 
 from __future__ import annotations
@@ -20,20 +19,32 @@ from tradestat.functions.numbers import not_nan
 EXACT = T.DecimalType(38, 10)
 
 
-def _has_infinity(value: Column) -> Column:
-    return F.coalesce(F.max(F.abs(value) == F.lit(float("inf"))), F.lit(False))
+def _exact(value: Column) -> tuple[Column, Column]:
+    """The values as decimals, and whether the group has one that this changes."""
+    exact = value.try_cast(EXACT)
+    changed = value.isNotNull() & ~F.coalesce(exact.cast("double") == value, F.lit(False))
+    return exact, F.coalesce(F.max(changed), F.lit(False))
 
 
 def exact_sum(value: Column) -> Column:
-    """Sum of the non-NULL, non-NaN values, exact; NULL when there are none."""
+    """Sum of the non-NULL, non-NaN values; NULL when there are none."""
     kept = not_nan(value)
-    return F.when(_has_infinity(kept), F.sum(kept)).otherwise(F.sum(kept.try_cast(EXACT)).cast("double"))
+    exact, changed = _exact(kept)
+    return F.when(changed, F.sum(kept)).otherwise(F.coalesce(F.try_sum(exact).cast("double"), F.sum(kept)))
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of the non-NULL, non-NaN values, rounded once; NULL when there are none."""
+    """Mean of the non-NULL, non-NaN values, rounded once where the sum is exact; NULL when there are none.
+
+    A sum that fits a double is divided as one. A longer one is divided as a
+    decimal, whose digits after the point suffice for means of that size.
+    """
     kept = not_nan(value)
-    return F.when(_has_infinity(kept), F.avg(kept)).otherwise(F.avg(kept.try_cast(EXACT)).cast("double"))
+    exact, changed = _exact(kept)
+    total = F.try_sum(exact)
+    fits = total.cast("double").try_cast(EXACT) == total
+    as_double = F.try_divide(F.coalesce(total.cast("double"), F.sum(kept)), F.count(kept))
+    return F.when(changed, F.avg(kept)).when(F.coalesce(fits, F.lit(True)), as_double).otherwise(F.try_avg(exact).cast("double"))
 
 
 def finite_max(value: Column) -> Column:
