@@ -52,6 +52,14 @@ def test_top_commodity_two_stages_and_resume(spark, lines, work):
     ]
 
 
+def test_stage_of_another_year_or_input_is_not_reused(spark, lines, work):
+    first = files.top_commodity_job(spark, lines, f"{work}/stage", None, year=2016).collect()
+    other = files.top_commodity_job(spark, lines, f"{work}/stage", None, year=2015).collect()
+    assert other == files.top_commodity_job(spark, lines, f"{work}/fresh", None, year=2015).collect() != first
+    more = lines.union(lines_frame(spark, ["Chile;2016;999999;New;Export;1;1;Number of items;100000;x"], "late.csv"))
+    assert "999999" in {r["commodity_code"] for r in files.top_commodity_job(spark, more, f"{work}/stage", None, year=2016).collect()}
+
+
 def test_all_reports(spark, lines, work):
     result = files.run_all_reports(spark, lines, f"{work}/reports", f"{work}/parsed")
     assert result.ok and not result.errors

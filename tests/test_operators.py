@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tradestat.functions.names import normal_name_of
+from tradestat.operators.aggregates import exact_mean, exact_sum
 from tradestat.operators.heavy_hitters import heavy_hitters
 from tradestat.operators.quantiles import exact_quantiles, quantiles_by_group
 from tradestat.operators.ranking import top_per_group
@@ -16,7 +18,8 @@ from tradestat.operators.revisions import merge_revisions
 from tradestat.operators.trimming import trim_values, trimmed_mean, trimmed_mean_distributed
 from tradestat.plans import analytics, quality, statistics
 from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS
-from tradestat.sources.tables import trade_records, trade_revisions
+from tradestat.sources.staging import read_stage, write_stage
+from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions
 
 
 def skewed_values(seed=3):
@@ -202,7 +205,7 @@ def test_approx_median_rank_bound(spark, data_dir):
 
 
 def test_stratified_sample(spark, data_dir):
-    trades = trade_records(spark, os.path.join(data_dir, "sf0.1"))
+    trades = numbered_trade_records(spark, os.path.join(data_dir, "sf0.1"))
     sample = statistics.stratified_trade_sample(trades, 0.01, seed=3)
     first = sample.collect()
     assert_same_rows(statistics.stratified_trade_sample(trades, 0.01, seed=3).collect(), first)
@@ -213,7 +216,37 @@ def test_stratified_sample(spark, data_dir):
     for key, n in counts.items():
         bound = 4 * math.sqrt(n * 0.01 * 0.99) + 2
         assert abs(kept.get(key, 0) - n * 0.01) <= bound, key
-
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        again = numbered_trade_records(spark, os.path.join(data_dir, "sf0.1"))
+        assert_same_rows(statistics.stratified_trade_sample(again, 0.01, seed=3).collect(), first)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize(
+    ("values", "total", "mean"),
+    [
+        ([7.0, 7.0, 8.0], 22.0, 7.333333333333333),
+        ([1e29, 5.0], 1e29, 5e28),
+        ([4e-11, 4e-11], 8e-11, 4e-11),
+        ([9e27] * 20, 1.8e29, 9e27),
+        ([float("inf"), 1.0], float("inf"), float("inf")),
+        ([None, float("nan")], None, None),
+    ],
+)
+def test_sums_and_means_lose_no_value(spark, values, total, mean):
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    found = rows.agg(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()
+    assert tuple(found) == pytest.approx((total, mean), rel=1e-15) if total is not None else tuple(found) == (None, None)
+
+
+def test_staged_text_keeps_tabs_and_line_ends(spark, work):
+    rows = [("a\tb", 1), ("50%09", 2), ("x\ny", 3), (None, 4)]
+    frame = spark.createDataFrame(rows, "code string, n long")
+    write_stage(frame, f"{work}/stage")
+    assert_same_rows(read_stage(spark, f"{work}/stage", frame.schema).collect(), rows)
 
 def test_country_name_variants(spark):
     # Made-up names: composed and decomposed accents, case and outer spaces.

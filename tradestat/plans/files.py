@@ -149,6 +149,13 @@ def stage_commodity_flow_totals(
     return read_stage(spark, stage_path, STAGE_SCHEMA)
 
 
+def _input_key(lines: DataFrame, year: int) -> str:
+    """Names a year and the set of delivered files; a further or newer file gives another name."""
+    files = lines.select("file_name", "arrived_at").distinct()
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "arrived_at"))).first()
+    return f"{year}-{count}-{(digest or 0) & (2**64 - 1):016x}"
+
+
 def top_commodity_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -159,15 +166,17 @@ def top_commodity_job(
 ) -> DataFrame | None:
     """Job 3 in two stages, resumable between them.
 
-    Stage 1 runs only when ``stage_root`` holds no complete attempt; stage 2
-    reads the staged totals, never the files. With ``stop_after_stage_1`` the
+    Stage 1 runs only when ``stage_root`` holds no complete attempt for the same
+    year and the same delivered files; stage 2 reads the staged totals, never
+    the files. With ``stop_after_stage_1`` the
     job ends once the staging folder is complete and returns None.
     """
     if output is not None:
         require_absent(spark, output)
-    staged = completed_attempt(spark, stage_root)
+    key = _input_key(lines, year)
+    staged = completed_attempt(spark, stage_root, key)
     if staged is None:
-        staged = new_attempt(stage_root)
+        staged = new_attempt(stage_root, key)
         stage_commodity_flow_totals(spark, lines, staged, year)
     if stop_after_stage_1:
         return None

@@ -52,8 +52,10 @@ def heavy_hitter_commodities_per_flow(
 def stratified_trade_sample(trades: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each row (every copy separately) kept independently with probability ``fraction``.
 
-    Bernoulli sampling keeps the fraction within every (year, flow) stratum
-    without a shuffle; the per-partition generators are seeded from ``seed``,
-    so the same input and seed give the same sample.
+    ``trades`` numbers its rows in the column ``row_key`` (see
+    ``numbered_trade_records``). A hash of seed and number decides, which keeps
+    the fraction within every (year, flow) stratum without a shuffle and gives
+    the same sample however the table is split into tasks.
     """
-    return trades.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("row_key")), F.lit(1 << 40))
+    return trades.where(drawn < F.lit(int(fraction * (1 << 40)))).drop("row_key")

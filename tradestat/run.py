@@ -19,7 +19,7 @@ from tradestat.plans import analytics, files, loading, models, quality, report_l
 from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
 from tradestat.sources import lines, report_text, staging, versions
-from tradestat.sources.tables import trade_records, trade_revisions, trade_text
+from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions, trade_text
 
 
 def country_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +250,7 @@ def heavy_hitter_commodities_per_flow(spark: SparkSession, folder: str) -> DataF
 
 def stratified_trade_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% Bernoulli sample of the rows, the same fraction in every (year, flow)."""
-    return statistics.stratified_trade_sample(trade_records(spark, folder))
+    return statistics.stratified_trade_sample(numbered_trade_records(spark, folder))
 
 
 def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFrame:

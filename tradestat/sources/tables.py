@@ -8,6 +8,7 @@ A data folder holds one Parquet file (or folder) per table, named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradestat.schema import LINES_SCHEMA, REVISIONS_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 
@@ -42,6 +43,13 @@ def trade_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TRADE_RECORDS)
 
 
+def numbered_trade_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade records with ``row_key``, made from each row's file and place in it."""
+    rows = spark.read.schema(TRADE_SCHEMA).parquet(table_path(folder, TRADE_RECORDS))
+    key = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("row_key")
+    return rows.select(*TRADE_COLUMNS, key)
+
+
 def trade_text(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TRADE_TEXT)
 
