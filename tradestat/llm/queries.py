@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradestat.llm.exact_copies import exact_copies
+from tradestat.llm.language_model import language_scores
 from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed
 from tradestat.llm.near_copies import near_copies
@@ -62,3 +63,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where personal data stands in its text."""
     found = personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("exact").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely a language model learned from the others finds it."""
+    return language_scores(read_table(spark, folder, "documents"))
