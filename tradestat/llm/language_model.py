@@ -1,20 +1,21 @@
 """Language-model scores by deleted interpolation, beside a word unigram.
 
-The model reads a text as the characters (UTF-8 bytes) of its words with one
-space between them and an end. The chance of a character mixes maximum-likelihood
-estimates from its last two, one and no neighbours and an even share. How much
-each counts depends on how often the context was seen: contexts are put into
-buckets by frequency, and expectation-maximisation finds each bucket's weights
-on counts that were held out from the estimates.
-
-The unigram needs the count of every word in all documents. Words go to buckets
-by their hash, packed with the documents that hold them; there they are counted
-and each document's share of the score is summed up at once.
+A spelling model gives the chance of every word, seen or not, from its
+characters (UTF-8 bytes). It mixes maximum-likelihood estimates that use the last
+two, one and no characters, and an even share. How much each counts depends on
+how often the context was seen: contexts are put into buckets by frequency, and
+expectation-maximisation finds each bucket's weights on counts that were held out
+from the estimates. A token's chance then mixes its share of all tokens with its
+spelling, by a weight found in the same way.
+
+Words are counted over all documents. They go to buckets by their hash, packed
+with the documents that hold them; there they are counted, and each document's
+part of the scores is summed up at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradestat.llm.storage import written
-from tradestat.llm.words import find_words, hash_words, lower_ascii, text_of, text_slices
+from tradestat.llm.words import WORD, Texts, Words, find_words, hash_words, lower_ascii, text_of, text_slices
 
 #: Documents are dealt by a checksum of their id: one part is never learned from, another one sets the weights.
 PARTS, HELD_OUT, WEIGHING = 7, 2, 3
 #: Bytes of text whose words share a bucket, and of a slice that is packed at once.
 BUCKET_BYTES = 16 << 20
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 4 << 20
 
-_END = 0x0A
+_END, _GAP = 0x0A, 0x20
 _END_WORD = np.uint64(0x243F6A8885A308D3)
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -41,9 +42,9 @@ def part_of(doc_id: Column) -> Column:
 
 
 def _symbols(text: bytes | None) -> np.ndarray:
-    """The text as the model reads it, after two ends that serve as first context."""
+    """The text as the spelling model reads it: two gaps before each word and before the end."""
     words = (text or b"").translate(_LOWER).split()
-    return np.frombuffer(b"\n\n" + b" ".join(words) + b"\n", np.uint8).astype(np.int64)
+    return np.frombuffer(b"  ".join([b"", *words, b"\n"]), np.uint8).astype(np.int64)
 
 
 def trigram_counts(docs: DataFrame) -> np.ndarray:
@@ -75,7 +76,7 @@ def interpolated(counts: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.n
     trigram, n, held = counts.T if len(counts) else np.zeros((3, 0), np.int64)
     a, b, c = trigram >> 16, trigram >> 8 & 255, trigram & 255
     number = np.zeros(256, np.int64)
-    used = np.unique(np.concatenate([a, b, c, [_END, 0x20]]))
+    used = np.unique(np.concatenate([a, b, c, [_END, _GAP]]))
     number[used] = np.arange(1, len(used) + 1)
     size = len(used) + 1
     table, dev = np.zeros((2, size, size, size), np.float32)
@@ -103,80 +104,148 @@ def interpolated(counts: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.n
     return number, table
 
 
-def _model_scores(docs: DataFrame) -> DataFrame:
-    number, table = interpolated(trigram_counts(docs))
+def _spelled(data: np.ndarray, words: Words, spelling: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 of the chance of each word's spelling, with the gap after it."""
+    number, table = spelling
+    size, gap = len(table), int(number[_GAP])
+    symbol = number[data].astype(np.int32)
+    last, before = np.full((2, len(data) + 1), gap, np.int32)
+    last[1:] = symbol
+    last[words.start] = gap
+    before[1:] = last[:-1]
+    before[words.start] = gap
+    steps = np.zeros(len(data) + 1)
+    np.cumsum(table.ravel()[(before[:-1] * size + last[:-1]) * size + symbol], out=steps[1:])
+    end = words.end - 1
+    return steps[words.end] - steps[words.start] + table[last[end], symbol[end], gap]
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _tokens(texts: Texts, spelling: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and spelling of every token of a slice, sorted by hash and text."""
+    data = lower_ascii(texts.data)
+    words = find_words(data, texts.bounds)
+    n = len(texts.bounds) - 1
+    number, table = spelling
+    end = table[number[_GAP], number[_GAP], number[_END]]
+    hashes = np.concatenate([hash_words(data, words), np.full(n, _END_WORD)])
+    owner = np.concatenate([text_of(words), np.arange(n)])
+    order = np.lexsort((owner, hashes))
+    return hashes[order], owner[order], np.append(_spelled(data, words, spelling), np.full(n, end))[order].astype(np.float32)
+
+
+def _firsts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    other = np.ones(len(columns[0]), bool)
+    other[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return np.flatnonzero(other)
+
+
+def _by_bucket(hashes: np.ndarray, buckets_log2: int) -> Iterator[tuple[int, int, int]]:
+    """Each bucket of sorted hashes with its range."""
+    bucket = (hashes >> np.uint64(64 - buckets_log2)).astype(np.int64)
+    first = _firsts(bucket) if len(bucket) else np.zeros(0, np.int64)
+    yield from zip(bucket[first].tolist(), first.tolist(), [*first[1:].tolist(), len(bucket)])
+
+
+def _packs(rows: list[tuple], names: Sequence[str]) -> pa.RecordBatch:
+    kinds = [pa.int64(), *[pa.binary()] * len(names)]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["bucket", *names])
+
+
+def _part() -> Column:
+    return part_of(F.col("doc_id")).cast("int").alias("part")
+
+
+def word_statistics(docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int) -> tuple[int, int, float]:
+    """Tokens learned from, distinct ones, and the weight of a token's own share against its spelling."""
+    arrays = {"words": np.uint64, "n": np.int32, "held": np.int32, "spelled": np.float32}
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, scores = [], []
-            for text in batch.column("text"):
-                s = number[_symbols(text.as_py())]
-                tokens.append(len((text.as_py() or b"").split()) + 1)
-                scores.append(float(table[s[:-2], s[1:-1], s[2:]].sum(dtype=float)))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("doc_id", "text_key", "held_out")), pa.array(tokens, pa.int64()), pa.array(scores)],
-                ["doc_id", "text_key", "held_out", "n_tokens", "score"],
-            )
-
-    rows = docs.select("doc_id", _text_key(), (part_of(F.col("doc_id")) == HELD_OUT).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    return rows.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        scored, "doc_id long, text_key long, held_out boolean, n_tokens long, score double"
-    )
+            part = batch.column("part").to_numpy()
+            for texts in text_slices(batch.column("text"), PACKED_BYTES):
+                hashes, owner, spelled = _tokens(texts, spelling)
+                weighing = part[texts.rows][owner] == WEIGHING
+                first = _firsts(hashes)
+                held = np.add.reduceat(weighing.astype(np.int64), first)
+                values = (hashes[first], np.diff(np.append(first, len(hashes))) - held, held, spelled[first])
+                yield _packs(
+                    [
+                        (bucket, *(x[low:high].astype(kind).tobytes() for x, kind in zip(values, arrays.values())))
+                        for bucket, low, high in _by_bucket(values[0], buckets_log2)
+                    ],
+                    list(arrays),
+                )
+
+    def compared(table: pa.Table) -> pa.Table:
+        words, n, held, spelled = (np.frombuffer(b"".join(table.column(x).to_pylist()), kind) for x, kind in arrays.items())
+        _, first, word = np.unique(words, return_index=True, return_inverse=True)
+        n, held = np.bincount(word, n), np.bincount(word, held)
+        ratio = np.where(n > 0, np.round(8 * (np.log2(np.maximum(n, 1)) - spelled[first] / np.log10(2))), -1)
+        step, at = np.unique(ratio.astype(np.int64), return_inverse=True)
+        totals = {"step": [None], "held": [0], "n": [int(n.sum())], "tokens": [int((n + held).sum())], "distinct": [len(n)]}
+        none = np.zeros(len(step), np.int64)
+        rows = {"step": step, "held": np.bincount(at, held).astype(np.int64), "n": none, "tokens": none, "distinct": none}
+        return pa.concat_tables([pa.table(totals).cast(_STATISTICS), pa.table(rows).cast(_STATISTICS)])
+
+    learned = docs.where(part_of(F.col("doc_id")) != HELD_OUT).select(_part(), "text")
+    packs = learned.mapInArrow(packed, "bucket long, " + ", ".join(f"{x} binary" for x in arrays))
+    found = packs.groupBy("bucket").applyInArrow(compared, ", ".join(f"{x} long" for x in _STATISTICS.names))
+    sums = found.groupBy("step").agg(*(F.sum(x).alias(x) for x in _STATISTICS.names[1:])).orderBy("step").collect()
+    totals = next((row for row in sums if row["step"] is None), {"n": 0, "tokens": 0, "distinct": 0})
+    steps = np.array([(row["step"], row["held"]) for row in sums if row["step"] is not None], float).reshape(-1, 2)
+    odds = np.where(steps[:, 0] >= 0, 2 ** (steps[:, 0] / 8), 0) / max(totals["n"], 1)
+    own = 0.5
+    for _ in range(100):
+        own = (np.sum(steps[:, 1] * own * odds / (own * odds + 1 - own)) + 1) / (steps[:, 1].sum() + 2)
+    return totals["tokens"], totals["distinct"], float(own)
+
+
+_STATISTICS = pa.schema([(x, pa.int64()) for x in ("step", "held", "n", "tokens", "distinct")])
 
 
 def _text_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("text_key")
 
 
-def _unigram_sums(docs: DataFrame, buckets_log2: int) -> DataFrame:
-    """Per text and bucket, the sum of log10(count + 1) and the known words; in rows without text, the bucket's totals."""
-    arrays = {"keys": np.int64, "learned": np.bool_, "words": np.uint64, "sizes": np.int32, "docs": np.int32, "counts": np.int32}
+def _score_sums(
+    docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int, tokens: int, own: float
+) -> DataFrame:
+    """Per text: known tokens, the sum of log10(count + 1), and the model's score."""
+    arrays = {"keys": np.int64, "learned": np.bool_, "words": np.uint64, "spelled": np.float32, "sizes": np.int32, "docs": np.int32, "counts": np.int32}
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, learned = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("text_key", "learned"))
+            keys, learned = batch.column("text_key").to_numpy(), batch.column("part").to_numpy() != HELD_OUT
             for texts in text_slices(batch.column("text"), PACKED_BYTES):
-                data = lower_ascii(texts.data)
-                words = find_words(data, texts.bounds)
-                n = len(texts.bounds) - 1
-                hashes = np.concatenate([hash_words(data, words), np.full(n, _END_WORD)])
-                owner = np.concatenate([text_of(words), np.arange(n)])
-                order = np.lexsort((owner, hashes))
-                hashes, owner = hashes[order], owner[order]
-                other = np.ones(len(hashes), bool)
-                other[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                first = np.flatnonzero(other)
-                counts, hashes, owner = np.diff(np.append(first, len(other))), hashes[first], owner[first]
-                bucket = (hashes >> np.uint64(64 - buckets_log2)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(bucket)) + 1
+                hashes, owner, spelled = _tokens(texts, spelling)
+                first = _firsts(hashes, owner)
+                counts, hashes, owner, spelled = np.diff(np.append(first, len(hashes))), hashes[first], owner[first], spelled[first]
                 rows = []
-                for low, high in zip([0, *cuts], [*cuts, len(bucket)]):
-                    own, start = np.unique(hashes[low:high], return_index=True)
+                for bucket, low, high in _by_bucket(hashes, buckets_log2):
+                    word = low + _firsts(hashes[low:high])
                     found, docs_at = np.unique(owner[low:high], return_inverse=True)
                     found = found + texts.rows.start
-                    values = (keys[found], learned[found], own, np.diff(np.append(start, high - low)), docs_at, counts[low:high])
-                    rows.append((int(bucket[low]), *(x.astype(kind).tobytes() for x, kind in zip(values, arrays.values()))))
-                kinds = [pa.int64(), *[pa.binary()] * len(arrays)]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["bucket", *arrays])
+                    values = (keys[found], learned[found], hashes[word], spelled[word], np.diff(np.append(word, high)), docs_at, counts[low:high])
+                    rows.append((bucket, *(x.astype(kind).tobytes() for x, kind in zip(values, arrays.values()))))
+                yield _packs(rows, list(arrays))
 
     def summed(table: pa.Table) -> pa.Table:
         part = {name: [np.frombuffer(x.as_py(), kind) for x in table.column(name)] for name, kind in arrays.items()}
         shift = np.cumsum([0, *map(len, part["keys"])])
         docs_at = np.concatenate([x + at for x, at in zip(part["docs"], shift)])
-        keys, learned, words, sizes, counts = (np.concatenate(part[x]) for x in ("keys", "learned", "words", "sizes", "counts"))
-        _, word = np.unique(words, return_inverse=True)
+        keys, learned, words, spelled, sizes, counts = (np.concatenate(part[x]) for x in arrays if x != "docs")
+        _, first, word = np.unique(words, return_index=True, return_inverse=True)
         word = np.repeat(word, sizes)
-        total = np.bincount(word, counts * learned[docs_at])
-        known = np.bincount(docs_at, counts * (total > 0)[word], minlength=len(keys)).astype(np.int64)
-        sums = np.bincount(docs_at, counts * np.log10(total + 1)[word], minlength=len(keys))
-        row = {"text_key": pa.array([None, *keys.tolist()], pa.int64()), "logs": np.append(0.0, sums), "n_known": np.append(0, known)}
-        row |= {name: np.append(int(x), np.zeros(len(keys), np.int64)) for name, x in (("tokens", total.sum()), ("distinct", (total > 0).sum()))}
-        return pa.table(row)
+        total = np.bincount(word, counts * learned[docs_at], minlength=len(first))
+        chance = own * total / max(tokens, 1) + (1 - own) * 10.0 ** spelled[first].astype(float)
+        values = {"n_known": total > 0, "logs": np.log10(total + 1), "score": np.log10(np.maximum(chance, 1e-300))}
+        sums = {name: np.bincount(docs_at, counts * x[word], minlength=len(keys)) for name, x in values.items()}
+        return pa.table({"text_key": keys, **sums, "n_known": sums["n_known"].astype(np.int64)})
 
-    rows = docs.select(_text_key(), (part_of(F.col("doc_id")) != HELD_OUT).alias("learned"), "text")
-    packs = rows.mapInArrow(packed, "bucket long, " + ", ".join(f"{x} binary" for x in arrays))
-    found = packs.groupBy("bucket").applyInArrow(summed, "text_key long, logs double, n_known long, tokens long, distinct long")
-    return found.groupBy("text_key").agg(*(F.sum(x).alias(x) for x in ("logs", "n_known", "tokens", "distinct")))
+    packs = docs.select(_text_key(), _part(), "text").mapInArrow(packed, "bucket long, " + ", ".join(f"{x} binary" for x in arrays))
+    found = packs.groupBy("bucket").applyInArrow(summed, "text_key long, n_known long, logs double, score double")
+    return found.groupBy("text_key").agg(*(F.sum(x).alias(x) for x in ("n_known", "logs", "score")))
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -190,18 +259,18 @@ def language_scores(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets_log2 = max(4, int(size // BUCKET_BYTES).bit_length())
-    sums = written(_unigram_sums(docs, buckets_log2), "unigram-sums")
-    totals = sums.where("text_key is null").select("tokens", "distinct").first() or (0, 0)
-    scored = written(_model_scores(docs), "model-scores")
-    copies = scored.groupBy("text_key").agg(F.count("*").alias("copies"))
-    found = sums.join(copies, "text_key").select("text_key", F.col("logs") / F.col("copies"), F.expr("n_known div copies"))
-    found = found.toDF("text_key", "logs", "n_known")
-    return scored.join(found, "text_key").select(
+    spelling = interpolated(trigram_counts(docs))
+    tokens, distinct, own = word_statistics(docs, spelling, buckets_log2)
+    n_tokens = (F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1).cast("long").alias("n_tokens")
+    rows = written(docs.select("doc_id", _text_key(), (_part() == HELD_OUT).alias("held_out"), n_tokens), "scored-documents")
+    copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"))
+    sums = _score_sums(docs, spelling, buckets_log2, tokens, own).join(copies, "text_key")
+    return rows.join(sums, "text_key").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        "n_known",
-        F.lit(totals[0]).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(totals[0] + totals[1] + 1)))).alias("base_score"),
-        "score",
+        F.expr("n_known div copies").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") / F.col("copies") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
+        (F.col("score") / F.col("copies")).alias("score"),
     )
