@@ -182,7 +182,7 @@ def word_statistics(docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], bu
         _, first, word = np.unique(words, return_index=True, return_inverse=True)
         n, held = np.bincount(word, n), np.bincount(word, held)
         ratio = np.where(n > 0, np.round(8 * (np.log2(np.maximum(n, 1)) - spelled[first] / np.log10(2))), -1)
-        step, at = np.unique(ratio.astype(np.int64), return_inverse=True)
+        step, at = np.unique(np.minimum(ratio, 8_000).astype(np.int64), return_inverse=True)  # 2**1000 is certain enough
         totals = {"step": [None], "held": [0], "n": [int(n.sum())], "tokens": [int((n + held).sum())], "distinct": [len(n)]}
         none = np.zeros(len(step), np.int64)
         rows = {"step": step, "held": np.bincount(at, held).astype(np.int64), "n": none, "tokens": none, "distinct": none}
