@@ -29,6 +29,8 @@ from tradestat.llm.words import WORD, Texts, Words, find_words, hash_words, lowe
 PARTS, HELD_OUT, WEIGHING = 7, 2, 3
 #: Bytes of text whose words share a bucket, and of a slice that is packed at once.
 BUCKET_BYTES = 16 << 20
+#: Small inputs also get 2**6 buckets, so that every core has some.
+LEAST_BUCKETS_LOG2 = 6
 PACKED_BYTES = 4 << 20
 
 _END, _GAP = 0x0A, 0x20
@@ -258,7 +260,7 @@ def language_scores(docs: DataFrame) -> DataFrame:
     they occur and score alike. An empty table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets_log2 = max(4, int(size // BUCKET_BYTES).bit_length())
+    buckets_log2 = max(LEAST_BUCKETS_LOG2, int(size // BUCKET_BYTES).bit_length())
     spelling = interpolated(trigram_counts(docs))
     tokens, distinct, own = word_statistics(docs, spelling, buckets_log2)
     n_tokens = (F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1).cast("long").alias("n_tokens")
