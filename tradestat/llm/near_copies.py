@@ -9,9 +9,11 @@ common phrase alone gives few. Sketches of the union estimate the similarity of
 the candidates, and the whole sets confirm it.
 
 A list of thousands of near copies would give millions of pairs. So the members
-of long lists are first compared with one of them only; what lies in one
-component then needs no further comparison, and only members of different
-components are paired.
+of long lists are first compared with one of them only, the list's centre. All
+lists with one centre then form a bundle. Members that are not yet in the
+centre's component are compared with the whole bundle in blocks: a task counts
+what the sets of two blocks share as a matrix product and returns only which
+components belong together, so no table of pairs arises.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tradestat.llm.components import components
 from tradestat.llm.storage import written
-from tradestat.llm.words import find_words, hash_runs, hash_words, lower_ascii, text_slices
+from tradestat.llm.words import Texts, find_words, hash_runs, hash_words, lower_ascii, text_slices
 
 #: Hash values in a sketch, and consecutive ones that make a list. At a similarity of 0.8 two sets
 #: miss each other with a probability of about 0.8 ** SKETCH; sets of up to SKETCH shingles never do.
@@ -37,24 +39,33 @@ RUN = 4
 SHORT_RUNS = {3: 15, 2: 5}
 #: Classes in a list that are all compared with each other at once.
 SHORT_LIST = 8
+#: Members of a bundle in one block, and their shingles, on average.
+BLOCK = 256
+BLOCK_SHINGLES = 1 << 20
+#: Shingles in one step of the matrix product.
+STEP = 1 << 13
 #: By how much a sketch may underestimate the similarity: four standard deviations.
 SLACK = 0.2
 
 SKETCHES = "doc_id long, text_key long, n_shingles long, set_hash binary, sketch array<long>"
 
 
+def _shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles."""
+    data = lower_ascii(texts.data)
+    words = find_words(data, texts.bounds)
+    hashes = hash_words(data, words)
+    ends = zip(words.first, words.first[1:])
+    return [np.unique(hash_runs(hashes[low:high], min(size, high - low))) if high > low else hashes[:0] for low, high in ends]
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """Per document, the number, the digest and the smallest hashes of its shingles."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                data = lower_ascii(texts.data)
-                words = find_words(data, texts.bounds)
-                hashes = hash_words(data, words)
-                sets = []
-                for low, high in zip(words.first, words.first[1:]):
-                    sets.append(np.unique(hash_runs(hashes[low:high], min(size, high - low))) if high > low else hashes[:0])
+                sets = _shingle_sets(texts, size)
                 ends = np.cumsum([0, *(min(len(x), SKETCH) for x in sets)])
                 smallest = np.concatenate([x[:SKETCH] for x in sets])
                 rows = batch.slice(texts.rows.start, texts.rows.stop - texts.rows.start)
@@ -129,6 +140,82 @@ def _similar_sizes(percent: int) -> Column:
     return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("a") != F.col("b"))
 
 
+def _shared(sets: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+    """How many values each set named by ``left`` shares with every set."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[value] > 1
+    owner, value = owner[common], (np.cumsum(times > 1) - 1)[value[common]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    both = np.zeros((len(left), len(sets)))
+    for low in range(0, int(value[-1]) + 1 if len(value) else 0, STEP):
+        step = slice(*np.searchsorted(value, [low, low + STEP]))
+        holds = np.zeros((len(sets), STEP), np.float32)
+        holds[owner[step], value[step] - low] = 1
+        both += holds[left] @ holds.T
+    return both
+
+
+def _joined(alike: np.ndarray, left: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """The smallest root that links lead to from each member; ``alike`` has a row for each one of ``left``."""
+    none = np.iinfo(np.int64).max
+    while True:
+        least = root.copy()
+        least[left] = np.minimum(root[left], np.where(alike, root, none).min(1))
+        least = np.minimum(least, np.where(alike, least[left][:, None], none).min(0))
+        if (least == root).all():
+            return root
+        root = least
+
+
+def _bundle_links(bundles: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between components that have similar sets in one bundle.
+
+    Members outside the centre's component make the rows of a grid of blocks and
+    all members its columns; each cell of the grid is one group for a task.
+    """
+    homes = roots.select(F.col("node").alias("centre"), F.col("root").alias("home"))
+    placed = (
+        bundles.join(roots, "node", "left")
+        .join(homes, "centre", "left")
+        .join(classes.select("node", "text_key", "n_shingles"), "node")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("apart", F.col("root") != F.coalesce("home", "centre"))
+    )
+    placed = written(placed.select("centre", "node", "root", "text_key", "n_shingles", "apart"), "bundles")
+
+    def blocks(members: Column) -> Column:
+        n, shingles = F.count(F.when(members, 1)), F.sum(F.when(members, F.col("n_shingles")))
+        return F.greatest(F.ceil(n / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+    grids = placed.groupBy("centre").agg(blocks(F.col("apart")).alias("height"), blocks(F.lit(True)).alias("width")).where("height > 0")
+    placed = placed.join(grids, "centre")
+    cell = ["centre", "node", "root", "text_key"]
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = placed.where("apart").select(*cell, F.lit(True).alias("left"), dealt("height").alias("i"), every("width").alias("j"))
+    right = placed.select(*cell, F.lit(False).alias("left"), every("height").alias("i"), dealt("width").alias("j"))
+    texts = docs.select(_text_key(), "text")
+
+    def compared(members: pa.Table) -> pa.Table:
+        sets = [x for texts in text_slices(members.column("text")) for x in _shingle_sets(texts, size)]
+        left = np.flatnonzero(members.column("left").to_numpy())
+        root = members.column("root").to_numpy()
+        both, n = _shared(sets, left), np.array([len(x) for x in sets])
+        least = _joined(100 * both >= percent * (n[left][:, None] + n - both), left, root) if len(left) else root
+        links = np.unique(np.stack([root, least])[:, root != least], axis=1)
+        return pa.table({"a": links[0], "b": links[1]})
+
+    cells = left.union(right).join(texts, "text_key").select("centre", "i", "j", "left", "root", "text")
+    return written(cells.groupBy("centre", "i", "j").applyInArrow(compared, "a long, b long"), "bundle-links")
+
+
 def _class_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all classes with similar sets."""
     postings = classes.select("node", F.col("n_shingles").alias("n"), F.explode(_list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
@@ -149,12 +236,8 @@ def _class_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -
     first = pairs(short, short, F.col("a") < F.col("b")).union(pairs(centres, long, F.lit(True))).distinct()
     links = _alike(first, classes, docs, size, percent)
     roots = components(links)
-    placed = long.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_lists = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    placed = written(placed.join(open_lists, "key").select("key", "node", "n", "root"), "open-lists")
-    rest = pairs(placed, placed, (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))).distinct()
-    more = _alike(rest.join(first, ["a", "b"], "left_anti"), classes, docs, size, percent)
-    return links.union(more)
+    bundles = long.join(centres.select("key", F.col("node").alias("centre")), "key").select("centre", "node").distinct()
+    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_bundle_links(bundles, roots, classes, docs, size, percent))
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
