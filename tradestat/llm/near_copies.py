@@ -99,21 +99,31 @@ def _list_keys(sketch: Column, n: Column) -> Column:
     return F.array_distinct(F.concat(of_length(RUN), *short))
 
 
-def _alike(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of classes whose sets are similar: by their sketches first, then as a whole."""
+def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of classes whose sketches look similar, with the keys of their texts."""
     for side in "ab":
         found = classes.select(F.col("node").alias(side), F.struct("sketch", "text_key").alias(f"of_{side}"))
         pairs = pairs.join(found, side)
     shared = F.array_intersect("of_a.sketch", "of_b.sketch")
     union = F.slice(F.array_sort(F.array_union("of_a.sketch", "of_b.sketch")), 1, SKETCH)
     estimate = F.size(F.array_intersect(union, shared)) / F.size(union)
-    pairs = written(
+    return written(
         pairs.where(estimate >= percent / 100 - SLACK).select(
             "a", "b", F.col("of_a.text_key").alias("key_a"), F.col("of_b.text_key").alias("key_b")
         ),
         "candidates",
     )
-    texts = docs.select(_text_key(), F.col("text").cast("binary").alias("text"))
+
+
+def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts that comparisons need, taken from the documents once."""
+    keys = written(keys.distinct(), "text-keys")
+    return written(docs.select(_text_key(), "text").join(keys, "text_key", "left_semi"), "texts")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The candidates ``a, b`` whose whole sets are similar."""
+    texts = texts.select("text_key", F.col("text").cast("binary").alias("text"))
     for side in "ab":
         pairs = pairs.join(texts.select(F.col("text_key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}")), f"key_{side}")
 
@@ -169,7 +179,7 @@ def _joined(alike: np.ndarray, left: np.ndarray, root: np.ndarray) -> np.ndarray
         root = least
 
 
-def _bundle_links(bundles: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _bundle_links(bundles: DataFrame, roots: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` between components that have similar sets in one bundle.
 
     Members outside the centre's component make the rows of a grid of blocks and
@@ -201,10 +211,9 @@ def _bundle_links(bundles: DataFrame, roots: DataFrame, classes: DataFrame, docs
 
     left = placed.where("apart").select(*cell, F.lit(True).alias("left"), dealt("height").alias("i"), every("width").alias("j"))
     right = placed.select(*cell, F.lit(False).alias("left"), every("height").alias("i"), dealt("width").alias("j"))
-    texts = docs.select(_text_key(), "text")
 
     def compared(members: pa.Table) -> pa.Table:
-        sets = [x for texts in text_slices(members.column("text")) for x in _shingle_sets(texts, size)]
+        sets = [x for part in text_slices(members.column("text")) for x in _shingle_sets(part, size)]
         left = np.flatnonzero(members.column("left").to_numpy())
         root = members.column("root").to_numpy()
         both, n = _shared(sets, left), np.array([len(x) for x in sets])
@@ -234,10 +243,12 @@ def _class_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -
         long.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", "node", "n")).alias("top")).select("key", "top.node", "top.n")
     )
     first = pairs(short, short, F.col("a") < F.col("b")).union(pairs(centres, long, F.lit(True))).distinct()
-    links = _alike(first, classes, docs, size, percent)
-    roots = components(links)
+    candidates = _candidates(first, classes, percent)
+    members = classes.join(long.select("node").distinct(), "node", "left_semi").select("text_key")
+    texts = _texts(docs, candidates.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).union(members))
+    roots = components(_confirmed(candidates, texts, size, percent))
     bundles = long.join(centres.select("key", F.col("node").alias("centre")), "key").select("centre", "node").distinct()
-    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_bundle_links(bundles, roots, classes, docs, size, percent))
+    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_bundle_links(bundles, roots, classes, texts, size, percent))
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
