@@ -7,9 +7,11 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import PASSAGE, texts
+from tradestat.llm import near_copies as near_copy_module
 from tradestat.llm.exact_copies import exact_copies, without_copies
 from tradestat.llm.language_model import language_scores
 from tradestat.llm.licence_texts import LICENCES
@@ -73,6 +75,21 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_blocks_count_what_sets_share(monkeypatch):
+    monkeypatch.setattr(near_copy_module, "STEP", 7)
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 60, n)).astype(np.uint64) for n in (40, 0, 30, 1, 50)]
+    both = near_copy_module._shared(sets, np.array([0, 3]))
+    for row, i in zip(both, (0, 3)):
+        assert all(row[j] == len(np.intersect1d(sets[i], x)) for j, x in enumerate(sets) if i != j)
+
+
+def test_blocks_join_chains_of_links():
+    # 9 is like 4, and 7 is like both 4 and 2
+    alike = np.array([[0, 1, 0, 0], [0, 1, 1, 0]], bool)
+    assert near_copy_module._joined(alike, np.array([0, 3]), np.array([9, 4, 2, 7])).tolist() == [2, 2, 2, 2]
+
+
 def test_passages_go_from_later_documents(odd_documents):
     found = {r["doc_id"]: r for r in repeated_passages(odd_documents).collect()}
     assert found[4]["kept_text"] == f"start one {PASSAGE} end one"
@@ -106,8 +123,6 @@ def test_pieces_fill_sequences(odd_documents):
 
 
 def test_plan_uses_the_whole_histogram():
-    import numpy as np
-
     histogram = np.random.default_rng(1).integers(0, 500, 129)
     histogram[0] = 0
     used = np.zeros(129, int)

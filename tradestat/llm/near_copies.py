@@ -151,7 +151,7 @@ def _similar_sizes(percent: int) -> Column:
 
 
 def _shared(sets: list[np.ndarray], left: np.ndarray) -> np.ndarray:
-    """How many values each set named by ``left`` shares with every set."""
+    """How many values each set named by ``left`` shares with every other set; with itself it may count fewer."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = times[value] > 1
