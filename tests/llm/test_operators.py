@@ -55,6 +55,13 @@ def test_exact_copies_keep_one_row(odd_documents):
     assert without_copies(odd_documents).count() == len(groups)
 
 
+def test_needed_texts_come_once_each(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)] * 3 + [(None, "no id"), (7, None)], "doc_id long, text string")
+    wanted = docs.where("doc_id % 5 = 0 or doc_id is null").select(near_copy_module._text_key())
+    found = near_copy_module._texts(docs, wanted).collect()
+    assert sorted(x["text"] for x in found) == sorted(["no id", *(f"text {i}" for i in range(0, 200, 5))])
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(5)
     base = [f"w{rng.randrange(400)}" for _ in range(120)]

@@ -46,6 +46,8 @@ BLOCK_SHINGLES = 1 << 20
 STEP = 1 << 13
 #: By how much a sketch may underestimate the similarity: four standard deviations.
 SLACK = 0.2
+#: Bits of the filter that finds the texts to compare: 16 MB.
+FILTER_BITS = 1 << 27
 
 SKETCHES = "doc_id long, text_key long, n_shingles long, set_hash binary, sketch array<long>"
 
@@ -116,9 +118,19 @@ def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 
 def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The texts that comparisons need, taken from the documents once."""
+    """The texts that comparisons need, one row for each key.
+
+    A bitmap of the keys' hashes, of the same size for any input, reaches every
+    task and drops most other texts before the exact join shuffles the rest.
+    """
     keys = written(keys.distinct(), "text-keys")
-    return written(docs.select(_text_key(), "text").join(keys, "text_key", "left_semi"), "texts")
+    slot = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
+    bucket, position = F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot)
+    bitmaps = keys.groupBy(bucket).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    texts = docs.select(_text_key(), "text").withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
+    texts = texts.where(F.getbit(byte, (position % 8).cast("int")) == 1).select("text_key", "text")
+    return written(texts.dropDuplicates(["text_key"]).join(keys, "text_key"), "texts")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
