@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tradestat.functions.names import normal_name_of
 from tradestat.operators.aggregates import exact_mean, exact_sum
+from tradestat.operators.basic import sort_by_key
 from tradestat.operators.heavy_hitters import heavy_hitters
 from tradestat.operators.quantiles import exact_quantiles, quantiles_by_group
 from tradestat.operators.ranking import top_per_group
@@ -98,6 +99,20 @@ def test_trimmed_mean(spark, distributed):
     assert tail["n_rounds"] >= 2
 
 
+def test_equal_large_values_are_no_outliers(spark):
+    df = spark.range(50_001).select(F.lit("g").alias("g"), F.lit(1234567890123.0).alias("v"))
+    expected = [("g", 1234567890123.0, 0.0, 50_001, 0, 0)]
+    assert_same_rows(trimmed_mean_distributed(df, ["g"], "v").collect(), expected)
+    assert_same_rows(trimmed_mean(df, ["g"], "v").collect(), expected)
+
+
+def test_sort_by_key_orders_rows(spark):
+    rows = [(2001, "b"), (1999, "z"), (2001, "a"), (None, "c"), (2000, "a")]
+    df = spark.createDataFrame(rows, "year int, flow string").repartition(3)
+    got = [tuple(r) for r in sort_by_key(df, ["year", "flow"]).collect()]
+    assert [r for r in got if r[0]] == [(1999, "z"), (2000, "a"), (2001, "a"), (2001, "b")]
+
+
 def test_trimmed_mean_mixes_paths(spark):
     rows = [("big", float(i % 7)) for i in range(300)] + [("big", 1000.0), ("small", 1.0), ("small", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")

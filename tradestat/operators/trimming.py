@@ -22,6 +22,7 @@ Rounds run until no group changes. No group's values are ever collected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradestat.functions.numbers import finite
+from tradestat.operators.aggregates import exact_mean
 from tradestat.session import new_work_folder
 
 #: Largest group trimmed in one task: 10^6 doubles, 8 MB of values.
@@ -46,8 +48,8 @@ def trim_values(values: np.ndarray, width: float = 3.0) -> tuple[float, float, i
     current = values
     rounds = 0
     while True:
-        m = float(current.mean())
-        s = float(current.std())
+        m = min(max(math.fsum(current) / current.size, float(current.min())), float(current.max()))
+        s = float(np.sqrt(np.mean((current - m) ** 2)))
         keep = np.abs(current - m) <= width * s
         if keep.all():
             return m, s, int(current.size), int(values.size - current.size), rounds
@@ -110,9 +112,12 @@ def _null_safe_semi(values: DataFrame, groups: DataFrame, how: str) -> DataFrame
 
 
 def trimmed_mean_distributed(
-    df: DataFrame, keys: Sequence[str], value: str, width: float = 3.0, max_rounds: int = 10_000
+    df: DataFrame, keys: Sequence[str], value: str, width: float = 3.0
 ) -> DataFrame:
-    """The same rule, one distributed aggregation per round, for groups of any size."""
+    """The same rule, one distributed aggregation per round, for groups of any size.
+
+    Every round but the last removes a value from some group, so the rounds end.
+    """
     keys = list(keys)
     spark = df.sparkSession
     work = new_work_folder(spark, "trimmed_mean")
@@ -128,10 +133,12 @@ def trimmed_mean_distributed(
     values = df.select(*keys, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
 
     def stats(current: DataFrame) -> DataFrame:
+        # rounding must not push the mean of equal values off them, or all would count as outliers
+        least, most = F.min("_v"), F.max("_v")
         return current.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"),
-            F.avg("_v").alias("_m"),
-            F.stddev_pop("_v").alias("_s"),
+            F.greatest(least, F.least(most, exact_mean(F.col("_v")))).alias("_m"),
+            F.when(least == most, 0.0).otherwise(F.stddev_pop("_v")).alias("_s"),
         )
 
     w = F.lit(width)
@@ -151,7 +158,7 @@ def trimmed_mean_distributed(
     )
     state = persist_state(state)
 
-    for _ in range(max_rounds):
+    while True:
         active = state.where(~F.col("done")).select(*[F.col(k).alias(f"_a_{k}") for k in keys], "lo", "hi")
         same = reduce(lambda x, y: x & y, [values[k].eqNullSafe(active[f"_a_{k}"]) for k in keys])
         kept = values.join(active, same).where(F.col("_v").between(F.col("lo"), F.col("hi"))).select(*keys, "_v")

@@ -256,9 +256,10 @@ def counts_rollup_year_flow(trades: DataFrame) -> DataFrame:
         .when(F.grouping_id("year", "flow") == 1, F.lit("year"))
         .otherwise(F.lit("all"))
     )
+    counts = trades.groupBy("year", "flow").agg(F.count(F.lit(1)).alias("_n"))  # so that only groups are tripled, not rows
     return (
-        trades.rollup("year", "flow")
-        .agg(F.count(F.lit(1)).alias("n_transactions"), level.alias("level"))
+        counts.rollup("year", "flow")
+        .agg(F.sum("_n").alias("n_transactions"), level.alias("level"))
         .select("level", "year", "flow", "n_transactions")
     )
 
@@ -339,15 +340,16 @@ SELECT country, year, flow, count(DISTINCT commodity_code) AS n_codes, count(*)
 FROM trade_records GROUP BY country, year, flow
 """
 
-#: Relative standard error of the HyperLogLog++ sketch; 0.01 keeps every
-#: group's estimate within 5% (five standard errors) of the exact count.
-DISTINCT_RSD = 0.01
+#: Binary logarithm of the HyperLogLog sketch's size; the standard error of 0.8%
+#: keeps every group's estimate within 5% (six standard errors) of the exact count.
+DISTINCT_LOG2_SIZE = 14
 
 
-def approx_distinct_commodities_per_country_year(trades: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct codes per (country, year, flow) in one pass (HyperLogLog++)."""
+def approx_distinct_commodities_per_country_year(trades: DataFrame, log2_size: int = DISTINCT_LOG2_SIZE) -> DataFrame:
+    """Estimated distinct codes per (country, year, flow) in one pass (HyperLogLog, small for small groups)."""
+    code = F.when(F.col("commodity_code").isNotNull(), F.xxhash64("commodity_code"))
     return trades.groupBy("country", "year", "flow").agg(
-        F.approx_count_distinct("commodity_code", rsd).alias("n_codes_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(code, log2_size)).alias("n_codes_estimate"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

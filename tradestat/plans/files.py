@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tradestat.operators.ranking import top_per_group
 from tradestat.plans import reports
+from tradestat.plans.loading import strict_read
 from tradestat.sources.fs import require_absent
 from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines
 from tradestat.sources.report_text import Layout, read_report_lines, write_report
@@ -124,15 +125,18 @@ def _compute(report: Report, parsed: DataFrame, params: dict) -> DataFrame:
 
 
 def run_report_job(
-    spark: SparkSession, lines: DataFrame, report: Report, output: str, **params
+    spark: SparkSession, lines: DataFrame, report: Report, output: str, strict: bool = False, **params
 ) -> DataFrame:
     """Parse the lines, compute one report, write it to ``output`` and return it.
 
+    With ``strict`` a line with an invalid number stops the job before it
+    writes anything; otherwise such a number counts as missing.
     The report is checkpointed once so that writing it and returning it do not
     scan the files twice.
     """
     require_absent(spark, output)
-    result = _compute(report, parse_trade_lines(lines), params).checkpoint(eager=True)
+    parsed = strict_read(lines) if strict else parse_trade_lines(lines)
+    result = _compute(report, parsed, params).checkpoint(eager=True)
     write_report(spark, result, report.layout, output)
     return result
 
@@ -299,24 +303,26 @@ def late_file_report_changes(lines: DataFrame) -> DataFrame:
     the earlier year). A file is late when some file that arrived before it
     (earlier ``arrived_at``, ties by name) has a later main year. For every
     late file, one row per (year, flow) its lines touch: the rows it adds.
-    Per-file work is one aggregation; the ordering windows run over a table
-    with one row per file.
+    The lines are aggregated once; the ordering window runs over a table with
+    one row per main year, which holds that year's first arrival.
     """
     parsed = parse_trade_lines(lines, keep=("arrived_at",))
-    per_year = parsed.groupBy("file_name", "year").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("arrived_at").alias("arrived_at")
+    added = parsed.groupBy("file_name", "year", "flow").agg(
+        F.count(F.lit(1)).alias("n_added"), F.min("arrived_at").alias("arrived_at")
     )
+    per_year = added.groupBy("file_name", "year").agg(F.sum("n_added").alias("_n"), F.min("arrived_at").alias("arrived_at"))
     main = top_per_group(
         per_year.where(F.col("year").isNotNull()),
         ["file_name"],
         [F.col("_n").desc(), F.col("year").asc()],
-    ).select("file_name", F.col("year").alias("main_year"), "arrived_at")
-    earlier = Window.orderBy("arrived_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    files_in_order = main.withColumn("_latest_before", F.max("main_year").over(earlier))
-    late = files_in_order.where(F.col("main_year") < F.col("_latest_before")).select(
-        "file_name", "main_year", "arrived_at"
+    ).select("file_name", F.col("year").alias("main_year"), F.struct("arrived_at", "file_name").alias("_arrival"))
+    later_years = Window.orderBy(F.col("main_year").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = (
+        main.groupBy("main_year")
+        .agg(F.min("_arrival").alias("_first"))
+        .select("main_year", F.min("_first").over(later_years).alias("_overtaken"))
     )
-    added = parsed.groupBy("file_name", "year", "flow").agg(F.count(F.lit(1)).alias("n_added"))
+    late = main.join(overtaken, "main_year").where(F.col("_arrival") > F.col("_overtaken")).select("file_name", "main_year")
     return added.join(late, "file_name").select("file_name", "main_year", "year", "flow", "n_added")
 
 

@@ -68,9 +68,8 @@ def strict_read(lines: DataFrame) -> DataFrame:
     bad = number_errors(lines).limit(1).collect()
     if bad:
         row = bad[0]
-        raise InvalidNumberError(
-            f"{row['reason']} in {row['file_name']} at byte {row['byte_offset']}: {row['line']!r}"
-        )
+        place = "" if row["byte_offset"] is None else f" at byte {row['byte_offset']}"
+        raise InvalidNumberError(f"{row['reason']} in {row['file_name']}{place}: {row['line']!r}")
     return parse_trade_lines(lines)
 
 

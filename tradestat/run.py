@@ -21,6 +21,9 @@ from tradestat.session import new_work_folder
 from tradestat.sources import lines, report_text, staging, versions
 from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions, trade_text
 
+#: Country that the filtering building blocks keep.
+FILTERED_COUNTRY = "Quessaland"
+
 
 def country_transaction_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of one reporting country (default Brazil); no row when it has none."""
@@ -378,8 +381,8 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of country Brazil, matched exactly."""
-    return basic.filter_country(trade_records(spark, folder), reports.DEFAULT_COUNTRY)
+    """Rows of one country (Quessaland), matched exactly."""
+    return basic.filter_country(trade_records(spark, folder), FILTERED_COUNTRY)
 
 
 def filter_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,9 +396,9 @@ def filter_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per country, keeping the group Brazil."""
+    """Rows per country, keeping the group of one country (Quessaland)."""
     counts = basic.count_by(trade_records(spark, folder), ["country"])
-    return basic.filter_groups(counts, "country", reports.DEFAULT_COUNTRY)
+    return basic.filter_groups(counts, "country", FILTERED_COUNTRY)
 
 
 def count_by(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,11 +473,11 @@ def format_value(spark: SparkSession, folder: str) -> DataFrame:
 
 # SQL statements of the building-block queries above, over views named after the tables.
 PROJECT_COLUMNS_SQL = "SELECT year, flow, price FROM trade_records"
-FILTER_COUNTRY_SQL = "SELECT * FROM trade_records WHERE country = 'Brazil'"
+FILTER_COUNTRY_SQL = f"SELECT * FROM trade_records WHERE country = '{FILTERED_COUNTRY}'"
 FILTER_FLOW_SQL = "SELECT * FROM trade_records WHERE flow = 'Export'"
 FILTER_YEAR_SQL = "SELECT * FROM trade_records WHERE year = 2016"
 FILTER_GROUPS_SQL = (
-    "SELECT country, count(*) AS n_transactions FROM trade_records WHERE country = 'Brazil' GROUP BY country"
+    f"SELECT country, count(*) AS n_transactions FROM trade_records WHERE country = '{FILTERED_COUNTRY}' GROUP BY country"
 )
 COUNT_BY_SQL = "SELECT year, flow, count(*) AS n_transactions FROM trade_records GROUP BY year, flow"
 SUM_BY_SQL = (
