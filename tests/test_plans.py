@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tradestat.operators.ranking import group_maxima
 from tradestat.plans import analytics, reports
 from tradestat.sources.lines import parse_trade_lines
 from tradestat.sources.tables import trade_records, trade_text
@@ -46,7 +47,22 @@ def test_priciest_joins_back_to_broadcast_maxima(trades):
     df.collect()
     text = plan(df)
     assert "isFinalPlan=true" in text
-    assert "BroadcastHashJoin" in text and "HashAggregate" in text
+    assert "BroadcastHashJoin" in text
+    # the maxima are aggregated by a job of their own
+    maxima = plan(group_maxima(trades, ["year", "unit"], "price"))
+    assert maxima.count("HashAggregate") >= 2 and "SortAggregate" not in maxima
+
+
+def test_priciest_shuffles_no_raw_rows(spark, data_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        df = reports.priciest_commodity_per_year_unit(trade_records(spark, os.path.join(data_dir, "sf0.1")))
+        df.collect()
+        text = plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestat.session import new_work_folder
+
 
 def top_per_group(
     df: DataFrame,
@@ -37,6 +39,12 @@ def top_per_group(
     return ranked.drop("_rank")
 
 
+def group_maxima(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """``_best``, the largest ``measure`` of each group, beside its keys as ``_best_<key>``."""
+    best = df.groupBy(*keys).agg(F.max(measure).alias("_best"))
+    return best.select(*[F.col(k).alias(f"_best_{k}") for k in keys], "_best")
+
+
 def holders_of_max(
     df: DataFrame,
     keys: Sequence[str],
@@ -47,13 +55,15 @@ def holders_of_max(
 
     Two phases instead of a sort of every row: a hash aggregate finds each
     group's maximum (partial before the shuffle), the rows equal to it are
-    picked by a join on the group keys (NULL equal to NULL), which adaptive
-    execution broadcasts once it has measured the table of maxima, and only
-    those candidates are ranked by ``ties``. Rows with a NULL measure never win.
+    picked by a join on the group keys (NULL equal to NULL), and only those
+    candidates are ranked by ``ties``. The maxima are written first, so that the
+    planner knows how small they are and leaves the rows where they lie. Rows
+    with a NULL measure never win.
     """
     keys = list(keys)
-    best = df.groupBy(*keys).agg(F.max(measure).alias("_best"))
-    b = best.select(*[F.col(k).alias(f"_best_{k}") for k in keys], "_best")
+    maxima = new_work_folder(df.sparkSession, "group-maxima")
+    group_maxima(df, keys, measure).write.parquet(maxima)
+    b = df.sparkSession.read.parquet(maxima)
     same_group = reduce(lambda x, y: x & y, [df[k].eqNullSafe(b[f"_best_{k}"]) for k in keys])
     candidates = df.join(b, same_group & (df[measure] == b["_best"])).select(*df.columns)
     return top_per_group(candidates, keys, ties)
