@@ -176,6 +176,19 @@ def test_quality(odd_documents):
     assert found[10]["word_chars"] == 50_000
 
 
+def test_quality_judges_by_the_own_language(spark):
+    # made-up languages: each has its own few frequent words between rare ones
+    rng = random.Random(2)
+
+    def prose(lang):
+        return " ".join(rng.choice([f"{lang}{rng.randrange(9)}", f"{lang}rare{rng.randrange(10**6)}"]) for _ in range(250))
+
+    rows = [(i, prose(lang), lang) for i, lang in enumerate(["en"] * 30 + ["it"] * 30 + ["nl"] * 2 + [None])]
+    rows += [(100, " ".join(f"{rng.randrange(10**9)}" for _ in range(250)), "it")]
+    found = {r["doc_id"]: r["kept"] for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, kept in found.items() if not kept] == [100]
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Example.NET/en/1?x", "http://a.net/x", "http://a.org/fr/2#y", "http://a.net?q=/", "nothing", None, "http://best-casino-win.example.com/bonus"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
