@@ -14,7 +14,7 @@ from tests.llm.conftest import PASSAGE, texts
 from tradestat.llm import near_copies as near_copy_module
 from tradestat.llm.exact_copies import exact_copies, without_copies
 from tradestat.llm.language_model import language_scores
-from tradestat.llm.licence_texts import LICENCES
+from tradestat.llm.licence_texts import LICENCES, full_texts
 from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed, mixed_documents
 from tradestat.llm.near_copies import near_copies, without_near_copies
@@ -169,6 +169,25 @@ def test_licences(spark):
     assert {r["doc_id"]: (r["licence"], r["notices"]) for r in found} == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, [])}
 
 
+def test_long_licences_and_standard_notices(spark):
+    whole = dict(reversed(full_texts()))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(whole)
+    rows = [(name, text.replace("https:", "http:")) for name, text in whole.items()]
+    rows += [("no advice", whole["Apache-2.0"].partition("APPENDIX")[0])]
+    notices = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file',
+        "GPL-3.0": " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or",
+        "LGPL-2.1": "under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later",
+    }
+    rows += [(f"notice {name}", text) for name, text in notices.items()]
+    found = {r["doc_id"]: r for r in licence_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert len(found) == len(rows)
+    assert {name: found[name]["licence"] for name in whole} == {name: name for name in whole}
+    assert found["no advice"]["licence"] == "Apache-2.0"
+    assert {name: found[f"notice {name}"]["notices"] for name in notices} == {name: [name] for name in notices}
+
+
 def test_quality(odd_documents):
     found = {r["doc_id"]: r for r in quality_verdicts(odd_documents).collect()}
     assert (found[11]["n_words"], found[11]["n_symbols"], found[11]["base_failed"]) == (200, 600, True)

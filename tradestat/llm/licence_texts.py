@@ -1,4 +1,9 @@
-"""Texts of short public licences, and one-line notices that name a licence."""
+"""Texts of public licences, and the notices that put a text under one.
+
+Short licences stand here, long ones in ``licence_files``, one file for each.
+"""
+
+from importlib.resources import files
 
 _PERMISSIVE_END = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
@@ -109,6 +114,20 @@ subject to the following restrictions:
     ),
 }
 
+#: Where the terms of a licence end; a copy may leave out this line or the advice after it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Name and text of every licence in ``licence_files``, also without what copies leave out at the end."""
+    found = []
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(name, x) for x in dict.fromkeys([text, terms + end, terms])]
+    return found
+
+
 #: Lines that put a text under a licence.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -120,3 +139,33 @@ NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License."],
 }
+
+#: Names in lines like "SPDX-License-Identifier: GPL-2.0-or-later", and what may follow them.
+IDENTIFIERS = (
+    "0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 "
+    "GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0 Unlicense Zlib"
+).split()
+IDENTIFIER_ENDS = ("", "-only", "-or-later")
+
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation; {}version {} of the License"
+_GNU_NAMES = {
+    "AGPL-3.0": ["Affero General Public License"],
+    "GPL-1.0": ["General Public License"],
+    "GPL-2.0": ["General Public License"],
+    "GPL-3.0": ["General Public License"],
+    "LGPL-2.0": ["Library General Public License", "Lesser General Public License"],
+    "LGPL-2.1": ["Lesser General Public License"],
+    "LGPL-3.0": ["Lesser General Public License"],
+}
+
+#: Sentences of the standard notices, which run over several lines and are broken differently in every text.
+SENTENCES = {
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License")'],
+    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "GFDL-1.2": ["under the terms of the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["under the terms of the GNU Free Documentation License, Version 1.3"],
+} | {
+    name: [_GNU.format(title, either, version) for title in titles for either in ("", "either ") for version in {name[-3:], name[-3:].removesuffix(".0")}]
+    for name, titles in _GNU_NAMES.items()
+}
