@@ -169,6 +169,13 @@ def test_licences(spark):
     assert {r["doc_id"]: (r["licence"], r["notices"]) for r in found} == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, [])}
 
 
+def test_licences_with_copyright_lines_without_a_year(spark):
+    holders = ["Copyright (c) Microsoft Corporation.", "Copyright <YEAR> <COPYRIGHT HOLDER>", "Copyright © Jo", "Copyright [yyyy] [name of copyright owner]"]
+    rows = [(name, f"{title}\n\n{line}\n{body}") for name, (title, body) in LICENCES.items() for line in holders]
+    found = licence_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and all(r["licence"] == r["doc_id"] for r in found)
+
+
 def test_long_licences_and_standard_notices(spark):
     whole = dict(reversed(full_texts()))
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(whole)

@@ -36,8 +36,13 @@ SPELLINGS = {
     "51 franklin st fifth floor boston ma 02110 1301": "51 franklin street fifth floor boston ma 02110 1301",
 }
 
-#: A line that says who holds the copyright since when, or that all rights are reserved.
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$|^\W*all rights reserved\W*$"
+#: A line that says who holds the copyright, or that all rights are reserved. Without a year, a sign or
+#: the bracket of a template tells it from a sentence of the licence that goes on with this word.
+COPYRIGHT_LINE = (
+    r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+    r"|^\W*(?:copyright\s*(?:\(c\)|©|[<\[{])|©)[^\n]*$"
+    r"|^\W*all rights reserved\W*$"
+)
 
 
 def canonical(text: Column) -> Column:
