@@ -19,7 +19,7 @@ from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed, mixed_documents
 from tradestat.llm.near_copies import near_copies, without_near_copies
 from tradestat.llm.packing import packed, packing_plan
-from tradestat.llm.personal_data import personal_data
+from tradestat.llm.personal_data import candidates, personal_data
 from tradestat.llm.quality import documents_of_quality, quality_verdicts
 from tradestat.llm.repeated_passages import repeated_passages
 from tradestat.llm.url_filter import url_verdicts
@@ -162,6 +162,12 @@ def test_personal_data(odd_documents):
     assert found[7]["spans"] == ""
 
 
+def test_long_secrets_are_covered_whole():
+    # a made-up token
+    token = "aB3dE5gH7k" * 49
+    assert [(low, high) for low, _, high, _ in candidates(f"token: {token} end")] == [(7, 497)]
+
+
 def test_licences(spark):
     title, body = LICENCES["MIT"]
     rows = [(1, f"{title}\nCopyright (c) 2020 Jo\n{body.upper()}"), (2, "Intro.\nReleased under the MIT License."), (3, body[:200])]

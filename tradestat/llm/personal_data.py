@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "secret", "local-phone", "name")
 
 _DIGIT = re.compile("[0-9]")
 _CANDIDATES = {
-    "secret": re.compile(r"""\b([A-Za-z_-]{3,20})["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9+/_.-]{12,200})"""),
+    "secret": re.compile(r"""\b([A-Za-z_-]{3,20})["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9+/_.-]{12,})"""),
     "local-phone": re.compile(r"(?<![\w.+-])\(?(0?[0-9]{2,4})\)?[ ./-]([0-9]{3,4}[ .-]?[0-9]{3,5})(?![\w-]|\.[0-9])"),
     "name": re.compile(r"\b([A-Z][a-z]{1,15}) ([A-Z][a-z]{1,20})\b"),
 }
