@@ -13,7 +13,7 @@ import pytest
 from tests.llm.conftest import PASSAGE, texts
 from tradestat.llm import near_copies as near_copy_module
 from tradestat.llm.exact_copies import exact_copies, without_copies
-from tradestat.llm.language_model import language_scores
+from tradestat.llm.language_model import _score_sums, interpolated, language_scores, trigram_counts, word_statistics
 from tradestat.llm.licence_texts import LICENCES, full_texts
 from tradestat.llm.licences import licence_scan
 from tradestat.llm.mixing import mixed, mixed_documents
@@ -140,16 +140,27 @@ def test_plan_uses_the_whole_histogram():
     assert (used == histogram).all()
 
 
-def test_scores_equal_brute_force(spark):
+def test_frequent_words_fill_no_bucket(spark):
+    docs = spark.createDataFrame([(i, "the of" if i else "the rare") for i in range(60)], "doc_id long, text string")
+    docs = docs.withColumn("text_key", docs["doc_id"])
+    spelling = interpolated(trigram_counts(docs))
+    tokens, _, own, often = word_statistics(docs, spelling, 6, frequent=50)
+    assert len(often[0]) == 3  # both words and the end
+    assert [r["n_known"] for r in _score_sums(docs, spelling, 6, tokens, own, often[0]).collect()] == [1]
+
+
+@pytest.mark.parametrize("frequent", [1, 60, 10**6])
+def test_scores_equal_brute_force(spark, frequent):
     rows = [(i, " ".join(random.Random(i).choices("a b c dd ee the of".split(), k=i % 17))) for i in range(60)]
     tokens = {i: [*text.split(), None] for i, text in rows}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
     counts = collections.Counter(t for i, own in tokens.items() if not held[i] for t in own)
     total, distinct = sum(counts.values()), len(counts)
-    for r in language_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+    for r in language_scores(spark.createDataFrame(rows, "doc_id long, text string"), frequent).collect():
         own = tokens[r["doc_id"]]
         expected = sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in own)
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (held[r["doc_id"]], len(own), total)
+        assert r["n_known"] == sum(counts[t] > 0 for t in own)
         assert r["base_score"] == pytest.approx(expected) and r["score"] < 0
 
 

@@ -10,7 +10,9 @@ spelling, by a weight found in the same way.
 
 Words are counted over all documents. They go to buckets by their hash, packed
 with the documents that hold them; there they are counted, and each document's
-part of the scores is summed up at once.
+part of the scores is summed up at once. The most frequent words, and the end that
+every text has, would fill their buckets with an entry for nearly every document:
+their counts go to all tasks instead, which score them where the text is.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ BUCKET_BYTES = 16 << 20
 #: Small inputs also get 2**6 buckets, so that every core has some.
 LEAST_BUCKETS_LOG2 = 6
 PACKED_BYTES = 4 << 20
+#: Occurrences from which a word is scored where the text is. A bucket holds fewer entries of any word,
+#: and n tokens have at most n / 2**16 such words.
+FREQUENT = 1 << 16
 
 _END, _GAP = 0x0A, 0x20
 _END_WORD = np.uint64(0x243F6A8885A308D3)
@@ -158,19 +163,24 @@ def _part() -> Column:
     return part_of(F.col("doc_id")).cast("int").alias("part")
 
 
-def word_statistics(docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int) -> tuple[int, int, float]:
-    """Tokens learned from, distinct ones, and the weight of a token's own share against its spelling."""
-    arrays = {"words": np.uint64, "n": np.int32, "held": np.int32, "spelled": np.float32}
+def word_statistics(
+    docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int, frequent: int = FREQUENT
+) -> tuple[int, int, float, tuple[np.ndarray, np.ndarray]]:
+    """Tokens learned from, distinct ones, the weight of a token's own share against its spelling, and frequent words.
+
+    The latter are sorted hashes and how often each was learned from.
+    """
+    arrays = {"words": np.uint64, "n": np.int32, "held": np.int32, "unlearned": np.int32, "spelled": np.float32}
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part = batch.column("part").to_numpy()
             for texts in text_slices(batch.column("text"), PACKED_BYTES):
                 hashes, owner, spelled = _tokens(texts, spelling)
-                weighing = part[texts.rows][owner] == WEIGHING
+                of = part[texts.rows][owner]
                 first = _firsts(hashes)
-                held = np.add.reduceat(weighing.astype(np.int64), first)
-                values = (hashes[first], np.diff(np.append(first, len(hashes))) - held, held, spelled[first])
+                held, unlearned = (np.add.reduceat((of == x).astype(np.int64), first) for x in (WEIGHING, HELD_OUT))
+                values = (hashes[first], np.diff(np.append(first, len(hashes))) - held - unlearned, held, unlearned, spelled[first])
                 yield _packs(
                     [
                         (bucket, *(x[low:high].astype(kind).tobytes() for x, kind in zip(values, arrays.values())))
@@ -180,30 +190,72 @@ def word_statistics(docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], bu
                 )
 
     def compared(table: pa.Table) -> pa.Table:
-        words, n, held, spelled = (np.frombuffer(b"".join(table.column(x).to_pylist()), kind) for x, kind in arrays.items())
-        _, first, word = np.unique(words, return_index=True, return_inverse=True)
-        n, held = np.bincount(word, n), np.bincount(word, held)
+        words, n, held, unlearned, spelled = (np.frombuffer(b"".join(table.column(x).to_pylist()), kind) for x, kind in arrays.items())
+        words, first, word = np.unique(words, return_index=True, return_inverse=True)
+        n, held, unlearned = (np.bincount(word, x) for x in (n, held, unlearned))
+        often = np.flatnonzero(n + held + unlearned >= frequent)
         ratio = np.where(n > 0, np.round(8 * (np.log2(np.maximum(n, 1)) - spelled[first] / np.log10(2))), -1)
         step, at = np.unique(np.minimum(ratio, 8_000).astype(np.int64), return_inverse=True)  # 2**1000 is certain enough
-        totals = {"step": [None], "held": [0], "n": [int(n.sum())], "tokens": [int((n + held).sum())], "distinct": [len(n)]}
-        none = np.zeros(len(step), np.int64)
-        rows = {"step": step, "held": np.bincount(at, held).astype(np.int64), "n": none, "tokens": none, "distinct": none}
-        return pa.concat_tables([pa.table(totals).cast(_STATISTICS), pa.table(rows).cast(_STATISTICS)])
+        totals = {"n": [int(n.sum())], "tokens": [int((n + held).sum())], "distinct": [int(np.count_nonzero(n + held))]}
+        steps = {"step": step, "held": np.bincount(at, held).astype(np.int64)}
+        own = {"word": words[often].view(np.int64), "tokens": (n + held)[often].astype(np.int64)}
+        return pa.concat_tables([_statistics(x) for x in (totals, steps, own)])
 
-    learned = docs.where(part_of(F.col("doc_id")) != HELD_OUT).select(_part(), "text")
-    packs = learned.mapInArrow(packed, "bucket long, " + ", ".join(f"{x} binary" for x in arrays))
+    packs = docs.select(_part(), "text").mapInArrow(packed, "bucket long, " + ", ".join(f"{x} binary" for x in arrays))
     found = packs.groupBy("bucket").applyInArrow(compared, ", ".join(f"{x} long" for x in _STATISTICS.names))
-    sums = found.groupBy("step").agg(*(F.sum(x).alias(x) for x in _STATISTICS.names[1:])).orderBy("step").collect()
-    totals = next((row for row in sums if row["step"] is None), {"n": 0, "tokens": 0, "distinct": 0})
+    sums = found.groupBy("step", "word").agg(*(F.sum(x).alias(x) for x in _STATISTICS.names[2:])).orderBy("step", "word").collect()
+    totals = next((row for row in sums if row["step"] is None and row["word"] is None), {"n": 0, "tokens": 0, "distinct": 0})
+    often = np.array([(row["word"], row["tokens"]) for row in sums if row["word"] is not None], np.int64).reshape(-1, 2)
+    hashes = often[:, 0].copy().view(np.uint64)
+    order = np.argsort(hashes)
     steps = np.array([(row["step"], row["held"]) for row in sums if row["step"] is not None], float).reshape(-1, 2)
     odds = np.where(steps[:, 0] >= 0, 2 ** (steps[:, 0] / 8), 0) / max(totals["n"], 1)
     own = 0.5
     for _ in range(100):
         own = (np.sum(steps[:, 1] * own * odds / (own * odds + 1 - own)) + 1) / (steps[:, 1].sum() + 2)
-    return totals["tokens"], totals["distinct"], float(own)
+    return totals["tokens"], totals["distinct"], float(own), (hashes[order], often[order, 1])
+
+
+_STATISTICS = pa.schema([(x, pa.int64()) for x in ("step", "word", "held", "n", "tokens", "distinct")])
+
+
+def _statistics(columns: dict[str, Sequence[int]]) -> pa.Table:
+    """A table of these columns, with nulls in the others."""
+    size = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns[x], pa.int64()) if x in columns else pa.nulls(size, pa.int64()) for x in _STATISTICS.names], _STATISTICS)
+
 
+def _places(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted words, and where those stand."""
+    at = np.searchsorted(words, hashes)
+    among = np.append(words, np.uint64(0))[at] == hashes
+    among &= at < len(words)
+    return among, at[among]
 
-_STATISTICS = pa.schema([(x, pa.int64()) for x in ("step", "held", "n", "tokens", "distinct")])
+
+def _values(total: np.ndarray, spelled: np.ndarray, tokens: int, own: float) -> dict[str, np.ndarray]:
+    """What each occurrence of a word adds to the sums of its text."""
+    chance = own * total / max(tokens, 1) + (1 - own) * 10.0 ** spelled.astype(float)
+    return {"n_known": total > 0, "logs": np.log10(total + 1), "score": np.log10(np.maximum(chance, 1e-300))}
+
+
+def _frequent_sums(
+    spelling: tuple[np.ndarray, np.ndarray], tokens: int, own: float, often: tuple[np.ndarray, np.ndarray]
+) -> Column:
+    """Per text, the sums over its frequent words."""
+    kinds = {"n_known": pa.int64(), "logs": pa.float64(), "score": pa.float64()}
+
+    @F.arrow_udf("n_known long, logs double, score double")
+    def summed(column: pa.Array) -> pa.Array:
+        parts = {name: [np.zeros(0)] for name in kinds}
+        for texts in text_slices(column, PACKED_BYTES):
+            hashes, owner, spelled = _tokens(texts, spelling)
+            among, at = _places(hashes, often[0])
+            for name, x in _values(often[1][at], spelled[among], tokens, own).items():
+                parts[name].append(np.bincount(owner[among], x, minlength=len(texts.bounds) - 1))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(parts[x]).astype(kind.to_pandas_dtype())) for x, kind in kinds.items()], list(kinds))
+
+    return summed(F.col("text"))
 
 
 def _text_key() -> Column:
@@ -211,9 +263,9 @@ def _text_key() -> Column:
 
 
 def _score_sums(
-    docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int, tokens: int, own: float
+    docs: DataFrame, spelling: tuple[np.ndarray, np.ndarray], buckets_log2: int, tokens: int, own: float, often: np.ndarray
 ) -> DataFrame:
-    """Per text: known tokens, the sum of log10(count + 1), and the model's score."""
+    """Per text with words that aren't frequent: known ones, the sum of log10(count + 1), and the model's score."""
     arrays = {"keys": np.int64, "learned": np.bool_, "words": np.uint64, "spelled": np.float32, "sizes": np.int32, "docs": np.int32, "counts": np.int32}
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +273,10 @@ def _score_sums(
             keys, learned = batch.column("text_key").to_numpy(), batch.column("part").to_numpy() != HELD_OUT
             for texts in text_slices(batch.column("text"), PACKED_BYTES):
                 hashes, owner, spelled = _tokens(texts, spelling)
+                rare = ~_places(hashes, often)[0]
+                hashes, owner, spelled = hashes[rare], owner[rare], spelled[rare]
+                if not len(hashes):
+                    continue
                 first = _firsts(hashes, owner)
                 counts, hashes, owner, spelled = np.diff(np.append(first, len(hashes))), hashes[first], owner[first], spelled[first]
                 rows = []
@@ -240,8 +296,7 @@ def _score_sums(
         _, first, word = np.unique(words, return_index=True, return_inverse=True)
         word = np.repeat(word, sizes)
         total = np.bincount(word, counts * learned[docs_at], minlength=len(first))
-        chance = own * total / max(tokens, 1) + (1 - own) * 10.0 ** spelled[first].astype(float)
-        values = {"n_known": total > 0, "logs": np.log10(total + 1), "score": np.log10(np.maximum(chance, 1e-300))}
+        values = _values(total, spelled[first], tokens, own)
         sums = {name: np.bincount(docs_at, counts * x[word], minlength=len(keys)) for name, x in values.items()}
         return pa.table({"text_key": keys, **sums, "n_known": sums["n_known"].astype(np.int64)})
 
@@ -250,7 +305,11 @@ def _score_sums(
     return found.groupBy("text_key").agg(*(F.sum(x).alias(x) for x in ("n_known", "logs", "score")))
 
 
-def language_scores(docs: DataFrame) -> DataFrame:
+#: A row's part of the sums that all rows with its text share.
+_EACH = {"n_known": "n_known div copies", "logs": "logs / copies", "score": "score / copies"}
+
+
+def language_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """One row per document: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
     Tokens are the words, with A-Z as a-z, and one end. ``base_score`` is the
@@ -262,17 +321,19 @@ def language_scores(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets_log2 = max(LEAST_BUCKETS_LOG2, int(size // BUCKET_BYTES).bit_length())
     spelling = interpolated(trigram_counts(docs))
-    tokens, distinct, own = word_statistics(docs, spelling, buckets_log2)
+    tokens, distinct, own, often = word_statistics(docs, spelling, buckets_log2, frequent)
     n_tokens = (F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1).cast("long").alias("n_tokens")
-    rows = written(docs.select("doc_id", _text_key(), (_part() == HELD_OUT).alias("held_out"), n_tokens), "scored-documents")
+    local = _frequent_sums(spelling, tokens, own, often).alias("local")
+    rows = written(docs.select("doc_id", _text_key(), (_part() == HELD_OUT).alias("held_out"), n_tokens, local), "scored-documents")
     copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"))
-    sums = _score_sums(docs, spelling, buckets_log2, tokens, own).join(copies, "text_key")
-    return rows.join(sums, "text_key").select(
+    sums = _score_sums(docs, spelling, buckets_log2, tokens, own, often[0]).join(copies, "text_key")
+    n_known, logs, score = (F.col(f"local.{x}") + F.coalesce(F.expr(each), F.lit(0)) for x, each in _EACH.items())
+    return rows.join(sums, "text_key", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        F.expr("n_known div copies").alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") / F.col("copies") - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
+        (logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
+        score.alias("score"),
     )
