@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, islice
 
 import numpy as np
@@ -91,6 +92,13 @@ class Encoder:
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))])
 
 
+@cache
+def worker_encoder(tokenizer_path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(Tokenizer.from_file(tokenizer_path))
+
+
 class _Numbers(dict):
     """Numbers its keys in the order in which they are first asked for."""
 
@@ -103,10 +111,7 @@ def _pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
     """Pieces of all documents; ``nth`` counts those of the same length in a task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        encoder = Encoder(tokenizer)
+        encoder = worker_encoder(tokenizer_path)
         seen, part = np.zeros(window + 1, np.int64), TaskContext.get().partitionId()
 
         def rows(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
