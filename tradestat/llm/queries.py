@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradestat.llm.collocations import collocations
 from tradestat.llm.exact_copies import exact_copies
 from tradestat.llm.language_model import language_scores
 from tradestat.llm.licences import licence_scan
@@ -14,6 +15,7 @@ from tradestat.llm.packing import packed
 from tradestat.llm.personal_data import personal_data
 from tradestat.llm.quality import quality_verdicts
 from tradestat.llm.repeated_passages import repeated_passages
+from tradestat.llm.top_search import nearest_vectors
 from tradestat.llm.url_filter import url_verdicts
 from tradestat.sources.tables import read_table
 
@@ -68,3 +70,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how likely a language model learned from the others finds it."""
     return language_scores(read_table(spark, folder, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the phrases whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others that are most like it."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"))
