@@ -19,6 +19,10 @@ ODD = [
     " lead and trail ",
     "tabs\tand\n\nlines  here  and  there",
     "it's 12345 o'clock... don't!",
+    "one, two. three), four_, 5. , six , . seven., eight,, nine\x01, ten\x02. x² , y², é. e\u0301, end.",
+    "one, two. three_3, four",
+    ", starts with a mark, and ends with one. ",
+    "½, a. b",
     "naïve 日本語 текст 👩‍👩‍👧",
     "",
     None,

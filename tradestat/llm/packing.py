@@ -35,9 +35,12 @@ STEPS = 400
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, nth long"
 _JOINTS = re.compile(r"(?<=\S)(?= \S)")
 _WIDE_SPACE = re.compile(r"\s\s|^\s|\s$")
+#: Marks after a word that are parts of their own, and what stands for them while a text is cut.
+_MARKS = {",": "\x01", ".": "\x02"}
+_MARK_AFTER_NO_WORD = re.compile(r"[,.] (?<![^\W_]..)")
 _BATCH_CHARS = 2 << 20
-#: Distinct parts of texts that a task remembers at most.
-MOST_PARTS = 600_000
+#: Distinct parts of texts that a worker remembers at most, about 250 MB.
+MOST_PARTS = 1_500_000
 
 
 def default_tokenizer() -> str:
@@ -49,8 +52,9 @@ class Encoder:
     """Token ids of texts, with each distinct part of a text encoded once.
 
     A byte-level vocabulary never joins characters across a single space between
-    two words, so texts are cut there. Parts are numbered; a word stands for
-    itself after a space, and a tuple for its text as it is.
+    two words, so texts are cut there, and before a comma or full stop that follows
+    a letter or digit. Parts are numbered; a word stands for itself after a space,
+    and a tuple for its text as it is.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -58,9 +62,10 @@ class Encoder:
         self.clear()
 
     def clear(self) -> None:
-        self.parts = _Numbers({None: 0})
-        self.ids = np.array([END], np.uint32)
-        self.ends = np.array([0, 1], np.int64)
+        marks = [self.tokenizer.encode(x, add_special_tokens=False).ids for x in _MARKS]
+        self.parts = _Numbers({None: 0} | {x: i for i, x in enumerate(_MARKS.values(), 1)})
+        self.ids = np.array([END, *chain(*marks)], np.uint32)
+        self.ends = np.cumsum([0, 1, *map(len, marks)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with ``END`` after it, and the bounds of the texts among them."""
@@ -69,9 +74,12 @@ class Encoder:
         parts, counts = [], []
         for text in texts:
             before = len(parts)
-            if _WIDE_SPACE.search(text):
+            if _WIDE_SPACE.search(text) or any(x in text for x in _MARKS.values()):
                 parts.extend(self.parts[(x,)] for x in _JOINTS.split(text))
             else:
+                if not _MARK_AFTER_NO_WORD.search(text):
+                    for mark, sign in _MARKS.items():
+                        text = text.replace(f"{mark} ", f" {sign} ")
                 first, *others = text.split(" ")
                 parts.append(self.parts[(first,)])
                 parts.extend(map(self.parts.__getitem__, others))
