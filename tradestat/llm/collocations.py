@@ -5,10 +5,11 @@ word and by what comes after the first. Merge joins walk the orders of
 neighbouring lengths side by side, so that each phrase meets the counts of all
 its beginnings and ends, and the longest phrases that extend it.
 
-Most word pairs are rare. Hashes of all pairs are counted first, sorted and
-packed, and a bitmap of fixed size with the frequent ones reaches every task.
-Only phrases whose pairs are all in it are counted as text. A hash that two
-pairs share can let in a rare phrase, whose exact count then leaves it out.
+Most phrases are rare. So their hashes are counted first, sorted and packed: all
+pairs, then the triples whose two pairs are frequent, and so on. A bitmap of
+fixed size with the frequent ones reaches every task, and only these phrases are
+counted as text. A hash that two phrases share can let in a rare one, whose
+exact count then leaves it out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ from tradestat.operators.ranking import top_per_group
 PIECE_END = b".,;:!?\n\x0b\x0c\r"
 #: Language of texts that name none.
 NO_LANG = "und"
-#: Bits of the filter of frequent pairs: 16 MB.
+#: Bits of the filter of frequent phrases: 16 MB.
 FILTER_BITS = 1 << 27
-#: Pairs that a task sorts at once, and that one bucket holds on average.
-PAIRS_AT_ONCE = 1 << 22
-CHARS_PER_PAIR = 6
-SLICE_CHARS = 4 << 20
+#: Hashes that a task sorts at once, and that one bucket holds on average.
+HASHES_AT_ONCE = 1 << 21
+CHARS_PER_HASH = 6
+SLICE_CHARS = 1 << 20
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
@@ -50,10 +52,14 @@ class Tokens(NamedTuple):
     end: np.ndarray
     piece: np.ndarray
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of each word with the next one, and whether both lie in one piece."""
+    def runs(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` words from each word on."""
         hashes = hash_words(self.text, Words(self.start, self.end, np.array([0, len(self.start)])))
-        return hash_runs(hashes, 2), self.piece[1:] == self.piece[:-1]
+        return hash_runs(hashes, size)
+
+    def together(self, size: int) -> np.ndarray:
+        """Whether the ``size`` words from each word on lie in one piece."""
+        return self.piece[size - 1 :] == self.piece[: max(0, len(self.piece) - size + 1)]
 
     def phrases(self, first: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that begin at the given words."""
@@ -90,10 +96,16 @@ def _slices(column: pa.Array) -> Iterator[pa.Array]:
         at = to
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the hashes of all word pairs that occur ``least`` times or more, in any language."""
-    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(6, int(chars / CHARS_PER_PAIR / PAIRS_AT_ONCE).bit_length())
+def _within(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _frequent_runs(docs: DataFrame, size: int, least: int, bits: int, shorter: Broadcast | None) -> np.ndarray:
+    """A bitmap with the hashes of all runs of ``size`` words that occur ``least`` times or more, in any language.
+
+    ``shorter`` has the runs of one word less; only what begins and ends with one of them can be frequent.
+    """
 
     def packed(values: list[np.ndarray]) -> pa.RecordBatch:
         values = np.sort(np.concatenate(values))
@@ -102,27 +114,31 @@ def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
         values = values[new]
         cuts = np.searchsorted(values, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
         rows = [(i, x.tobytes()) for i, x in enumerate(np.split(values, cuts[1:])) if len(x)]
-        return pa.RecordBatch.from_pylist([{"bucket": i, "pairs": x} for i, x in rows], pa.schema({"bucket": pa.int32(), "pairs": pa.binary()}))
+        return pa.RecordBatch.from_pylist([{"bucket": i, "runs": x} for i, x in rows], pa.schema({"bucket": pa.int32(), "runs": pa.binary()}))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = [], 0
         for batch in batches:
             for texts in _slices(batch.column(0)):
-                pairs, together = tokens(texts).pairs()
-                found.append(pairs[together])
+                words = tokens(texts)
+                kept = words.together(size)
+                if shorter is not None:
+                    known = _within(shorter.value, words.runs(size - 1))
+                    kept &= known[:-1] & known[1:]
+                found.append(words.runs(size)[kept])
                 n += len(found[-1])
-                if n >= PAIRS_AT_ONCE:
+                if n >= HASHES_AT_ONCE:
                     yield packed(found)
                     found, n = [], 0
         if n:
             yield packed(found)
 
     def counted(table: pa.Table) -> pa.Table:
-        values = np.sort(np.frombuffer(b"".join(table.column("pairs").to_pylist()), np.uint64))
+        values = np.sort(np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint64))
         often = values[least - 1 :][values[least - 1 :] == values[: max(0, len(values) - least + 1)]]
         return pa.table({"slot": (np.unique(often) % np.uint64(FILTER_BITS)).astype(np.int64) + 1})
 
-    slots = docs.select("text").mapInArrow(hashed, "bucket int, pairs binary").groupBy("bucket").applyInArrow(counted, "slot long")
+    slots = docs.select("text").mapInArrow(hashed, "bucket int, runs binary").groupBy("bucket").applyInArrow(counted, "slot long")
     bitmaps = slots.groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for at, bits_set in bitmaps.collect():  # at most FILTER_BITS bits in all
@@ -132,25 +148,26 @@ def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang, phrase, size, n``: how often each word occurs, and each phrase of up to ``longest`` words found ``least`` times."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least))
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, int(chars / CHARS_PER_HASH / HASHES_AT_ONCE).bit_length())
+    frequent = [None]
+    for size in range(2, longest + 1):
+        frequent.append(docs.sparkSession.sparkContext.broadcast(_frequent_runs(docs, size, least, bits, frequent[-1])))
     names = ["lang", "phrase", "size", "n"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
         for batch in batches:
             for lang in pc.unique(batch.column("lang")):
                 for texts in _slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang))):
-                    found = tokens(texts)
-                    pairs, together = found.pairs()
-                    slot = (pairs % np.uint64(FILTER_BITS)).astype(np.int64)
-                    together &= (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-                    begins = np.ones(len(found.start), bool)
-                    for size in range(1, longest + 1):
-                        counts = pc.value_counts(found.phrases(np.flatnonzero(begins), size))
+                    words = tokens(texts)
+                    for size, bitmap in enumerate(frequent, 1):
+                        begins = words.together(size)
+                        if bitmap is not None:
+                            begins &= _within(bitmap.value, words.runs(size))
+                        counts = pc.value_counts(words.phrases(np.flatnonzero(begins), size))
                         phrase = counts.field("values").cast(pa.string())
                         n = len(phrase)
                         yield pa.RecordBatch.from_arrays([pa.repeat(lang, n), phrase, pa.repeat(pa.scalar(size, pa.int32()), n), counts.field("counts")], names)
-                        begins = begins[:-1] & together[size - 1 :]
 
     lang = F.coalesce(F.col("lang"), F.lit(NO_LANG)).alias("lang")
     counts = docs.select(lang, "text").mapInArrow(counted, "lang string, phrase string, size int, n long")
