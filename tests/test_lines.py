@@ -127,7 +127,8 @@ def test_read_delivered_files(spark, tmp_path):
     got = parse_trade_lines(lines).drop("byte_offset").collect()
     # the reader drops the byte-order mark at the start of a file, so that header is recognised
     expected_lines = TEN_ROWS[:6] + [r + "\r" for r in TEN_ROWS[6:]]
-    names = ["a.csv"] * 6 + ["b.csv"] * (len(TEN_ROWS) - 6)
+    a, b = ((folder / name).as_uri() for name in ("a.csv", "b.csv"))
+    names = [a.replace("file:///", "file:/")] * 6 + [b.replace("file:///", "file:/")] * (len(TEN_ROWS) - 6)
     frames = [lines_frame(spark, [line], file_name=name) for line, name in zip(expected_lines, names)]
     expected = frames[0]
     for f in frames[1:]:

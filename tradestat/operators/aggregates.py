@@ -10,7 +10,7 @@ range, is summed as doubles, so that no value is lost. NaN counts as missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,32 +19,36 @@ from tradestat.functions.numbers import not_nan
 EXACT = T.DecimalType(38, 10)
 
 
-def _exact(value: Column) -> tuple[Column, Column]:
-    """The values as decimals, and whether the group has one that this changes."""
-    exact = value.try_cast(EXACT)
-    changed = value.isNotNull() & ~F.coalesce(exact.cast("double") == value, F.lit(False))
-    return exact, F.coalesce(F.max(changed), F.lit(False))
+def _changed(value: Column, exact: Column) -> Column:
+    """Whether ``exact``, the value as a decimal, is another number."""
+    return value.isNotNull() & ~F.coalesce(exact.cast("double") == value, F.lit(False))
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of the non-NULL, non-NaN values; NULL when there are none."""
+def exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of the non-NULL, non-NaN values, of a group or over a window; NULL when there are none."""
+
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     kept = not_nan(value)
-    exact, changed = _exact(kept)
-    return F.when(changed, F.sum(kept)).otherwise(F.coalesce(F.try_sum(exact).cast("double"), F.sum(kept)))
+    exact = kept.try_cast(EXACT)
+    changed = over(F.max(_changed(kept, exact)))
+    return F.when(changed, over(F.sum(kept))).otherwise(F.coalesce(over(F.try_sum(exact)).cast("double"), over(F.sum(kept))))
 
 
 def exact_mean(value: Column) -> Column:
     """Mean of the non-NULL, non-NaN values, rounded once where the sum is exact; NULL when there are none.
 
     A sum that fits a double is divided as one. A longer one is divided as a
-    decimal, whose digits after the point suffice for means of that size.
+    decimal, whose digits after the point suffice for means of that size. Groups
+    with a value beyond the decimal range, 10^28 or more, are summed as doubles.
     """
     kept = not_nan(value)
-    exact, changed = _exact(kept)
-    total = F.try_sum(exact)
-    fits = total.cast("double").try_cast(EXACT) == total
-    as_double = F.try_divide(F.coalesce(total.cast("double"), F.sum(kept)), F.count(kept))
-    return F.when(changed, F.avg(kept)).when(F.coalesce(fits, F.lit(True)), as_double).otherwise(F.try_avg(exact).cast("double"))
+    exact = kept.try_cast(EXACT)
+    changed, total, count = F.max(_changed(kept, exact)), F.try_sum(exact), F.count(kept)
+    fits = F.coalesce(total.cast("double").try_cast(EXACT) == total, F.lit(True))
+    as_double = F.try_divide(F.coalesce(total.cast("double"), F.sum(kept)), count)
+    return F.when(changed, F.try_divide(F.sum(kept), count)).when(fits, as_double).otherwise(F.try_divide(total, count).cast("double"))
 
 
 def finite_max(value: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestat.functions.numbers import finite
 from tradestat.operators.aggregates import exact_sum, is_subtotal
 from tradestat.operators.ranking import top_per_group
 from tradestat.operators.revisions import MERGE_REVISIONS_SQL, merge_revisions
@@ -192,6 +193,37 @@ SELECT commodity_code, year, unit, total_value, total_amount, total_value / tota
 """
 
 
+def unit_value_index_per_commodity(trades: DataFrame) -> DataFrame:
+    """Unit value of each (commodity code, unit) per year, chained to an index that starts at 100.
+
+    Each year is compared with the latest earlier one that has a unit value, so a
+    gap does not break the chain, and the product of the links is the year's unit
+    value over the first one.
+    """
+    rows = detail_rows(trades).where(finite(F.col("price")).isNotNull() & (F.col("amount") > 0))
+    amount = F.sum(F.col("amount").cast("decimal(38,0)")).cast("double")
+    years = rows.groupBy("commodity_code", "unit", "year").agg((exact_sum(F.col("price")) / amount).alias("unit_value"))
+    by_year = Window.partitionBy("commodity_code", "unit").orderBy("year")
+    value = F.col("unit_value")
+    return years.where(value > 0).select(
+        "commodity_code",
+        "unit",
+        "year",
+        "unit_value",
+        (value / F.lag(value).over(by_year)).alias("link"),
+        (100 * (value / F.first(value).over(by_year))).alias("index_value"),
+    )
+
+
+UNIT_VALUE_INDEX_PER_COMMODITY_SQL = f"""
+SELECT commodity_code, unit, year, unit_value, unit_value / lag(unit_value) OVER w AS link,
+       100 * unit_value / first_value(unit_value) OVER w AS index_value
+FROM (SELECT commodity_code, unit, year, sum(price) / sum(amount) AS unit_value FROM trade_records
+      WHERE {_DETAIL_SQL} AND isfinite(price) AND amount > 0 GROUP BY ALL) t
+WHERE unit_value > 0 WINDOW w AS (PARTITION BY commodity_code, unit ORDER BY year)
+"""
+
+
 def value_change_per_flow_year(trades: DataFrame) -> DataFrame:
     """Total value per (flow, year) and its change from the same flow's year before.
 

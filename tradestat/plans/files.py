@@ -16,7 +16,7 @@ all nine reports from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,9 +26,9 @@ from pyspark.sql import types as T
 
 from tradestat.operators.ranking import top_per_group
 from tradestat.plans import reports
-from tradestat.plans.loading import strict_read
+from tradestat.plans.loading import InvalidNumberError, line_place, strict_read
 from tradestat.sources.fs import require_absent
-from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, parse_trade_lines
+from tradestat.sources.lines import PARSE_TRADE_LINES_SQL, invalid_numbers, parse_trade_lines
 from tradestat.sources.report_text import Layout, read_report_lines, write_report
 from tradestat.sources.staging import completed_attempt, new_attempt, read_stage, write_stage
 
@@ -47,6 +47,8 @@ class Report:
     compute: Callable[..., DataFrame]
     layout: Layout
     params: tuple[str, ...] = ()
+    #: The number field that the report parses; a strict run fails when one is invalid.
+    number: str | None = None
 
 
 COUNTRY_COUNT = Report(
@@ -65,11 +67,13 @@ TOP_COMMODITY = Report(
     reports.top_commodity_per_flow,
     Layout(keys=["flow"], key_separators=[], values=["commodity_code", "total_amount"]),
     ("year",),
+    number="amount",
 )
 COMMODITY_PRICE = Report(
     "commodity_price",
     reports.avg_price_per_year_commodity,
     Layout(keys=["year", "commodity"], key_separators=["  "], values=["avg_price"], doubles=["avg_price"]),
+    number="price",
 )
 YEAR_PRICE = Report(
     "year_price",
@@ -83,11 +87,13 @@ EXPORT_PRICE = Report(
         keys=["category", "year", "unit"], key_separators=[" ", " "], values=["avg_price"], doubles=["avg_price"]
     ),
     ("country", "flow"),
+    number="price",
 )
 UNIT_MAX_PRICE = Report(
     "unit_max_price",
     reports.max_price_per_year_unit,
     Layout(keys=["year", "unit"], key_separators=["  "], values=["max_price"], doubles=["max_price"]),
+    number="price",
 )
 PRICIEST_COMMODITY = Report(
     "priciest_commodity",
@@ -118,6 +124,9 @@ ALL_REPORTS = [
     YEAR_FLOW_COUNT,
 ]
 
+#: The reports of the classic job set, one for each job.
+SEVEN_REPORTS = [r for r in ALL_REPORTS if r not in (YEAR_PRICE, PRICIEST_COMMODITY)]
+
 
 def _compute(report: Report, parsed: DataFrame, params: dict) -> DataFrame:
     kwargs = {k: params[k] for k in report.params if k in params}
@@ -207,22 +216,30 @@ def run_all_reports(
     flow: str | None = reports.DEFAULT_FLOW,
     year: int = reports.DEFAULT_YEAR,
     max_parallel: int = 4,
+    chosen: Sequence[Report] = ALL_REPORTS,
+    strict: bool = False,
 ) -> AllReportsResult:
-    """Write all nine reports below ``output_root``, parsing the files once.
+    """Write all nine reports, or the ``chosen`` ones, below ``output_root``, parsing the files once.
 
     The parsed rows go to a columnar table at ``parsed_path``; every report
     then scans only the columns it needs, up to ``max_parallel`` reports at
     a time as concurrent Spark jobs. Fails before writing when any report
     folder exists. A report that fails is recorded and the others still run;
-    ``ok`` is False when any failed.
+    ``ok`` is False when any failed. With ``strict`` a report fails, and writes
+    nothing, when a line holds an invalid number in the field that it parses; its
+    error names one such line.
     """
-    targets = {r.name: f"{output_root.rstrip('/')}/{r.name}" for r in ALL_REPORTS}
+    targets = {r.name: f"{output_root.rstrip('/')}/{r.name}" for r in chosen}
     require_absent(spark, *targets.values())
+    numbers = {r.number for r in chosen if r.number and strict}
+    invalid = {name: row for name in numbers if (row := invalid_numbers(lines, name).first())}
     parse_trade_lines(lines).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     params = {"country": country, "flow": flow, "year": year}
 
     def write_one(report: Report) -> int:
+        if report.number in invalid:
+            raise InvalidNumberError(f"invalid {report.number} in {line_place(invalid[report.number])}")
         write_report(spark, _compute(report, parsed, params), report.layout, targets[report.name])
         # one line per report row, so the written lines give the row count
         return read_report_lines(spark, targets[report.name]).count()
@@ -231,7 +248,7 @@ def run_all_reports(
     errors: dict[str, str] = {}
     # independent reports run as concurrent Spark jobs, sharing the cluster
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        futures = [(report, pool.submit(write_one, report)) for report in ALL_REPORTS]
+        futures = [(report, pool.submit(write_one, report)) for report in chosen]
         for report, future in futures:
             try:
                 rows.append((report.name, future.result()))

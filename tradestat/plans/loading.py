@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,12 @@ class InvalidNumberError(ValueError):
     """A kept line holds a year, price or amount that is not a valid number."""
 
 
+def line_place(row: Row) -> str:
+    """Where a delivered line stands, and the line."""
+    place = "" if row["byte_offset"] is None else f" at byte {row['byte_offset']}"
+    return f"{row['file_name']}{place}: {row['line']!r}"
+
+
 def strict_read(lines: DataFrame) -> DataFrame:
     """Typed rows of the kept lines, failing on the first invalid number.
 
@@ -67,9 +73,7 @@ def strict_read(lines: DataFrame) -> DataFrame:
     """
     bad = number_errors(lines).limit(1).collect()
     if bad:
-        row = bad[0]
-        place = "" if row["byte_offset"] is None else f" at byte {row['byte_offset']}"
-        raise InvalidNumberError(f"{row['reason']} in {row['file_name']}{place}: {row['line']!r}")
+        raise InvalidNumberError(f"{bad[0]['reason']} in {line_place(bad[0])}")
     return parse_trade_lines(lines)
 
 

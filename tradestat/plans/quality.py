@@ -126,6 +126,44 @@ FROM s
 """
 
 
+def reporter_completeness_per_year(trades: DataFrame) -> DataFrame:
+    """Share of its usual chapters that each country reports in a year; a low one points to a partial release.
+
+    A chapter is usual for a country that reports it in at least half of its
+    years. Rows collapse to one per (country, year, category) first; lists hold
+    chapters, of which a country has about a hundred.
+    """
+    chapter = F.when(~is_subtotal(F.col("category")), F.col("category"))
+    reported = trades.groupBy("country", "year", chapter.alias("chapter")).agg(F.count(F.lit(1)).alias("_n"))
+    years = reported.groupBy("country", "year").agg(F.collect_set("chapter").alias("_reported"))
+    n_years = years.groupBy("country").agg(F.count(F.lit(1)).alias("_n_years"))
+    seen = reported.where(F.col("chapter").isNotNull()).groupBy(F.col("country").alias("_of"), "chapter").agg(F.count(F.lit(1)).alias("_n_seen"))
+    usual = seen.join(n_years, F.col("_of").eqNullSafe(F.col("country"))).where(2 * F.col("_n_seen") >= F.col("_n_years"))
+    usual = usual.groupBy("_of").agg(F.collect_set("chapter").alias("_usual"))
+    compared = years.join(usual, F.col("country").eqNullSafe(F.col("_of")), "left")
+    none = F.array().cast("array<string>")
+    n_usual = F.size(F.coalesce("_usual", none)).cast("long")
+    n_reported = F.size(F.array_intersect("_reported", F.coalesce("_usual", none))).cast("long")
+    counted = compared.select("country", "year", n_usual.alias("n_usual"), n_reported.alias("n_reported"))
+    return counted.withColumn("completeness", F.try_divide(F.col("n_reported"), F.col("n_usual")))
+
+
+REPORTER_COMPLETENESS_PER_YEAR_SQL = """
+WITH years AS (SELECT DISTINCT country, year FROM trade_records),
+n AS (SELECT country, count(*) AS n_years FROM years GROUP BY country),
+chapters AS (SELECT DISTINCT country, year, category FROM trade_records WHERE category <> 'all_commodities'),
+usual AS (SELECT c.country, c.category FROM chapters c JOIN n ON n.country IS NOT DISTINCT FROM c.country
+          GROUP BY c.country, c.category, n.n_years HAVING 2 * count(*) >= n.n_years),
+counted AS (
+  SELECT y.country, y.year,
+         (SELECT count(*) FROM usual u WHERE u.country IS NOT DISTINCT FROM y.country) AS n_usual,
+         (SELECT count(*) FROM usual u JOIN chapters c ON c.category = u.category AND c.country IS NOT DISTINCT FROM u.country
+          WHERE u.country IS NOT DISTINCT FROM y.country AND c.year IS NOT DISTINCT FROM y.year) AS n_reported
+  FROM years y)
+SELECT country, year, n_usual, n_reported, n_reported / nullif(n_usual, 0) AS completeness FROM counted
+"""
+
+
 def dedup_trade_records(trades: DataFrame) -> DataFrame:
     """One row per distinct trade row (all ten columns, NULL equal to NULL) with its copy count."""
     return trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tradestat.functions import numbers
 from tradestat.operators import basic, revisions
-from tradestat.plans import analytics, files, loading, models, quality, report_lines, reports, statistics
+from tradestat.plans import analytics, curation, files, loading, models, quality, report_lines, reports, specialisation, statistics
 from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
-from tradestat.sources import lines, report_text, staging, versions
+from tradestat.sources import lines, report_text, staging, yearly
 from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions, trade_text
 
 #: Country that the filtering building blocks keep.
@@ -153,6 +153,16 @@ def all_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(result.rows, "report string, n_rows bigint")
 
 
+def strict_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven classic reports from the delivered files; one fails when a number that it parses is invalid."""
+    work = new_work_folder(spark, "strict_reports")
+    result = files.run_all_reports(
+        spark, trade_text(spark, folder), f"{work}/reports", f"{work}/parsed", chosen=files.SEVEN_REPORTS, strict=True
+    )
+    rows = [(name, name not in result.errors, None if name in result.errors else n) for name, n in result.rows]
+    return spark.createDataFrame(rows, "report string, succeeded boolean, n_rows bigint")
+
+
 def late_file_report_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each late-arriving delivered file adds to report 7, per (year, flow)."""
     return files.late_file_report_changes(trade_text(spark, folder))
@@ -261,6 +271,21 @@ def revision_impact_per_country_year(spark: SparkSession, folder: str) -> DataFr
     return analytics.revision_impact_per_country_year(trade_records(spark, folder), trade_revisions(spark, folder))
 
 
+def unit_value_index_per_commodity(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit value per (code, unit) and year, as an index chained from year to year."""
+    return analytics.unit_value_index_per_commodity(trade_records(spark, folder))
+
+
+def revealed_comparative_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each country specialises in each commodity code, per year."""
+    return specialisation.revealed_comparative_advantage(trade_records(spark, folder))
+
+
+def economic_fitness_and_complexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitness of countries and complexity of commodity codes in 2016."""
+    return specialisation.economic_fitness_and_complexity(trade_records(spark, folder))
+
+
 # --- data quality ---------------------------------------------------------------
 
 
@@ -284,6 +309,11 @@ def country_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.country_year_coverage(trade_records(spark, folder))
 
 
+def reporter_completeness_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of its usual commodity chapters that each country reports per year."""
+    return quality.reporter_completeness_per_year(trade_records(spark, folder))
+
+
 def conflicting_key_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Natural keys whose rows carry more than one distinct figure."""
     return quality.conflicting_key_figures(trade_records(spark, folder))
@@ -297,11 +327,29 @@ def dedup_trade_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The trade table with the latest revision per key applied, published atomically."""
-    table = new_work_folder(spark, "merged_trade_table")
-    merged = revisions.merge_revisions(trade_records(spark, folder), trade_revisions(spark, folder))
-    versions.publish(spark, merged, table)
-    return versions.read_current(spark, table, TRADE_SCHEMA)
+    """A stored trade table, corrected in place by the latest revision per key."""
+    table = new_work_folder(spark, "trade_table")
+    yearly.replace_years(trade_records(spark, folder), table, None, "first load")
+    revisions.apply_in_place(trade_revisions(spark, folder), table)
+    return yearly.read_years(spark, table, TRADE_SCHEMA)
+
+
+def trade_figure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each trade figure with its period of validity, written as a table."""
+    table = new_work_folder(spark, "figure_history")
+    revisions.figure_history(trade_records(spark, folder), trade_revisions(spark, folder)).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def curated_trade_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean trade table from the delivered files: uniform spellings, each record once."""
+    work = new_work_folder(spark, "curated")
+    return curation.curate_delivered_lines(spark, trade_text(spark, folder), f"{work}/table", f"{work}/quarantine")
+
+
+def delivered_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, what its lines are and which earlier file it repeats."""
+    return curation.delivered_file_audit(trade_text(spark, folder))
 
 
 def unit_value_outliers_per_commodity(spark: SparkSession, folder: str) -> DataFrame:

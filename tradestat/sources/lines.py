@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradestat.functions.numbers import WHITE_SPACE, empty_to_null, is_invalid, parse_decimal, parse_integer
+from tradestat.functions.numbers import WHITE_SPACE, empty_to_null, parse_decimal, parse_integer
 from tradestat.schema import HEADER_PREFIX, LINE_ID, TRADE_COLUMNS
 
 N_FIELDS = len(TRADE_COLUMNS)
@@ -32,6 +32,13 @@ N_FIELDS = len(TRADE_COLUMNS)
 FIELD_COUNT, BAD_YEAR, BAD_PRICE, BAD_AMOUNT = "field_count", "bad_year", "bad_price", "bad_amount"
 
 
+#: Number fields and what a wrong one is called, in the order in which they are checked.
+NUMBERS = {"year": BAD_YEAR, "price": BAD_PRICE, "amount": BAD_AMOUNT}
+
+#: What a delivered line can be.
+HEADER, BLANK, BAD, GOOD = "header", "blank", "bad", "good"
+
+
 def is_kept(line: Column) -> Column:
     """Not blank and not a header line."""
     return (F.trim(line, F.lit(WHITE_SPACE)) != F.lit("")) & ~line.startswith(HEADER_PREFIX)
@@ -46,10 +53,10 @@ def drop_header_rows(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(F.col("line").startswith(HEADER_PREFIX), F.lit(False)))
 
 
-def _fields(line: Column) -> tuple[Column, dict[str, Column]]:
-    parts = F.split(line, ";", -1)
-    text = {name: empty_to_null(F.get(parts, i)) for i, name in enumerate(TRADE_COLUMNS)}
-    return parts, text
+def _text(parts: Column) -> dict[str, Column]:
+    """The ten fields; empty text is NULL, and empty number fields stay, since no number matches them."""
+    fields = {name: F.get(parts, i) for i, name in enumerate(TRADE_COLUMNS)}
+    return {name: field if name in NUMBERS else empty_to_null(field) for name, field in fields.items()}
 
 
 def _typed(text: dict[str, Column]) -> dict[str, Column]:
@@ -60,21 +67,22 @@ def _typed(text: dict[str, Column]) -> dict[str, Column]:
     return typed
 
 
-def _reason(parts: Column, text: dict[str, Column], typed: dict[str, Column]) -> Column:
-    return (
-        F.when(F.size(parts) != F.lit(N_FIELDS), F.lit(FIELD_COUNT))
-        .when(is_invalid(text["year"], typed["year"]), F.lit(BAD_YEAR))
-        .when(is_invalid(text["price"], typed["price"]), F.lit(BAD_PRICE))
-        .when(is_invalid(text["amount"], typed["amount"]), F.lit(BAD_AMOUNT))
-    )
+def _number_error(text: dict[str, Column], typed: dict[str, Column]) -> Column:
+    reason = F.lit(None)
+    for name, error in reversed(NUMBERS.items()):
+        reason = F.when((text[name] != "") & typed[name].isNull(), F.lit(error)).otherwise(reason)
+    return reason
 
 
-def _number_error(text: dict[str, Column], typed: dict[str, Column]) -> Column:
-    return (
-        F.when(is_invalid(text["year"], typed["year"]), F.lit(BAD_YEAR))
-        .when(is_invalid(text["price"], typed["price"]), F.lit(BAD_PRICE))
-        .when(is_invalid(text["amount"], typed["amount"]), F.lit(BAD_AMOUNT))
-    )
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Kept lines with their fields in ``_parts`` and typed; each line is split and each number read once."""
+    split = kept_lines(lines).withColumn("_parts", F.split("line", ";", -1))
+    return split.withColumns(_typed(_text(F.col("_parts"))))
+
+
+def _column_errors() -> Column:
+    """The number error of a row of ``_parsed``."""
+    return _number_error(_text(F.col("_parts")), {c: F.col(c) for c in TRADE_COLUMNS})
 
 
 def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,9 +91,7 @@ def parse_trade_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Lenient: invalid numbers become NULL and every kept line gives one row.
     Columns named in ``keep`` (such as ``arrived_at``) are carried along.
     """
-    _, text = _fields(F.col("line"))
-    typed = _typed(text)
-    return kept_lines(lines).select(*LINE_ID, *[typed[c].alias(c) for c in TRADE_COLUMNS], *keep)
+    return _parsed(lines).select(*LINE_ID, *TRADE_COLUMNS, *keep)
 
 
 def validate_trade_lines(lines: DataFrame) -> DataFrame:
@@ -95,25 +101,28 @@ def validate_trade_lines(lines: DataFrame) -> DataFrame:
     does not have exactly ten fields, else the first of ``bad_year``,
     ``bad_price`` and ``bad_amount`` that applies.
     """
-    parts, text = _fields(F.col("line"))
-    typed = _typed(text)
-    return kept_lines(lines).select(
-        *LINE_ID,
-        *[typed[c].alias(c) for c in TRADE_COLUMNS],
-        "line",
-        _reason(parts, text, typed).alias("reason"),
-    )
+    reason = F.when(F.size("_parts") != F.lit(N_FIELDS), F.lit(FIELD_COUNT)).otherwise(_column_errors())
+    return _parsed(lines).select(*LINE_ID, *TRADE_COLUMNS, "line", reason.alias("reason"))
+
+
+def line_kinds(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``kind`` of every line, beside the columns in ``keep``: ``header``, ``blank``, ``bad`` or ``good``."""
+    line = F.col("line")
+    split = lines.select(*keep, "line", F.split(line, ";", -1).alias("_parts")).withColumns(_typed(_text(F.col("_parts"))))
+    is_bad = (F.size("_parts") != F.lit(N_FIELDS)) | _column_errors().isNotNull()
+    kind = F.when(line.startswith(HEADER_PREFIX), HEADER).when(~is_kept(line), BLANK).when(is_bad, BAD).otherwise(GOOD)
+    return split.select(*keep, kind.alias("kind"))
 
 
 def number_errors(lines: DataFrame) -> DataFrame:
     """Kept lines whose year, price or amount is non-empty and invalid."""
-    _, text = _fields(F.col("line"))
-    typed = _typed(text)
-    return (
-        kept_lines(lines)
-        .select(*LINE_ID, "line", _number_error(text, typed).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return _parsed(lines).select(*LINE_ID, "line", _column_errors().alias("reason")).where(F.col("reason").isNotNull())
+
+
+def invalid_numbers(lines: DataFrame, name: str) -> DataFrame:
+    """Kept lines whose number field of that name is non-empty and invalid."""
+    field = _text(F.col("_parts"))[name]
+    return _parsed(lines).where((field != "") & F.col(name).isNull()).select(*LINE_ID, "line")
 
 
 #: The lenient parse in SQL over a ``trade_text`` view (1-based list indexing).
