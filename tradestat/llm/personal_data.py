@@ -12,6 +12,7 @@ likelihoods takes the final decision.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is a run of these characters, an at sign and a domain.
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone", "secret", "local-phone", "name")
@@ -55,9 +58,22 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in twice)) % 10 == 0
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all e-mail addresses, found from their at signs, so that long words cost nothing."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        before = text[end:at]
+        start = end + len(before.rstrip(LOCAL_PART))
+        found = DOMAIN.match(text, at + 1) if start < at else None
+        if found:
+            yield start, found.end()
+        end = found.end() if found else at + 1
+        at = text.find("@", end)
+
+
 def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of what the exact patterns find, in order."""
-    spans = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    spans = [(start, 0, end) for start, end in addresses(text)]
     if _DIGIT.search(text):
         if text.count(".") > 2:
             spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(_at_most(x, 255) for x in m[0].split("."))]
