@@ -2,12 +2,15 @@
 
 import datetime
 
+import pytest
+
 from tests.helpers import TEN_ROWS, assert_same_rows, lines_frame
 from tradestat.operators.revisions import merge_revisions
 from tradestat.plans import loading, reports
 from tradestat.schema import REVISIONS_SCHEMA, TRADE_SCHEMA
 from tradestat.sources.lines import parse_trade_lines
 from tradestat.streaming import jobs
+from tradestat.streaming.sources import BACKLOG_BATCHES
 
 NOW = {"availableNow": True}
 
@@ -40,6 +43,23 @@ def test_report_streams_survive_restart_and_late_files(spark, work):
     )
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        jobs.start_year_flow_counts,
+    ],
+)
+def test_long_backlog_takes_few_batches(spark, work, start):
+    landing = f"{work}/landing"
+    lines = [f"Brazil;{1990 + i % 3};1;X;Export;{i};1;U;5;C" for i in range(16)]
+    frame = lines_frame(spark, lines, file_name="a.csv", arrived_at="2017-01-01 00:00:00")
+    frame.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(landing)  # one file per line
+    query = start(spark, landing, f"{work}/out", f"{work}/ckpt", trigger=NOW)
+    query.awaitTermination()
+    batches = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    assert 2 <= len(batches) <= BACKLOG_BATCHES
+
+
 def test_max_and_mean_streams(spark, work):
     landing = f"{work}/landing"
     a = deliver(spark, landing, TEN_ROWS, "a.csv", "2017-01-01 00:00:00")
