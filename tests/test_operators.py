@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -99,6 +100,18 @@ def test_trimmed_mean(spark, distributed):
     assert tail["n_rounds"] >= 2
 
 
+def test_many_trimming_rounds_take_few_passes(spark, monkeypatch):
+    rng = random.Random(3)
+    values = [float(int(rng.lognormvariate(9, 2.5))) for _ in range(20_000)]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    written = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: written.append(path) or write(self, path, *a, **b))
+    got = trimmed_mean_distributed(df, ["g"], "v").collect()
+    assert_same_rows(got, [("g", *trim_values(np.array(values)))])
+    assert got[0]["n_rounds"] > 20 and len(written) < 12
+
+
 def test_equal_large_values_are_no_outliers(spark):
     df = spark.range(50_001).select(F.lit("g").alias("g"), F.lit(1234567890123.0).alias("v"))
     expected = [("g", 1234567890123.0, 0.0, 50_001, 0, 0)]

@@ -9,15 +9,13 @@ all rounds inside one task (``applyInPandas``), which is one shuffle in all.
 Larger groups, such as one holding a third of the table, take the
 distributed path below.
 
-Removing the values outside ``[m - 3s, m + 3s]`` round after round leaves
-exactly the values inside the intersection of all those intervals, so the
-state of a group is one interval ``[lo, hi]`` plus its latest statistics.
-The values stay where they are: each round is one aggregation over the
-source joined with the small state table (one row per group). The state
-is written to a Parquet table in the shared work folder every round and read
-back, which cuts the lineage and gives the planner the state's real size (a
-checkpoint would carry over size estimates that grow with every join).
-Rounds run until no group changes. No group's values are ever collected.
+There, the values of a group are summed up in narrow bins: how many there are,
+their mean, spread, least and greatest. The rounds run over a group's bins, of
+which there are at most ``BINS`` times ``OCTAVES``. A bin that a round cuts is
+noted, with its neighbours, and the rounds go on with an estimate. Then the
+values of the noted bins are counted one by one and the rounds run again. They
+are exact once no bin is cut, which takes two or three passes over the values,
+however many rounds there are. No group's values are ever collected.
 """
 
 from __future__ import annotations
@@ -38,6 +36,8 @@ from tradestat.session import new_work_folder
 
 #: Largest group trimmed in one task: 10^6 doubles, 8 MB of values.
 IN_MEMORY_LIMIT = 1_000_000
+#: Bins in each doubling of the distance to a group's least value, and the doublings told apart.
+BINS, OCTAVES = 300, 50
 
 
 def trim_values(values: np.ndarray, width: float = 3.0) -> tuple[float, float, int, int, int]:
@@ -111,83 +111,87 @@ def _null_safe_semi(values: DataFrame, groups: DataFrame, how: str) -> DataFrame
     return values.join(g, cond, how)
 
 
+def _trim_pieces(keys: list[str], width: float):
+    """The rule over pieces of a group: bins, and single values with their number of copies."""
+
+    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, mean, square, least, most = (pdf[c].to_numpy("float64") for c in ("_n", "_mean", "_square", "_least", "_most"))
+        bins = pdf["_bin"].to_numpy("int64")
+        share, cut, rounds = np.ones(len(n)), np.zeros(len(n), bool), 0
+        while True:
+            weight, left = n * share, share > 0
+            total = weight.sum()
+            m = min(max(math.fsum(weight * mean) / total, least[left].min()), most[left].max())
+            s = math.sqrt(math.fsum(share * square + weight * (mean - m) ** 2) / total)
+            below, above = np.abs(least - m), np.abs(most - m)
+            nearest = np.where((least <= m) & (m <= most), 0.0, np.minimum(below, above))
+            inside = np.maximum(below, above) <= width * s
+            partly = ~inside & (nearest <= width * s) & left
+            cut |= partly
+            overlap = np.minimum(most, m + width * s) - np.maximum(least, m - width * s)
+            part = np.clip(overlap / np.where(most > least, most - least, 1.0), 0.0, 1.0)
+            after = np.where(inside, share, np.where(partly, np.minimum(share, part), 0.0))
+            removed = (n * (share - after)).sum()
+            if removed < 0.5 or not after.any():
+                break
+            share = after
+            rounds += 1
+        kept = int(weight.sum())
+        noted = np.unique(bins[cut][:, None] + np.array([-1, 0, 1]))
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row.update(trimmed_mean=[m], final_sd=[s], n_kept=[kept], n_removed=[int(n.sum()) - kept], n_rounds=[rounds], _cut=[noted])
+        return pd.DataFrame(row)
+
+    return trim
+
+
 def trimmed_mean_distributed(
     df: DataFrame, keys: Sequence[str], value: str, width: float = 3.0
 ) -> DataFrame:
-    """The same rule, one distributed aggregation per round, for groups of any size.
+    """The same rule for groups of any size, in a few passes over the values.
 
-    Every round but the last removes a value from some group, so the rounds end.
+    Every pass but the last counts the values of at least one more bin singly, so the passes end.
     """
     keys = list(keys)
     spark = df.sparkSession
     work = new_work_folder(spark, "trimmed_mean")
-    rounds_written = 0
 
-    def persist_state(frame: DataFrame) -> DataFrame:
-        nonlocal rounds_written
-        path = f"{work}/state-{rounds_written:05d}"
-        rounds_written += 1
-        frame.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.mode("errorifexists").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
 
     values = df.select(*keys, finite(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-
-    def stats(current: DataFrame) -> DataFrame:
-        # rounding must not push the mean of equal values off them, or all would count as outliers
-        least, most = F.min("_v"), F.max("_v")
-        return current.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.greatest(least, F.least(most, exact_mean(F.col("_v")))).alias("_m"),
-            F.when(least == most, 0.0).otherwise(F.stddev_pop("_v")).alias("_s"),
-        )
-
-    w = F.lit(width)
-    state = (
-        stats(values)
-        .select(
-            *keys,
-            F.col("_n").alias("n_total"),
-            F.col("_n").alias("n_current"),
-            F.col("_m").alias("m"),
-            F.col("_s").alias("s"),
-            (F.col("_m") - w * F.col("_s")).alias("lo"),
-            (F.col("_m") + w * F.col("_s")).alias("hi"),
-            F.lit(0).alias("n_rounds"),
-            F.lit(False).alias("done"),
-        )
-    )
-    state = persist_state(state)
-
+    ranges = kept(values.groupBy(*keys).agg(F.min("_v").alias("_from"), F.max("_v").alias("_to")), "ranges")
+    ends = ranges.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_from", "_to")
+    same = reduce(lambda x, y: x & y, [values[k].eqNullSafe(ends[f"_r_{k}"]) for k in keys])
+    # halves, since the whole distance may pass the range of a double
+    distance = F.try_divide(F.col("_v") / 2 - F.col("_from") / 2, F.col("_to") / 2 - F.col("_from") / 2)
+    place = F.floor(F.log2(1 + F.coalesce(distance, F.lit(0.0)) * 2.0**OCTAVES) * BINS)
+    placed = values.join(F.broadcast(ends), same).select(*keys, "_v", place.alias("_bin"))
+
+    n, least, most = F.count(F.lit(1)), F.min("_v"), F.max("_v")
+    mean = F.greatest(least, F.least(most, exact_mean(F.col("_v"))))
+    square = F.when(least == most, 0.0).otherwise(F.var_pop("_v") * n)
+    summary = [n.alias("_n"), mean.alias("_mean"), square.alias("_square"), least.alias("_least"), most.alias("_most")]
+    bins = kept(placed.groupBy(*keys, "_bin").agg(*summary), "bins")
+
+    fields = [values.schema[k] for k in keys] + [
+        T.StructField("trimmed_mean", T.DoubleType(), True),
+        T.StructField("final_sd", T.DoubleType(), True),
+        T.StructField("n_kept", T.LongType(), True),
+        T.StructField("n_removed", T.LongType(), True),
+        T.StructField("n_rounds", T.IntegerType(), True),
+        T.StructField("_cut", T.ArrayType(T.LongType()), True),
+    ]
+    pieces, noted, passes = bins, None, 0
     while True:
-        active = state.where(~F.col("done")).select(*[F.col(k).alias(f"_a_{k}") for k in keys], "lo", "hi")
-        same = reduce(lambda x, y: x & y, [values[k].eqNullSafe(active[f"_a_{k}"]) for k in keys])
-        kept = values.join(active, same).where(F.col("_v").between(F.col("lo"), F.col("hi"))).select(*keys, "_v")
-        fresh = stats(kept).select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_n", "_m", "_s")
-        merged = state.join(fresh, reduce(lambda x, y: x & y, [state[k].eqNullSafe(fresh[f"_f_{k}"]) for k in keys]), "left")
-        active_now = ~F.col("done")
-        changed = active_now & (F.coalesce(F.col("_n"), F.lit(0)) != F.col("n_current"))
-        m = F.when(active_now, F.col("_m")).otherwise(F.col("m"))
-        s = F.when(active_now, F.col("_s")).otherwise(F.col("s"))
-        state = merged.select(
-            *[state[k] for k in keys],
-            "n_total",
-            F.when(active_now, F.col("_n")).otherwise(F.col("n_current")).alias("n_current"),
-            m.alias("m"),
-            s.alias("s"),
-            F.when(changed, F.greatest(F.col("lo"), F.col("_m") - w * F.col("_s"))).otherwise(F.col("lo")).alias("lo"),
-            F.when(changed, F.least(F.col("hi"), F.col("_m") + w * F.col("_s"))).otherwise(F.col("hi")).alias("hi"),
-            F.when(changed, F.col("n_rounds") + 1).otherwise(F.col("n_rounds")).alias("n_rounds"),
-            (F.col("done") | ~changed).alias("done"),
-        )
-        state = persist_state(state)
-        if state.where(~F.col("done")).isEmpty():
-            break
-
-    return state.select(
-        *keys,
-        F.col("m").alias("trimmed_mean"),
-        F.col("s").alias("final_sd"),
-        F.col("n_current").cast("long").alias("n_kept"),
-        (F.col("n_total") - F.col("n_current")).cast("long").alias("n_removed"),
-        F.col("n_rounds").cast("int").alias("n_rounds"),
-    )
+        result = kept(pieces.groupBy(*keys).applyInPandas(_trim_pieces(keys, width), T.StructType(fields)), f"result-{passes}")
+        cut = result.select(*keys, F.explode("_cut").alias("_bin"))
+        if cut.isEmpty():
+            return result.drop("_cut")
+        noted = kept((cut if noted is None else noted.union(cut)).distinct(), f"noted-{passes}")
+        single = _null_safe_semi(placed, noted, "left_semi").groupBy(*keys, "_bin", "_v").agg(F.count(F.lit(1)).alias("_n"))
+        v = F.col("_v")
+        single = single.select(*keys, "_bin", "_n", v.alias("_mean"), F.lit(0.0).alias("_square"), v.alias("_least"), v.alias("_most"))
+        pieces = _null_safe_semi(bins, noted, "left_anti").unionByName(single)
+        passes += 1
