@@ -49,6 +49,7 @@ def test_report_streams_survive_restart_and_late_files(spark, work):
         jobs.start_year_flow_counts,
         jobs.start_dedup,
         jobs.start_export_price_averages,
+        jobs.start_max_price_per_year_unit,
     ],
 )
 def test_long_backlog_takes_few_batches(spark, work, start):
