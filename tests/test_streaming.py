@@ -50,6 +50,7 @@ def test_report_streams_survive_restart_and_late_files(spark, work):
         jobs.start_dedup,
         jobs.start_export_price_averages,
         jobs.start_max_price_per_year_unit,
+        jobs.start_ingest,
     ],
 )
 def test_long_backlog_takes_few_batches(spark, work, start):
