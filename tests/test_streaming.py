@@ -64,6 +64,23 @@ def test_long_backlog_takes_few_batches(spark, work, start):
     assert 2 <= len(batches) <= BACKLOG_BATCHES
 
 
+@pytest.mark.parametrize(
+    "start", [jobs.start_year_flow_counts, jobs.start_export_price_averages, jobs.start_max_price_per_year_unit]
+)
+def test_report_state_has_few_parts(spark, work, start):
+    deliver(spark, f"{work}/landing", TEN_ROWS, "a.csv", "2017-01-01 00:00:00")
+    usual = spark.conf.get(jobs.PARTITIONS)
+    spark.conf.set(jobs.PARTITIONS, "20")
+    try:
+        query = start(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", trigger=NOW)
+        query.awaitTermination()
+        assert spark.conf.get(jobs.PARTITIONS) == "20"
+    finally:
+        spark.conf.set(jobs.PARTITIONS, usual)
+    parts = [s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert parts and max(parts) <= jobs.REPORT_PARTITIONS
+
+
 def test_max_and_mean_streams(spark, work):
     landing = f"{work}/landing"
     a = deliver(spark, landing, TEN_ROWS, "a.csv", "2017-01-01 00:00:00")

@@ -17,7 +17,7 @@ from tradestat.schema import LINES_SCHEMA, REVISIONS_SCHEMA
 from tradestat.sources.fs import count_files
 
 #: Most batches for the files that have landed before a stream starts.
-BACKLOG_BATCHES = 12
+BACKLOG_BATCHES = 4
 
 
 def _landed_files(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
