@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tradestat.llm.collocations import collocations
+from tradestat.llm import collocations as mining
+from tradestat.llm.collocations import collocations, phrase_counts
 
 
 def plain(rows, longest=3, least=10, percent=50, top=2000):
@@ -53,6 +54,22 @@ def test_equals_plain_version(spark, longest):
     assert collocations(docs.limit(0)).collect() == []
 
 
+def test_only_frequent_phrases_are_spelled_out(spark):
+    rows = [("en", f"stone bridge rare{i}") for i in range(12)] + [("fr", "stone bridge")] * 9
+    counts = phrase_counts(spark.createDataFrame(rows, "lang string, text string").repartition(5))
+    assert sorted(tuple(r) for r in counts.where("size > 0").collect()) == [("en", "bridge", 1, 12), ("en", "stone", 1, 12), ("en", "stone bridge", 2, 12)]
+    assert {r["lang"]: r["sum(n)"] for r in counts.where("size = 0").groupBy("lang").sum("n").collect()} == {"en": 36, "fr": 18}
+
+
+def test_texts_of_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(mining, "CHUNK_CHARS", 500)
+    rng = random.Random(5)
+    rows = [(rng.choice(["en", "fr"]), " ".join(rng.choices("the old stone bridge over a river".split(), k=30))) for _ in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    assert phrase_counts(docs).where("size = 0").count() > 40
+    assert sorted(tuple(r) for r in collocations(docs, top=60).collect()) == plain(rows, top=60)
+
+
 def test_products_beyond_64_bits(spark):
     from tradestat.llm.collocations import _score
 
