@@ -81,6 +81,26 @@ def test_report_state_has_few_parts(spark, work, start):
     assert parts and max(parts) <= jobs.REPORT_PARTITIONS
 
 
+def test_dedup_state_is_on_disk_in_a_few_parts_per_core(spark, work):
+    deliver(spark, f"{work}/landing", TEN_ROWS, "a.csv", "2017-01-01 00:00:00")
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session = {jobs.PARTITIONS: "100", jobs.STATE_STORE: on_heap}
+    usual = {key: spark.conf.get(key) for key in session}
+    try:
+        for key, value in session.items():
+            spark.conf.set(key, value)
+        query = jobs.start_dedup(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", NOW)
+        query.awaitTermination()
+        assert {key: spark.conf.get(key) for key in session} == session
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+    states = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert states and all("rocksdbCommitFlushLatency" in s["customMetrics"] for s in states)
+    most = jobs.RECORD_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert max(s["numShufflePartitions"] for s in states) <= most
+
+
 def test_max_and_mean_streams(spark, work):
     landing = f"{work}/landing"
     a = deliver(spark, landing, TEN_ROWS, "a.csv", "2017-01-01 00:00:00")
