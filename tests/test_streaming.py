@@ -1,6 +1,7 @@
 """Streaming jobs: restarts, late files and out-of-order revisions."""
 
 import datetime
+import pathlib
 
 import pytest
 
@@ -187,6 +188,14 @@ def test_replayed_ingest_batch_adds_nothing(spark, work):
     assert len(first) == 10 and loading.read_quarantine(spark, f"{work}/table").count() == 1
 
 
+def test_ingest_batch_writes_few_files_a_year(spark, work):
+    lines = [f"Chile;{2000 + i % 3};1;X;Export;{i};1;U;5;C" for i in range(300)]
+    jobs._ingest_batch(f"{work}/table")(lines_frame(spark, lines, "a.csv").repartition(12), 0)
+    files = list(pathlib.Path(work).glob("table/data/year=*/load_id=*/*.parquet"))
+    assert len(files) == 3
+    assert jobs.ingested_table(spark, f"{work}/table").count() == 300
+
+
 def test_changelog_replay_keeps_one_value(spark, work):
     from tradestat.streaming.changelog import changelog_sink
 
