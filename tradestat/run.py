@@ -19,7 +19,14 @@ from tradestat.plans import analytics, curation, files, loading, models, quality
 from tradestat.schema import TRADE_SCHEMA
 from tradestat.session import new_work_folder
 from tradestat.sources import lines, report_text, staging, yearly
-from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions, trade_text
+from tradestat.sources.tables import (
+    TRADE_RECORDS,
+    numbered_trade_records,
+    read_in_small_parts,
+    trade_records,
+    trade_revisions,
+    trade_text,
+)
 
 #: Country that the filtering building blocks keep.
 FILTERED_COUNTRY = "Quessaland"
@@ -315,8 +322,11 @@ def reporter_completeness_per_year(spark: SparkSession, folder: str) -> DataFram
 
 
 def conflicting_key_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """Natural keys whose rows carry more than one distinct figure."""
-    return quality.conflicting_key_figures(trade_records(spark, folder))
+    """Natural keys whose rows carry more than one distinct figure, written as a table; returns its rows."""
+    table = new_work_folder(spark, "conflicting_key_figures")
+    with read_in_small_parts(spark, folder, TRADE_RECORDS):
+        quality.conflicting_key_figures(trade_records(spark, folder)).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
 
 
 def dedup_trade_records(spark: SparkSession, folder: str) -> DataFrame:
