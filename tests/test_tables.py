@@ -10,7 +10,7 @@ from tradestat.sources import tables
 from tradestat.sources.lines import parse_trade_lines
 
 
-@pytest.mark.parametrize("name", ["conflicting_key_figures"])
+@pytest.mark.parametrize("name", ["dedup_trade_records", "conflicting_key_figures"])
 def test_whole_rows_are_grouped_in_small_parts(spark, work, monkeypatch, name):
     rows = parse_trade_lines(lines_frame(spark, TEN_ROWS * 12, "a.csv")).select(*TRADE_COLUMNS)
     rows.repartition(12).write.parquet(f"{work}/trade_records.parquet")
