@@ -39,6 +39,33 @@ def test_only_revised_years_are_written(spark, work):
     assert list(loads)[0] == "first load" and not os.path.exists(f"{work}/data/load={list(loads.values())[1]}/year=2014")
 
 
+def figure(country, year, code, price=1.0):
+    return country, year, code, "x", "Export", price, None, "u", 1, "c"
+
+
+def test_only_revised_figures_are_merged(spark, work, monkeypatch):
+    # made-up figures; NULL in a key is equal to NULL
+    trades = [figure("A", 2015, str(i)) for i in range(50)] + [figure(None, 2015, "1"), figure(None, 2015, "1"), figure(None, 2015, None)]
+    yearly.replace_years(spark.createDataFrame(trades, TRADE_SCHEMA), work, None, "first load")
+    feed = [(1, "A", 2015, "7", "Export", "u", "x", 2.0, None, 1, "c", "upsert", None), (2, None, 2015, "1", "Export", *[None] * 6, "delete", None)]
+    merge, merged = revisions.merge_revisions, []
+    monkeypatch.setattr(revisions, "merge_revisions", lambda rows, feed: merged.extend(rows.collect()) or merge(rows, feed))
+    assert revisions.apply_in_place(spark.createDataFrame(feed, REVISIONS_SCHEMA), work)
+    assert {(r["country"], r["commodity_code"]) for r in merged} == {("A", "7"), (None, "1")}
+    expected = [x for x in trades if x not in (figure("A", 2015, "7"), figure(None, 2015, "1"))] + [figure("A", 2015, "7", 2.0)]
+    assert_same_rows(yearly.read_years(spark, work, TRADE_SCHEMA).collect(), expected)
+
+
+@pytest.mark.parametrize(("small_files", "files"), [(8, 2), (0, 1)])
+def test_many_small_files_are_put_together(spark, work, monkeypatch, small_files, files):
+    monkeypatch.setattr(yearly, "SMALL_FILES", small_files)
+    yearly.replace_years(spark.createDataFrame([figure("A", 2015, "1")], TRADE_SCHEMA), work, None, "first load")
+    feed = spark.createDataFrame([(1, "B", 2015, "1", "Export", "u", "x", 1.0, None, 1, "c", "upsert", None)], REVISIONS_SCHEMA)
+    assert revisions.apply_in_place(feed, work)
+    table = yearly.read_years(spark, work, TRADE_SCHEMA)
+    assert table.count() == 2 and len(table.inputFiles()) == files
+
+
 def test_stopped_change_leaves_the_table(spark, tables, work, monkeypatch):
     trades, feed = tables
     yearly.replace_years(trades, work, None, "first load")

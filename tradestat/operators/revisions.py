@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradestat.operators.key_filter import split_by_match
 from tradestat.operators.ranking import top_per_group
 from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS, TRADE_SCHEMA
 from tradestat.sources import yearly
@@ -62,7 +63,8 @@ def apply_in_place(revisions: DataFrame, root: str) -> bool:
         return False
     years = [r["year"] for r in revisions.select("year").distinct().collect()]
     stored = yearly.read_years(spark, root, TRADE_SCHEMA, years)
-    yearly.replace_years(merge_revisions(stored, revisions), root, years, feed)
+    revised, others = split_by_match(stored, revisions, NATURAL_KEY)
+    yearly.replace_years(merge_revisions(revised, revisions), root, years, feed, kept=others)
     return True
 
 

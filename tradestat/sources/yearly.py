@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradestat.sources import versions
-from tradestat.sources.fs import subfolders
+from tradestat.sources.fs import count_files, size_in_bytes, subfolders
+from tradestat.sources.tables import PART_BYTES, in_small_parts
+
+#: Small files that a year may have on average before a change puts its rows together again.
+SMALL_FILES = 8
 
 #: A year's folder and its load, or the name of a change and its load.
 _LIST = T.StructType().add("folder", "string").add("change", "string").add("load", "string")
@@ -33,6 +37,11 @@ def _folder(year: int | None) -> str:
     return f"year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
 
 
+def _paths(root: str, folders: dict[str, str], years: Collection[int | None] | None) -> list[str]:
+    wanted = folders if years is None else {_folder(year) for year in years} & set(folders)
+    return [f"{root.rstrip('/')}/data/load={folders[x]}/{x}" for x in sorted(wanted)]
+
+
 def applied_changes(spark: SparkSession, root: str) -> dict[str, str]:
     """Names of the changes applied so far, in their order, and the load that each made."""
     return _entries(spark, root)[1]
@@ -41,10 +50,9 @@ def applied_changes(spark: SparkSession, root: str) -> dict[str, str]:
 def read_years(spark: SparkSession, root: str, schema: T.StructType, years: Collection[int | None] | None = None) -> DataFrame:
     """The table's current rows, all or those of some years."""
     folders = _entries(spark, root)[0]
-    wanted = folders if years is None else {_folder(year) for year in years} & set(folders)
-    if not wanted:
+    paths = _paths(root, folders, years)
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [f"{root.rstrip('/')}/data/load={folders[x]}/{x}" for x in sorted(wanted)]
     reader = spark.read.schema(T.StructType([*schema, T.StructField("load", T.StringType())]))
     return reader.option("basePath", f"{root.rstrip('/')}/data").parquet(*paths).select(schema.names)
 
@@ -53,15 +61,28 @@ def new_load() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def replace_years(rows: DataFrame, root: str, years: Collection[int | None] | None, change: str, load: str | None = None) -> None:
-    """Put ``rows`` in the place of all rows of the given years (None: of all), as the change of that name."""
+def replace_years(
+    rows: DataFrame, root: str, years: Collection[int | None] | None, change: str, load: str | None = None, kept: DataFrame | None = None
+) -> None:
+    """Put ``rows`` in the place of all rows of the given years (None: of all), as the change of that name.
+
+    ``kept`` are rows of those years that were read from this table and stay in it.
+    They lie together by year already, so each task writes those it reads and none
+    are shuffled, unless earlier changes have left many small files.
+    """
     spark, load = rows.sparkSession, load or new_load()
     folders, changes = _entries(spark, root)
     path = f"{root.rstrip('/')}/data/load={load}"
-    rows.hint("rebalance", "year").write.partitionBy("year").parquet(path)
-    kept = {} if years is None else {x: old for x, old in folders.items() if x not in {_folder(year) for year in years}}
-    kept |= {x.rstrip("/").rpartition("/")[2]: load for x in subfolders(spark, path)}
-    entries = [(x, None, of) for x, of in kept.items()] + [(None, x, of) for x, of in (changes | {change: load}).items()]
+    stored = _paths(root, folders, years) if kept is not None else []
+    size, files = sum(size_in_bytes(spark, x) for x in stored), sum(count_files(spark, x) for x in stored)
+    if kept is not None and files > 2 * size / PART_BYTES + SMALL_FILES * len(stored):
+        rows, kept = rows.unionByName(kept), None
+    rows = rows.hint("rebalance", "year")
+    with in_small_parts(spark, size):  # a task sorts what it writes by year
+        (rows if kept is None else rows.unionByName(kept)).write.partitionBy("year").parquet(path)
+    remaining = {} if years is None else {x: old for x, old in folders.items() if x not in {_folder(year) for year in years}}
+    remaining |= {x.rstrip("/").rpartition("/")[2]: load for x in subfolders(spark, path)}
+    entries = [(x, None, of) for x, of in remaining.items()] + [(None, x, of) for x, of in (changes | {change: load}).items()]
     versions.publish(spark, spark.createDataFrame(entries, _LIST).coalesce(1), root)
 
 
