@@ -19,7 +19,7 @@ from tradestat.operators.ranking import top_per_group
 from tradestat.operators.revisions import merge_revisions
 from tradestat.operators.trimming import trim_values, trimmed_mean, trimmed_mean_distributed
 from tradestat.plans import analytics, quality, statistics
-from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS
+from tradestat.schema import NATURAL_KEY, TRADE_COLUMNS, TRADE_SCHEMA
 from tradestat.sources.staging import read_stage, write_stage
 from tradestat.sources.tables import numbered_trade_records, trade_records, trade_revisions
 
@@ -381,3 +381,19 @@ def test_nan_is_missing_and_infinity_is_a_value(spark):
     assert (got["b"]["s"], got["b"]["m"], got["b"]["x"]) == (inf, inf, inf)
     assert (got["c"]["s"], got["c"]["m"], got["c"]["x"]) == (None, None, None)
     assert (got["d"]["s"], got["d"]["m"], got["d"]["x"]) == (None, None, None)
+
+
+def test_conflicting_rows_differ_in_any_column(spark):
+    # made-up figures: each key has two rows, and those of the last two are copies
+    same = ("x", "Export", 1.0, "2", "u", 3, "c")
+    pairs = [
+        ((None, "Export", 1.0, "u", None, 3, "c"), (None, "Export", 1.0, None, "u", 3, "c")),
+        (same, ("y", *same[1:])),
+        (same, (*same[:5], None, "c")),
+        (("x", "Export", None, *same[3:]), same),
+        (same, same),
+        (("x", "Export", 0.0, *same[3:]), ("x", "Export", -0.0, *same[3:])),
+    ]
+    rows = [(None, 2016, str(i), *row) for i, pair in enumerate(pairs) for row in pair]
+    found = quality.conflicting_key_figures(spark.createDataFrame(rows, TRADE_SCHEMA)).collect()
+    assert sorted((r["commodity_code"], r["n_rows"], r["n_distinct"], r["min_price"], r["max_price"]) for r in found) == [(str(i), 2, 2, 1.0, 1.0) for i in range(4)]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tradestat.operators.ranking import group_maxima
-from tradestat.plans import analytics, reports
+from tradestat.plans import analytics, quality, reports
 from tradestat.sources.lines import parse_trade_lines
 from tradestat.sources.tables import trade_records, trade_text
 
@@ -65,6 +65,11 @@ def test_priciest_shuffles_no_raw_rows(spark, data_dir):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_conflicts_are_found_without_shuffling_texts(trades):
+    shuffled = [text.split("Arguments:")[0] for text in plan(quality.conflicting_key_figures(trades)).split(") Exchange\n")[1:]]
+    assert any("commodity_code#" in text for text in shuffled) and not any("commodity#" in text for text in shuffled)
+
+
 @pytest.mark.parametrize(
     "query",
     [

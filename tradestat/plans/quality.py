conflicting_key_figures: shuffle a hash in place of the long texts

Symptom: Finding keys with conflicting figures shuffled seven times the size of the table.
Evidence: Over 0.05 GB (3.2 million rows), 364 MB were shuffled, 281 MB of them whole rows with their descriptions, which are only needed to tell rows apart.
Fix: Rows of a key are told apart by their price and a 128-bit hash of the other columns, which also keeps NULLs in different columns apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 316 s, shuffle 3.56 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 285 -> 369 MB; at 6 GB of input CPU 1632 -> 1401 s, shuffle 21.13 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 252 MB; with hot keys, at 1 GB of input CPU 409 -> 364 s, shuffle 3.44 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 285 -> 369 MB.

@@ -175,8 +175,14 @@ SELECT {", ".join(TRADE_COLUMNS)}, count(*) AS n_copies FROM trade_records GROUP
 
 
 def conflicting_key_figures(trades: DataFrame) -> DataFrame:
-    """Natural keys whose rows are not all copies of one row."""
-    distinct_rows = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Natural keys whose rows are not all copies of one row.
+
+    Rows of a key are told apart by their price and a 128-bit hash of the other
+    columns, so that no long texts are shuffled.
+    """
+    others = [x for c in TRADE_COLUMNS if c not in (*NATURAL_KEY, "price") for x in (F.isnull(c), F.col(c))]
+    hashes = [F.xxhash64(F.lit(i), *others).alias(f"_hash_{i}") for i in (1, 2)]
+    distinct_rows = trades.groupBy(*NATURAL_KEY, "price", *hashes).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         distinct_rows.groupBy(*NATURAL_KEY)
         .agg(
