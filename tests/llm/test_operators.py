@@ -82,6 +82,23 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_few_rows_without_a_match_are_joined(spark, monkeypatch):
+    joined, find = {}, near_copy_module.possible_matches
+
+    def watched(rows, keys, on):
+        found = find(rows, keys, on)
+        joined[on[0]] = rows.count(), found.count()
+        return found
+
+    monkeypatch.setattr(near_copy_module, "possible_matches", watched)
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(40)]
+    rows = [*enumerate([*texts, texts[0] + " end", texts[1]]), (99, ""), (100, None)]
+    found = {r["doc_id"]: r["component_id"] for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: {40: 0, 41: 1}.get(i, i) for i, _ in rows}
+    assert joined["node"] == (41, 2)  # sketches
+    assert joined["key"][0] > 800 and joined["key"][1] < 60  # entries of inverted lists
+
+
 def test_blocks_count_what_sets_share(monkeypatch):
     monkeypatch.setattr(near_copy_module, "STEP", 7)
     rng = np.random.default_rng(3)

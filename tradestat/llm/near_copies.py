@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tradestat.llm.components import components
 from tradestat.llm.storage import written
 from tradestat.llm.words import Texts, find_words, hash_runs, hash_words, lower_ascii, text_slices
+from tradestat.operators.key_filter import possible_matches, split_by_match
 
 #: Hash values in a sketch, and consecutive ones that make a list. At a similarity of 0.8 two sets
 #: miss each other with a probability of about 0.8 ** SKETCH; sets of up to SKETCH shingles never do.
@@ -46,8 +47,6 @@ BLOCK_SHINGLES = 1 << 20
 STEP = 1 << 13
 #: By how much a sketch may underestimate the similarity: four standard deviations.
 SLACK = 0.2
-#: Bits of the filter that finds the texts to compare: 16 MB.
-FILTER_BITS = 1 << 27
 
 SKETCHES = "doc_id long, text_key long, n_shingles long, set_hash binary, sketch array<long>"
 
@@ -103,8 +102,10 @@ def _list_keys(sketch: Column, n: Column) -> Column:
 
 def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose sketches look similar, with the keys of their texts."""
+    pairs = written(pairs, "pairs")
+    paired = possible_matches(classes, pairs.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
     for side in "ab":
-        found = classes.select(F.col("node").alias(side), F.struct("sketch", "text_key").alias(f"of_{side}"))
+        found = paired.select(F.col("node").alias(side), F.struct("sketch", "text_key").alias(f"of_{side}"))
         pairs = pairs.join(found, side)
     shared = F.array_intersect("of_a.sketch", "of_b.sketch")
     union = F.slice(F.array_sort(F.array_union("of_a.sketch", "of_b.sketch")), 1, SKETCH)
@@ -118,18 +119,9 @@ def _candidates(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 
 def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The texts that comparisons need, one row for each key.
-
-    A bitmap of the keys' hashes, of the same size for any input, reaches every
-    task and drops most other texts before the exact join shuffles the rest.
-    """
+    """The texts that comparisons need, one row for each key."""
     keys = written(keys.distinct(), "text-keys")
-    slot = F.pmod("text_key", F.lit(FILTER_BITS)) + 1
-    bucket, position = F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot)
-    bitmaps = keys.groupBy(bucket).agg(F.bitmap_construct_agg(position).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    texts = docs.select(_text_key(), "text").withColumn("bucket", bucket).join(F.broadcast(bitmaps), "bucket")
-    texts = texts.where(F.getbit(byte, (position % 8).cast("int")) == 1).select("text_key", "text")
+    texts = possible_matches(docs.select(_text_key(), "text"), keys, ["text_key"])
     return written(texts.dropDuplicates(["text_key"]).join(keys, "text_key"), "texts")
 
 
@@ -233,15 +225,15 @@ def _bundle_links(bundles: DataFrame, roots: DataFrame, classes: DataFrame, text
         links = np.unique(np.stack([root, least])[:, root != least], axis=1)
         return pa.table({"a": links[0], "b": links[1]})
 
-    cells = left.union(right).join(texts, "text_key").select("centre", "i", "j", "left", "root", "text")
+    cells = left.union(right).join(possible_matches(texts, placed, ["text_key"]), "text_key").select("centre", "i", "j", "left", "root", "text")
     return written(cells.groupBy("centre", "i", "j").applyInArrow(compared, "a long, b long"), "bundle-links")
 
 
 def _class_links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all classes with similar sets."""
     postings = classes.select("node", F.col("n_shingles").alias("n"), F.explode(_list_keys(F.col("sketch"), F.col("n_shingles"))).alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    lists = written(postings.join(lengths, "key"), "inverted-lists")
+    lengths = written(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"), "list-lengths")
+    lists = written(possible_matches(postings, lengths, ["key"]).join(lengths, "key"), "inverted-lists")
 
     def pairs(left: DataFrame, right: DataFrame, on: Column) -> DataFrame:
         a = left.select("key", *(F.col(x).alias(f"{x}_a") for x in left.columns if x != "key")).withColumnRenamed("node_a", "a")
@@ -282,7 +274,7 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rows = written(_sketches(docs, size).withColumn("row", F.monotonically_increasing_id()), "sketches")
     sets = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("row").alias("node"), F.min("doc_id").alias("least_id"))
     sets = written(sets, "sets")
-    classes = written(rows.join(sets.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node").drop("set_hash"), "classes")
+    classes = written(_first_of_each_set(rows, sets).withColumnRenamed("row", "node").drop("set_hash"), "classes")
     roots = components(_class_links(classes, docs, size, percent))
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("sets"))
@@ -290,6 +282,14 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.drop("sketch").join(placed, "set_hash", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _first_of_each_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The first row of each set. Sketches are only shuffled if their set may repeat an earlier one."""
+    rows = rows.where("n_shingles > 0")
+    repeats = written(rows.select("row").join(sets, F.col("row") == F.col("node"), "left_anti"), "repeats")
+    some, others = split_by_match(rows, repeats, ["row"])
+    return others.unionByName(some.join(repeats, "row", "left_anti"))
+
+
 def without_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one of each component."""
     found = _components(docs, size, percent)
