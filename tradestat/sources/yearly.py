@@ -19,10 +19,10 @@ from pyspark.sql import types as T
 
 from tradestat.sources import versions
 from tradestat.sources.fs import count_files, size_in_bytes, subfolders
-from tradestat.sources.tables import PART_BYTES, in_small_parts
+from tradestat.sources.tables import in_small_parts
 
-#: Small files that a year may have on average before a change puts its rows together again.
-SMALL_FILES = 8
+#: Files under this size are small; a change puts rows together again once their years have more than so many each.
+SMALL_FILE_BYTES, SMALL_FILES = 1024 * 1024, 8
 
 #: A year's folder and its load, or the name of a change and its load.
 _LIST = T.StructType().add("folder", "string").add("change", "string").add("load", "string")
@@ -75,7 +75,7 @@ def replace_years(
     path = f"{root.rstrip('/')}/data/load={load}"
     stored = _paths(root, folders, years) if kept is not None else []
     size, files = sum(size_in_bytes(spark, x) for x in stored), sum(count_files(spark, x) for x in stored)
-    if kept is not None and files > 2 * size / PART_BYTES + SMALL_FILES * len(stored):
+    if kept is not None and files > size / SMALL_FILE_BYTES + SMALL_FILES * len(stored):
         rows, kept = rows.unionByName(kept), None
     rows = rows.hint("rebalance", "year")
     with in_small_parts(spark, size):  # a task sorts what it writes by year
